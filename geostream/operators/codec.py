@@ -53,15 +53,17 @@ def decode_flagged(
     df: DataFrame,
     value: str = "value",
     keep: Sequence[str] = ("partition", "offset"),
+    numbers: str = "float",
 ) -> DataFrame:
-    """Like ``decode`` (32-bit numbers) plus ``corrupt`` and ``raw_value``.
+    """Like ``decode`` plus ``corrupt`` and ``raw_value``.
 
     ``corrupt`` is true for a non-empty payload that is not one complete JSON
     object, or that holds a value the schema cannot take (text, object, list or
     boolean where a number is due). It is false for a null or empty payload,
     ``{}``, missing, extra, repeated or null fields, and numbers in text fields.
     """
-    schema = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+    base = STORED_SCHEMA if numbers == "float" else WIRE_SCHEMA
+    schema = T.StructType(list(base.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
     text = payload_text(value)
     rec = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     blank_only = (F.length(text) > 0) & (F.trim(text) == "")

@@ -48,6 +48,12 @@ ENVELOPE_SCHEMA = T.StructType(
     [T.StructField("key", T.BinaryType(), True), T.StructField("value", T.BinaryType(), True)]
 )
 
+# Envelope plus Kafka record headers (name and bytes), as Spark's Kafka sink takes them.
+HEADERS_TYPE = T.ArrayType(
+    T.StructType([T.StructField("key", T.StringType(), True), T.StructField("value", T.BinaryType(), True)])
+)
+ENVELOPE_WITH_HEADERS_SCHEMA = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("headers", HEADERS_TYPE, True)])
+
 # A topic record as Spark's Kafka source yields it.
 TOPIC_RECORD_SCHEMA = T.StructType(
     [
