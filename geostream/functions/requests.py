@@ -22,11 +22,12 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_NUM_MESSAGES = 10
 MAX_COUNT = 2**63 - 1
 
-_RESULT = "status int, num_messages long"
+_RESULT = T.StructType([T.StructField("status", T.IntegerType()), T.StructField("num_messages", T.LongType())])
 
 
 def _count_of(value) -> int | None:

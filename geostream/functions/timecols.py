@@ -71,3 +71,27 @@ def event_time_shape(text: str | Column) -> Column:
 def seconds_between(later_micros: Column, earlier_micros: Column) -> Column:
     """Difference of two epoch-microsecond columns in seconds, microsecond precision."""
     return (later_micros - earlier_micros).cast("double") / MICROS_PER_SECOND
+
+
+def iso_text_from_micros(micros: Column) -> Column:
+    """Zone-less ISO-8601 text with six fraction digits of a UTC epoch-microsecond value."""
+    day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    rem = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06d",
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
+        (rem / MICROS_PER_HOUR).cast("int"),
+        (F.pmod(rem, F.lit(MICROS_PER_HOUR)) / MICROS_PER_MINUTE).cast("int"),
+        (F.pmod(rem, F.lit(MICROS_PER_MINUTE)) / MICROS_PER_SECOND).cast("int"),
+        F.pmod(rem, F.lit(MICROS_PER_SECOND)),
+    )
+
+
+def instant_of(ntz: str | Column) -> Column:
+    """The instant (``timestamp``) of a zone-less UTC time; watermarks need this type."""
+    return F.timestamp_micros(ntz_micros(ntz))
+
+
+def zoneless_of(ts: str | Column) -> Column:
+    """The zone-less UTC time (``timestamp_ntz``) of an instant."""
+    return iso_text_from_micros(F.unix_micros(col(ts))).try_cast("timestamp_ntz")

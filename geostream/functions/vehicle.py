@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geostream.functions.timecols import col
 from geostream.schema import KNOWN_VEHICLE_TYPES
@@ -30,7 +31,7 @@ def normalize_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_udf(raw: pd.Series) -> pd.Series:
     return raw.map(normalize_text, na_action="ignore")
 

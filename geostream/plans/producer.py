@@ -7,12 +7,12 @@ import logging
 import secrets
 import time
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geostream.functions import hashing, rules
 from geostream.functions.requests import judge
-from geostream.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
+from geostream.functions.timecols import iso_text_from_micros, utc_date
 from geostream.operators import topic as tv
 from geostream.operators.codec import decode
 from geostream.schema import ENVELOPE_WITH_HEADERS_SCHEMA, LOCATION_FIELDS
@@ -50,20 +50,6 @@ def validate_produce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def iso_text_from_micros(micros: Column) -> Column:
-    """Zone-less ISO-8601 text with six fraction digits of a UTC epoch-microsecond value."""
-    day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
-    rem = F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.format_string(
-        "%sT%02d:%02d:%02d.%06d",
-        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
-        (rem / MICROS_PER_HOUR).cast("int"),
-        (F.pmod(rem, F.lit(MICROS_PER_HOUR)) / MICROS_PER_MINUTE).cast("int"),
-        (F.pmod(rem, F.lit(MICROS_PER_MINUTE)) / 1_000_000).cast("int"),
-        F.pmod(rem, F.lit(1_000_000)),
-    )
-
-
 def generate_for_requests(accepted: DataFrame, seed: int, chunk: int = GENERATION_CHUNK) -> DataFrame:
     """``num_messages`` new events per request: ``request_id`` plus the nine fields (64-bit numbers).
 
