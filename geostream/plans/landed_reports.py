@@ -28,7 +28,7 @@ from geostream.sources.sink import (
     write_parquet,
 )
 from geostream.sources.tables import LANDED_LOCATIONS, read_table, table_path
-from geostream.sources.transport import envelope_folder, read_topic, write_topic
+from geostream.sources.transport import envelope_folder, folder_transport, read_topic, write_topic
 from geostream.plans.topic_reports import topic_table
 
 log = logging.getLogger("geostream.landed")
@@ -261,17 +261,25 @@ def republish_exactly_once(spark: SparkSession, data_dir: str, topic_path: str |
 
 
 def write_topic_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
-    """Publish the topic's valid location records to another topic as keyed JSON messages; read back.
+    """Publish every landed row with an id to a target topic as keyed JSON messages; the records read back.
 
-    A failed send fails its task and so the job; nothing is dropped silently.
+    The folder transport assigns partitions by key, so equal keys share a
+    partition. Rows are counted while they are published; if the topic holds
+    fewer records afterwards, the job fails with the number lost. (On Kafka,
+    Spark's sink flushes every task's producer and fails the task on a send
+    error.)
     """
-    valid = tv.decoded(topic_table(spark, data_dir), meta=(), numbers="double")
-    from geostream.functions.rules import is_valid
+    from pyspark.sql import Observation
 
-    messages = encode(valid.where(is_valid()))
-    transport = envelope_folder(topic_path or f"{run_folder(spark, 'published-topic')}/topic")
-    write_topic(messages, transport)
-    return read_topic(spark, transport, streaming=False)
+    rows = landed_table(spark, data_dir).where(F.col("id").isNotNull())
+    transport = folder_transport(topic_path or f"{run_folder(spark, 'published-topic')}/topic")
+    sent = Observation("sent")
+    write_topic(encode(rows).observe(sent, F.count(F.lit(1)).alias("n")), transport)
+    back = read_topic(spark, transport, streaming=False).select("key", "value", "partition", "offset")
+    n_sent, n_back = int(sent.get["n"]), back.count()
+    if n_back != n_sent:
+        raise RuntimeError(f"{n_sent - n_back} of {n_sent} messages were not delivered")
+    return back
 
 
 def write_batch_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -280,3 +288,100 @@ def write_batch_parquet(spark: SparkSession, data_dir: str, output: str | None =
     decoded = tv.decoded(topic_table(spark, data_dir), meta=())
     write_parquet(decoded, output)
     return spark.read.parquet(output)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same results stated as SQL over the tables registered as views, used by
+# the tests to check the jobs above.
+
+_BATCH_ID_SQL = r"TRY_CAST(regexp_extract(source_file, '_(\d+)\.parquet$', 1) AS BIGINT)"
+_STAMP_SQL = r"regexp_extract(source_file, '(\d{8}_\d{6})_\d+\.parquet$', 1)"
+_ALL_NULL_SQL = " AND ".join(f'"{f}" IS NULL' for f in LOCATION_FIELDS)
+
+READ_LANDED_WITH_BATCH_SQL = f"""
+SELECT id, "timestamp", latitude, longitude, elevation, speed, direction, device_id, vehicle_type, source_file,
+       {_BATCH_ID_SQL} AS batch_id,
+       TRY_STRPTIME({_STAMP_SQL}, '%Y%m%d_%H%M%S') AS written_at
+FROM landed_locations
+"""
+
+BATCH_ROW_COUNTS_SQL = f"""
+SELECT source_file,
+       {_BATCH_ID_SQL} AS batch_id,
+       TRY_STRPTIME({_STAMP_SQL}, '%Y%m%d_%H%M%S') AS written_at,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE {_ALL_NULL_SQL}) AS n_null_rows
+FROM landed_locations
+GROUP BY source_file
+"""
+
+BATCH_LABELS_SQL = rf"""
+WITH parsed AS (
+  SELECT source_file,
+         CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS event_time
+  FROM landed_locations
+), per_file AS (
+  SELECT source_file, max(event_time) AS max_event_time FROM parsed GROUP BY source_file
+)
+SELECT source_file, {_BATCH_ID_SQL} AS batch_id, max_event_time,
+       CASE WHEN max_event_time IS NOT NULL AND {_BATCH_ID_SQL} IS NOT NULL
+            THEN 'locations_' || strftime(max_event_time, '%Y%m%d_%H%M%S') || '_' || CAST({_BATCH_ID_SQL} AS VARCHAR)
+       END AS label
+FROM per_file
+"""
+
+LANDED_QUALITY_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT *, CAST(TRY_STRPTIME({_STAMP_SQL}, '%Y%m%d_%H%M%S') AS DATE) AS day FROM landed_locations
+), base AS (
+  SELECT day, count(*) AS n_rows,
+         count(*) FILTER (WHERE {_ALL_NULL_SQL}) AS n_null_rows,
+         count(*) FILTER (WHERE latitude < -90 OR latitude > 90 OR isnan(latitude)
+                             OR longitude < -180 OR longitude > 180 OR isnan(longitude)
+                             OR speed < 0 OR isnan(speed)
+                             OR direction < 0 OR direction >= 360 OR isnan(direction)) AS n_out_of_range
+  FROM t GROUP BY day
+), per_file AS (
+  SELECT id, source_file, day, count(*) AS c FROM t WHERE id IS NOT NULL GROUP BY id, source_file, day
+), firsts AS (
+  SELECT id, min(source_file) AS f FROM per_file GROUP BY id
+), rep AS (
+  SELECT p.day, sum(CASE WHEN p.source_file = firsts.f THEN p.c - 1 ELSE p.c END) AS n_repeated_ids
+  FROM per_file p JOIN firsts USING (id) GROUP BY p.day
+)
+SELECT base.day, n_rows, n_null_rows, n_out_of_range, CAST(coalesce(n_repeated_ids, 0) AS BIGINT) AS n_repeated_ids
+FROM base LEFT JOIN rep ON base.day IS NOT DISTINCT FROM rep.day
+"""
+
+_ROW_TEXT_SQL = " || chr(31) || ".join(f"coalesce(CAST(\"{f}\" AS VARCHAR), chr(0))" for f in LOCATION_FIELDS)
+
+DEDUPE_LANDED_BATCHES_SQL = f"""
+WITH sigs AS (
+  SELECT source_file, {_BATCH_ID_SQL} AS batch_id, {_STAMP_SQL} AS stamp,
+         md5(string_agg(row_text, chr(30) ORDER BY row_text)) AS sig
+  FROM (SELECT source_file, {_ROW_TEXT_SQL} AS row_text FROM landed_locations)
+  GROUP BY source_file
+), kept AS (
+  SELECT arg_min(source_file, (CASE WHEN stamp = '' THEN NULL ELSE stamp END, source_file)) AS source_file
+  FROM sigs GROUP BY batch_id, sig
+)
+SELECT l.* FROM landed_locations l WHERE l.source_file IN (SELECT source_file FROM kept)
+"""
+
+PUBLISH_BATCH_BY_ID_SQL = f"""
+WITH files AS (
+  SELECT DISTINCT source_file, {_BATCH_ID_SQL} AS batch_id, {_STAMP_SQL} AS stamp FROM landed_locations
+), winners AS (
+  SELECT batch_id, arg_max(source_file, (CASE WHEN stamp = '' THEN NULL ELSE stamp END, source_file)) AS source_file
+  FROM files GROUP BY batch_id
+)
+SELECT w.batch_id, w.source_file, count(*) AS n_rows
+FROM winners w JOIN landed_locations l ON l.source_file = w.source_file
+GROUP BY w.batch_id, w.source_file
+"""
+
+SINGLE_FILE_PER_BATCH_SQL = """
+SELECT source_file, CAST(1 AS BIGINT) AS n_files, count(*) AS n_rows FROM landed_locations GROUP BY source_file
+"""

@@ -188,3 +188,41 @@ def reconcile_produced_landed(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("not_landed"))
     )
     return out.select("report_id", "key", "partition", "offset", "topic_found", "payload_ok", "landed_count", status.alias("status"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_M_SQL = "md5('42:{tag}:' || CAST({key} AS VARCHAR))"
+_H_SQL = "CAST(('0x' || substr({m}, 1, 13)) AS BIGINT)"
+
+
+def _u_sql(tag: str, key: str = "event_id") -> str:
+    return f"(CAST({_H_SQL.format(m=_M_SQL.format(tag=tag, key=key))} AS DOUBLE) / 4503599627370496.0)"
+
+
+_ID_M = _M_SQL.format(tag="id", key="event_id")
+LOCATIONS_FROM_EVENTS_SQL = f"""
+SELECT event_id,
+       concat_ws('-', substr({_ID_M}, 1, 8), substr({_ID_M}, 9, 4), '4' || substr({_ID_M}, 14, 3),
+                 '8' || substr({_ID_M}, 18, 3), substr({_ID_M}, 21, 12)) AS id,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS "timestamp",
+       -90 + 180 * {_u_sql("latitude")} AS latitude,
+       -180 + 360 * {_u_sql("longitude")} AS longitude,
+       2000 * {_u_sql("elevation")} AS elevation,
+       120 * {_u_sql("speed")} AS speed,
+       CAST('359.99' AS DOUBLE) * {_u_sql("direction")} AS direction,
+       'device-' || substr({_M_SQL.format(tag="device_id", key="user_id")}, 1, 8) AS device_id,
+       ['car', 'truck', 'motorcycle', 'bicycle', 'bus'][
+         CAST({_H_SQL.format(m=_M_SQL.format(tag="vehicle_type", key="event_id"))} % 5 + 1 AS INTEGER)] AS vehicle_type
+FROM events
+"""
+
+DELIVERY_FAILURE_SUMMARY_SQL = """
+WITH r AS (SELECT *, CAST(timezone('UTC', reported_at) AS DATE) AS day FROM delivery_reports),
+totals AS (SELECT day, count(*) AS n_reports FROM r GROUP BY day)
+SELECT r.day, r.error, count(*) AS n_failed, count(DISTINCT r.key) AS n_keys,
+       count(*) / max(totals.n_reports) AS failure_rate
+FROM r JOIN totals USING (day)
+WHERE r.error IS NOT NULL
+GROUP BY r.day, r.error
+"""

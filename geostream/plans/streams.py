@@ -9,7 +9,6 @@ micro-batch id, so a restarted job never lands a batch twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geostream.operators import topic as tv
 from geostream.plans.device_reports import minute_bucket
@@ -41,7 +40,8 @@ def _changelog_job(spark, name, result: DataFrame, key, lateness_mode="update")
 def vehicle_type_counts_tumbling(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Records per raw vehicle type in one-hour event-time windows; late records update their window."""
     decoded = tv.decoded(_stream(spark, data_dir, transport))
-    return _changelog_job(spark, "type-counts", et.counts_by_type(decoded), ["window_start", "vehicle_type"])
+    result = _changelog_job(spark, "type-counts", et.counts_by_type(decoded), ["window_start", "vehicle_type"])
+    return result.select("window_start", "window_end", "vehicle_type", "n_records")
 
 
 def windowed_counts_with_watermark(
@@ -50,13 +50,15 @@ def windowed_counts_with_watermark(
     """One-hour counts per vehicle type, dropping records later than a ``lateness`` watermark allows."""
     decoded = tv.decoded(_stream(spark, data_dir, transport))
     result = et.counts_by_type_with_watermark(decoded, lateness)
-    return _changelog_job(spark, "type-counts-watermark", result, ["window_start", "vehicle_type"])
+    merged = _changelog_job(spark, "type-counts-watermark", result, ["window_start", "vehicle_type"])
+    return merged.select("window_start", "window_end", "vehicle_type", "n_records")
 
 
 def sliding_speed_by_type(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Count, mean and max speed per known vehicle type in 10-minute windows sliding by 5 minutes."""
     points = tv.valid_points(_stream(spark, data_dir, transport))
-    return _changelog_job(spark, "sliding-speed", et.speed_by_known_type(points), ["window_start", "vehicle_type"])
+    result = _changelog_job(spark, "sliding-speed", et.speed_by_known_type(points), ["window_start", "vehicle_type"])
+    return result.select("window_start", "window_end", "vehicle_type", "n", "avg_speed", "max_speed")
 
 
 def stream_approx_active_devices(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
@@ -110,7 +112,3 @@ def dedupe_messages_stream(spark: SparkSession, data_dir: str, transport: Transp
     landed = read_batches(spark, f"{run}/landed", decoded.schema)
     return landed.select(*[c for c in DEDUPE_COLUMNS if c != "record_time"])
 
-
-def latest_rows(df: DataFrame, key, order) -> DataFrame:
-    """Helper for callers that merge changelog rows themselves: the row with the greatest ``order`` per key."""
-    return df.groupBy(*key).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("r")).select("r.*")

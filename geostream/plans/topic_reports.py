@@ -307,3 +307,31 @@ def vehicle_type_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     norm = raw.withColumn("normalized", normalize_vehicle_type("raw"))
     return norm.select("raw", "normalized", is_known_type("normalized").alias("known"), "n_records")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAYLOAD_TEXT_SQL = """
+SELECT "partition", "offset", decode("value") AS payload FROM topic_messages
+"""
+
+READ_TOPIC_ENVELOPES_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM topic_messages
+"""
+
+PRODUCER_THROUGHPUT_SQL = """
+SELECT "partition", count(*) AS n_messages, min("timestamp") AS first_time, max("timestamp") AS last_time,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS seconds,
+       CASE WHEN max("timestamp") > min("timestamp")
+            THEN count(*) / ((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6) END AS per_second
+FROM topic_messages GROUP BY "partition"
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (
+  SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+  FROM topic_messages
+)
+SELECT "partition", prev + 1 AS gap_from, "offset" - 1 AS gap_to, "offset" - prev - 1 AS n_missing
+FROM o WHERE "offset" - prev > 1
+"""

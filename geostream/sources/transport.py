@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geostream.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, TOPIC_RECORD_SCHEMA
@@ -30,6 +31,7 @@ class Transport:
     file_glob: str | None = None
     schema: T.StructType = TOPIC_RECORD_SCHEMA
     options: dict = field(default_factory=dict)
+    partitions: int = 3
 
     def with_options(self, **options) -> "Transport":
         return replace(self, options={**self.options, **options})
@@ -114,6 +116,27 @@ def write_topic(envelopes: DataFrame, transport: Transport) -> None:
         )
         return
     if transport.kind == "folder":
+        if "partition" in transport.schema.fieldNames():
+            out = as_topic_records(out, transport)
         out.write.mode("append").option("compression", "snappy").parquet(transport.path)
         return
     raise ValueError(f"unknown transport kind {transport.kind!r}")
+
+
+def as_topic_records(envelopes: DataFrame, transport: Transport) -> DataFrame:
+    """Envelopes as stored topic records: equal keys share a partition, every record gets a unique offset.
+
+    The partition is a hash of the key (a null key is spread by its value);
+    offsets are unique and increase within each writing task, as a broker's
+    would within a partition's append order.
+    """
+    part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(transport.partitions)).cast("int")
+    return envelopes.select(
+        "key",
+        "value",
+        F.lit(transport.topic).alias("topic"),
+        part.alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
