@@ -63,7 +63,7 @@ def choice(key: str | Column, seed: int, tag: str, values: Sequence[str] = KNOWN
 def iso_text(ntz: str | Column) -> Column:
     """Zone-less ISO-8601 text ``yyyy-MM-ddTHH:mm:ss.ffffff`` (always six fraction digits)."""
     c = col(ntz)
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%06d",
         F.date_format(c.cast("date"), "yyyy-MM-dd"),
         F.hour(c),
@@ -71,6 +71,7 @@ def iso_text(ntz: str | Column) -> Column:
         F.second(c),
         F.pmod(ntz_micros(c), F.lit(1_000_000)),
     )
+    return F.when(c.isNotNull(), text)
 
 
 def location_columns(key: str | Column, seed: int, event_time: Column, device_key: str | Column | None = None) -> list[Column]:

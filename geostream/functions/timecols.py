@@ -77,14 +77,14 @@ def iso_text_from_micros(micros: Column) -> Column:
     """Zone-less ISO-8601 text with six fraction digits of a UTC epoch-microsecond value."""
     day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
     rem = F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.format_string(
+    return F.when(micros.isNotNull(), F.format_string(
         "%sT%02d:%02d:%02d.%06d",
         F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
         (rem / MICROS_PER_HOUR).cast("int"),
         (F.pmod(rem, F.lit(MICROS_PER_HOUR)) / MICROS_PER_MINUTE).cast("int"),
         (F.pmod(rem, F.lit(MICROS_PER_MINUTE)) / MICROS_PER_SECOND).cast("int"),
         F.pmod(rem, F.lit(MICROS_PER_SECOND)),
-    )
+    ))
 
 
 def instant_of(ntz: str | Column) -> Column:

@@ -26,6 +26,13 @@ def _ordered(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc() for c in order]
 
 
+def _stitch(d: DataFrame, summary: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Left-join the per-bucket ``value`` onto ``d`` by (key, bucket); a null key is a key like any other."""
+    s = summary.select(*[F.col(k).alias(f"__s_{k}") for k in key], F.col(_B).alias("__s_b"), value)
+    cond = [d[k].eqNullSafe(s[f"__s_{k}"]) for k in key] + [d[_B] == s["__s_b"]]
+    return d.join(s, on=cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -49,7 +56,7 @@ def with_previous(
     )
     wb = Window.partitionBy(*key).orderBy(F.col(_B).asc())
     carried = last.select(*key, _B, F.lag("__last").over(wb).alias("__prev_last"))
-    d = d.join(carried, on=[*key, _B], how="left")
+    d = _stitch(d, carried, key, "__prev_last")
     first = F.col("__rn") == 1
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col(f"__prev_last.{c}")).otherwise(F.col(f"{prefix}{c}")))
@@ -79,5 +86,5 @@ def fill_forward(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = tail.select(*key, _B, F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
-    d = d.join(carried, on=[*key, _B], how="left")
+    d = _stitch(d, carried, key, "__carry")
     return d.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", _B)
