@@ -69,8 +69,9 @@ def read_topic_envelopes(spark: SparkSession, data_dir: str, transport: Transpor
     Pass a Kafka transport (topic name and servers are parameters) to read a
     live topic; by default the topic table under ``data_dir`` is read.
     """
-    transport = transport or folder_transport(data_dir.rstrip("/"), file_glob=f"{TOPIC_MESSAGES}.parquet")
-    t = read_topic(spark, transport, streaming=False)
+    from geostream.plans.landing import topic_of
+
+    t = read_topic(spark, transport or topic_of(data_dir), streaming=False)
     return t.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 

@@ -134,6 +134,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes under ``path`` from the file system's metadata (no data is read)."""
     fs, hpath, _ = _fs(spark, path)
