@@ -20,16 +20,24 @@ from geostream.session import shared_root
 log = logging.getLogger("geostream.clustering")
 
 
-def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[float, float]]) -> Column:
-    """Index of the nearest centre (Euclidean); ties go to the lower index.
+def nearest_centre(x: Column, y: Column, centres: Column) -> Column:
+    """Index (0-based) of the nearest centre in ``centres`` (array of struct<x, y>); ties go to the lower index."""
+    cands = F.transform(
+        centres,
+        lambda c, i: F.struct(((x - c["x"]) ** 2 + (y - c["y"]) ** 2).alias("d"), i.alias("i")),
+    )
+    return F.array_min(cands)["i"]
 
-    The centres are literals, so assignment is one JVM expression per row (no join).
-    """
-    cands = [
-        F.struct(((x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2).alias("d"), F.lit(i).alias("i"))
-        for i, (cx, cy) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*cands))["i"]
+
+_CENTRES = T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
+
+
+def _centres_row(spark: SparkSession, current, previous) -> DataFrame:
+    """One row holding the current and previous centres (k pairs each) and a join key."""
+    schema = T.StructType(
+        [T.StructField("__k", T.IntegerType()), T.StructField("cur", _CENTRES), T.StructField("prev", _CENTRES)]
+    )
+    return spark.createDataFrame([(1, [tuple(c) for c in current], None if previous is None else [tuple(c) for c in previous])], schema)
 
 
 def kmeans(
@@ -44,11 +52,14 @@ def kmeans(
     Each round assigns every point to its nearest centre and moves each centre
     to the mean of its points (an empty cluster keeps its centre). It stops
     after ``max_rounds`` rounds or when no assignment changes. One aggregation
-    pass per round also counts changed assignments. Returns the centres, the
-    points per cluster in the last assignment, and the rounds run.
+    pass per round also counts changed assignments. The centres travel as data
+    (a one-row broadcast, k pairs), so the compiled plan is the same every
+    round. Returns the centres, the points per cluster in the last assignment,
+    and the rounds run.
     """
+    spark = points.sparkSession
     k = len(initial)
-    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.lit(1).alias("__k"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     centres = [tuple(map(float, c)) for c in initial]
     previous: list[tuple[float, float]] | None = None
@@ -56,23 +67,25 @@ def kmeans(
     rounds = 0
     try:
         for rounds in range(1, max_rounds + 1):
-            cur = nearest_centre(F.col("x"), F.col("y"), centres).alias("c")
-            cols = [cur]
-            if previous is not None:
-                cols.append(nearest_centre(F.col("x"), F.col("y"), previous).alias("p"))
-            a = pts.select("x", "y", *cols)
-            changed = (F.col("c") != F.col("p")).cast("long") if previous is not None else F.lit(1).cast("long")
+            row = F.broadcast(_centres_row(spark, centres, previous))
+            a = pts.join(row, on="__k").select(
+                "x",
+                "y",
+                nearest_centre(F.col("x"), F.col("y"), F.col("cur")).alias("c"),
+                F.when(F.col("prev").isNotNull(), nearest_centre(F.col("x"), F.col("y"), F.col("prev"))).alias("p"),
+            )
+            moved = F.sum(F.coalesce((F.col("c") != F.col("p")).cast("long"), F.lit(1)))
             rows = a.groupBy("c").agg(
-                F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"), F.sum(changed).alias("moved")
+                F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"), moved.alias("moved")
             ).collect()
             counts = [0] * k
             sums = {}
-            moved = 0
+            changed = 0
             for r in rows:
                 counts[r["c"]] = int(r["n"])
                 sums[r["c"]] = (r["sx"], r["sy"])
-                moved += int(r["moved"])
-            if previous is not None and moved == 0:
+                changed += int(r["moved"])
+            if previous is not None and changed == 0:
                 break
             previous = centres
             centres = [
