@@ -68,8 +68,7 @@ def judge_request(content_type: str | None, body: str | None) -> tuple[int, int
     return (200, n) if n is not None else (400, None)
 
 
-@F.pandas_udf(_RESULT)
-def _judge_udf(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
+def _judge_series(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
     out = [judge_request(c if isinstance(c, str) else None, b if isinstance(b, str) else None) for c, b in zip(content_type, body)]
     return pd.DataFrame(
         {
@@ -79,6 +78,10 @@ def _judge_udf(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic so a filter on the verdict cannot make the optimizer evaluate it twice.
+_judge_udf = F.pandas_udf(_judge_series, _RESULT).asNondeterministic()
+
+
 def judge(content_type: str | Column, body: str | Column) -> Column:
     """Struct ``(status int, num_messages long)`` per request."""
     ct = F.col(content_type) if isinstance(content_type, str) else content_type

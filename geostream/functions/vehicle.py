@@ -31,11 +31,15 @@ def normalize_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).strip().lower()
 
 
-@F.pandas_udf(T.StringType())
-def _normalize_udf(raw: pd.Series) -> pd.Series:
+def _normalize_series(raw: pd.Series) -> pd.Series:
     return raw.map(normalize_text, na_action="ignore")
 
 
+# Marked non-deterministic so the optimizer never copies the call into a pushed-down
+# filter, which would run the Python side twice per row.
+_normalize_udf = F.pandas_udf(_normalize_series, T.StringType()).asNondeterministic()
+
+
 def normalize_vehicle_type(raw: str | Column) -> Column:
     """Normalised vehicle type text; null for null."""
     c = col(raw)

@@ -45,8 +45,10 @@ def decode(
     64-bit values, so validation rules apply before narrowing.
     """
     schema = STORED_SCHEMA if numbers == "float" else WIRE_SCHEMA
-    rec = decode_struct(value, schema).alias("r")
-    return df.select(*keep, rec).select(*keep, *[F.col(f"r.{f}").alias(f) for f in LOCATION_FIELDS])
+    # inline(array(...)) flattens the parsed struct in a generator, which filters
+    # cannot be pushed below: the payload is parsed once per record, not once per
+    # field a later filter mentions. A null struct still yields one row of nulls.
+    return df.select(*keep, F.inline(F.array(decode_struct(value, schema))))
 
 
 def decode_flagged(
@@ -67,12 +69,12 @@ def decode_flagged(
     text = payload_text(value)
     rec = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     blank_only = (F.length(text) > 0) & (F.trim(text) == "")
-    corrupt = F.coalesce(F.col(f"r.{_CORRUPT}").isNotNull(), F.lit(False)) | F.coalesce(F.col("blank_only"), F.lit(False))
+    corrupt = F.col(_CORRUPT).isNotNull() | F.coalesce(F.col("__blank"), F.lit(False))
     return (
-        df.select(*keep, text.alias("__text"), rec.alias("r"), blank_only.alias("blank_only"))
+        df.select(*keep, text.alias("__text"), blank_only.alias("__blank"), F.inline(F.array(rec)))
         .select(
             *keep,
-            *[F.col(f"r.{f}").alias(f) for f in LOCATION_FIELDS],
+            *LOCATION_FIELDS,
             corrupt.alias("corrupt"),
             F.when(corrupt, F.col("__text")).alias("raw_value"),
         )

@@ -33,6 +33,14 @@ def _stitch(d: DataFrame, summary: DataFrame, key: list[str], value: str) -> Dat
     return d.join(s, on=cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
 
 
+def _numbered(df: DataFrame, key: list[str], order: list[str], bucket: Column) -> tuple[DataFrame, Window]:
+    """Rows with their bucket, position ``__rn`` and bucket size ``__n`` within (key, bucket)."""
+    d = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*key, _B).orderBy(*_ordered(order))
+    d = d.withColumn("__rn", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*key, _B)))
+    return d, w
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -44,15 +52,15 @@ def with_previous(
     """Add ``<prefix><c>`` for each carried column: its value on the previous row of the same key.
 
     Rows are ordered by ``order`` within ``key``; the first row of a key gets nulls.
+    The bucket summary is taken from the same windowed rows (each bucket's last
+    row), so both branches read one shuffle of the input.
     """
     key, order, carry = list(key), list(order), list(carry)
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*_ordered(order))
-    d = d.withColumn("__rn", F.row_number().over(w))
+    d, w = _numbered(df, key, order, bucket)
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    last = d.groupBy(*key, _B).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("__last")
+    last = d.where(F.col("__rn") == F.col("__n")).select(
+        *key, _B, F.struct(*[F.col(c).alias(c) for c in carry]).alias("__last")
     )
     wb = Window.partitionBy(*key).orderBy(F.col(_B).asc())
     carried = last.select(*key, _B, F.lag("__last").over(wb).alias("__prev_last"))
@@ -60,7 +68,7 @@ def with_previous(
     first = F.col("__rn") == 1
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col(f"__prev_last.{c}")).otherwise(F.col(f"{prefix}{c}")))
-    return d.drop("__rn", "__prev_last", _B)
+    return d.drop("__rn", "__n", "__prev_last", _B)
 
 
 def fill_forward(
@@ -73,13 +81,11 @@ def fill_forward(
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row of the same key (null if none)."""
     key, order = list(key), list(order)
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*_ordered(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    # One summary row per non-empty bucket: its last non-null value (null when it has none).
-    tail = d.groupBy(*key, _B).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__tail")
-    )
+    d, w = _numbered(df, key, order, bucket)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn(out, F.last(value, ignorenulls=True).over(running))
+    # Each bucket's last row carries the bucket's last non-null value (or null).
+    tail = d.where(F.col("__rn") == F.col("__n")).select(*key, _B, F.col(out).alias("__tail"))
     wb = (
         Window.partitionBy(*key)
         .orderBy(F.col(_B).asc())
@@ -87,4 +93,4 @@ def fill_forward(
     )
     carried = tail.select(*key, _B, F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
     d = _stitch(d, carried, key, "__carry")
-    return d.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", _B)
+    return d.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", "__rn", "__n", _B)

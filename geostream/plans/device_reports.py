@@ -17,6 +17,7 @@ from geostream.operators import topic as tv
 from geostream.operators.sequence import with_previous
 from geostream.operators.sketches import bernoulli_keep, misra_gries
 from geostream.plans.topic_reports import topic_table
+from geostream.session import shared_root
 
 # Ordered scans per device are cut into one-minute buckets of event time.
 SCAN_BUCKET_MICROS = MICROS_PER_MINUTE
@@ -120,10 +121,13 @@ def speed_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.0) ->
 
 def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and event-time day: points and great-circle km between consecutive points."""
+    shared_root(spark)
+    # The ordered scan reads its input twice (rows and bucket summaries); decode once
+    # and keep the points in the shared checkpoint folder.
     p = tv.valid_points(topic_table(spark, data_dir)).select(
         "device_id", "event_time", "partition", "offset",
         F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
-    ).withColumn("day", F.col("event_time").cast("date"))
+    ).withColumn("day", F.col("event_time").cast("date")).checkpoint()
     s = with_previous(
         p, key=["device_id", "day"], order=["event_time", "partition", "offset"],
         bucket=minute_bucket(), carry=["lat", "lon"],

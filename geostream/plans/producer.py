@@ -91,9 +91,11 @@ def produce_locations(
     records read back: ``request_id`` (from the record header), ``key``, ``value``.
     """
     seed = secrets.randbits(62) if seed is None else seed
-    verdicts = validate_produce_requests(spark, data_dir)
-    requests = read_table(spark, data_dir, PRODUCE_REQUESTS).select("request_id", "received_at")
-    accepted = verdicts.where("accepted").join(requests, on="request_id").select("request_id", "received_at", "num_messages")
+    req = read_table(spark, data_dir, PRODUCE_REQUESTS)
+    verdicts = req.select("request_id", "received_at", judge("content_type", "body").alias("j"))
+    accepted = verdicts.where(F.col("j.status") == 200).select(
+        "request_id", "received_at", F.col("j.num_messages").alias("num_messages")
+    )
     events = generate_for_requests(accepted, seed)
     # Every generated event must pass the producer's rules; a broken one fails the job.
     checked = events.withColumn(
