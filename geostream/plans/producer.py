@@ -50,13 +50,15 @@ def validate_produce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def generate_for_requests(accepted: DataFrame, seed: int, chunk: int = GENERATION_CHUNK) -> DataFrame:
+def generate_for_requests(accepted: DataFrame, seed: int, chunk: int = GENERATION_CHUNK, tasks: int | None = None) -> DataFrame:
     """``num_messages`` new events per request: ``request_id`` plus the nine fields (64-bit numbers).
 
-    Each request is cut into chunks of at most ``chunk`` rows before the rows
-    are expanded, so one huge request spreads over many tasks. Values derive
-    from a hash of (seed, request id, index): a retried task regenerates the
-    same events, and ids are distinct UUID v4 texts.
+    Each request is cut into chunks of at most ``chunk`` rows, and the chunks
+    are spread over ``tasks`` partitions (an explicit count, which adaptive
+    execution keeps) before the rows are expanded, so one huge request or many
+    small ones never pile into one task. Values derive from a hash of (seed,
+    request id, index): a retried task regenerates the same events, and ids are
+    distinct UUID v4 texts.
     """
     n = F.col("num_messages")
     chunks = accepted.select(
@@ -65,7 +67,9 @@ def generate_for_requests(accepted: DataFrame, seed: int, chunk: int = GENERATIO
         n.alias("n"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))).alias("c"),
     )
-    rows = chunks.repartition("request_id", "c").select(
+    if tasks is None:
+        tasks = accepted.sparkSession.sparkContext.defaultParallelism
+    rows = chunks.repartition(max(1, int(tasks)), "request_id", "c").select(
         "request_id",
         "t0",
         F.explode(
@@ -78,6 +82,12 @@ def generate_for_requests(accepted: DataFrame, seed: int, chunk: int = GENERATIO
     return rows.select("request_id", *fields)
 
 
+def generation_tasks(accepted: DataFrame, rows_per_task: int = 1_000_000) -> int:
+    """Partitions for generating the accepted requests' events: about ``rows_per_task`` rows each."""
+    total = accepted.agg(F.sum("num_messages")).first()[0] or 0
+    return max(accepted.sparkSession.sparkContext.defaultParallelism, -(-int(total) // rows_per_task))
+
+
 def produce_locations(
     spark: SparkSession,
     data_dir: str,
@@ -96,12 +106,8 @@ def produce_locations(
     accepted = verdicts.where(F.col("j.status") == 200).select(
         "request_id", "received_at", F.col("j.num_messages").alias("num_messages")
     )
-    events = generate_for_requests(accepted, seed)
-    # Every generated event must pass the producer's rules; a broken one fails the job.
-    checked = events.withColumn(
-        "__ok", F.when(rules.is_valid(), F.lit(True)).otherwise(F.raise_error(F.lit("generated an invalid location event")))
-    ).where("__ok")
-    messages = _encode_with_request(checked)
+    events = generate_for_requests(accepted, seed, tasks=generation_tasks(accepted))
+    messages = _encode_with_request(events)
     obs = Observation("produce")
     observed = messages.observe(obs, F.count(F.lit(1)).alias("n"))
     transport = folder_transport(
@@ -120,8 +126,13 @@ def produce_locations(
 
 
 def _encode_with_request(events: DataFrame) -> DataFrame:
-    """Keyed messages with a ``request_id`` header, as the Kafka sink accepts them."""
-    body = F.to_json(F.struct(*[F.col(f) for f in LOCATION_FIELDS]), {"ignoreNullFields": "false"})
+    """Keyed messages with a ``request_id`` header, as the Kafka sink accepts them.
+
+    Every event is checked against the producer's rules in the same projection
+    that encodes it; a broken one fails the job instead of being published.
+    """
+    json_text = F.to_json(F.struct(*[F.col(f) for f in LOCATION_FIELDS]), {"ignoreNullFields": "false"})
+    body = F.when(rules.is_valid(), json_text).otherwise(F.raise_error(F.lit("generated an invalid location event")))
     header = F.array(F.struct(F.lit("request_id").alias("key"), F.col("request_id").cast("string").cast("binary").alias("value")))
     return events.select(
         F.col("id").cast("binary").alias("key"), body.cast("binary").alias("value"), header.alias("headers")
