@@ -38,6 +38,30 @@ def locations_from_events(spark: SparkSession, data_dir: str, seed: int = EVENT_
     return ev.select("event_id", *hashing.location_columns("event_id", seed, F.col("ts"), device_key="user_id"))
 
 
+def generate_locations(spark: SparkSession, n: int = 10, seed: int = EVENT_SEED, start=None, step_micros: int = 1000) -> DataFrame:
+    """``n`` synthetic, valid location events (64-bit numbers), as the producer draws them.
+
+    Row ``i`` gets hash-derived values keyed on ``i`` (a new device per event),
+    and event time ``start + i * step_micros`` (default: now, UTC). The result
+    does not depend on partitioning, so it is the same on any cluster.
+    """
+    if int(n) < 1:
+        raise ValueError("n must be a positive integer")
+    t0 = F.unix_micros(F.current_timestamp()) if start is None else F.unix_micros(F.lit(start))
+    rows = spark.range(int(n)).withColumnRenamed("id", "i")
+    fields = hashing.location_columns("i", seed, F.lit(None))
+    fields[1] = iso_text_from_micros(t0 + F.col("i") * F.lit(int(step_micros))).alias("timestamp")
+    return rows.select(*fields)
+
+
+def generate_location_stream(spark: SparkSession, rows_per_batch: int = 10, seed: int = EVENT_SEED) -> DataFrame:
+    """An unbounded stream of synthetic events from Spark's ``rate-micro-batch`` source."""
+    rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch)).load()
+    fields = hashing.location_columns("value", seed, F.lit(None))
+    fields[1] = iso_text_from_micros(F.unix_micros("timestamp")).alias("timestamp")
+    return rate.select(*fields)
+
+
 def validate_produce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw produce request: accepted or not, the message count, and the endpoint's status."""
     req = read_table(spark, data_dir, PRODUCE_REQUESTS)

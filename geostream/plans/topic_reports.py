@@ -25,6 +25,8 @@ from geostream.operators import topic as tv
 from geostream.operators.codec import decode_flagged, payload_text
 from geostream.operators.ranks import nearest_rank
 from geostream.operators.sequence import with_previous
+from geostream.operators.metrics import throughput
+from geostream.operators.validation import InvalidRecordsError, validate
 from geostream.schema import LOCATION_FIELDS
 from geostream.session import run_folder, shared_root
 from geostream.sources.sink import write_parquet
@@ -36,10 +38,6 @@ log = logging.getLogger("geostream.reports")
 OFFSET_BLOCK = 1 << 20  # offsets per ordered-scan bucket
 
 
-class InvalidRecordsError(ValueError):
-    """Raised when a validation job meets records that break the producer's rules."""
-
-
 def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_MESSAGES)
 
@@ -91,14 +89,14 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_locations_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's broken rules, in field order, and whether it is valid."""
-    c = tv.checked(topic_table(spark, data_dir), meta=("partition", "offset"))
-    return c.select("partition", "offset", "id", "violations", "valid")
+    d = tv.decoded(topic_table(spark, data_dir), meta=("partition", "offset"), numbers="double")
+    return validate(d, "flag").select("partition", "offset", "id", "violations", "valid")
 
 
 def validate_locations_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the records that break no rule, numbers kept 64-bit."""
     d = tv.decoded(topic_table(spark, data_dir), meta=("partition", "offset"), numbers="double")
-    return d.where(rules.is_valid()).select("partition", "offset", *LOCATION_FIELDS)
+    return validate(d, "drop").select("partition", "offset", *LOCATION_FIELDS)
 
 
 def validate_locations_fail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +106,7 @@ def validate_locations_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, offset) as the example in the error.
     """
     d = tv.decoded(topic_table(spark, data_dir), meta=("partition", "offset"), numbers="double")
-    bad = ~rules.is_valid()
-    stats = d.agg(
-        F.sum(bad.cast("long")).alias("n_invalid"),
-        F.min(F.when(bad, F.struct("partition", "offset"))).alias("example"),
-    ).first()
-    n_invalid = int(stats["n_invalid"] or 0)
-    if n_invalid:
-        ex = stats["example"]
-        raise InvalidRecordsError(
-            f"{n_invalid} invalid location records; first at partition {ex['partition']} offset {ex['offset']}"
-        )
-    return d.select("partition", "offset", *LOCATION_FIELDS)
+    return validate(d, "fail").select("partition", "offset", *LOCATION_FIELDS)
 
 
 def quarantine_invalid_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -252,16 +239,7 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: messages, first and last record time, elapsed seconds and messages per second."""
-    t = topic_table(spark, data_dir)
-    agg = t.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-    )
-    seconds = seconds_between(F.unix_micros("last_time"), F.unix_micros("first_time"))
-    return agg.withColumn("seconds", seconds).withColumn(
-        "per_second", F.when(F.col("seconds") > 0, F.col("n_messages") / F.col("seconds"))
-    )
+    return throughput(topic_table(spark, data_dir), "timestamp", by=("partition",))
 
 
 def _with_lag(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:

@@ -90,3 +90,49 @@ def test_reconcile_statuses(spark, folder):
     assert set(r[0] for r in out.select("status").distinct().collect()) <= {"missing", "invalid", "landed", "not_landed", "unreported"}
     bad = out.where("(status = 'landed' AND landed_count = 0) OR (status = 'missing' AND topic_found)")
     assert bad.count() == 0
+
+
+def test_generate_locations_matches_formulas(spark):
+    import datetime as dt
+    import hashlib
+
+    from geostream.functions.rules import is_valid
+
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    a = producer.generate_locations(spark, 500, seed=42, start=start)
+    b = producer.generate_locations(spark, 500, seed=42, start=start).repartition(7)
+    assert a.exceptAll(b).count() == 0 and a.count() == 500
+    assert a.where(~is_valid()).count() == 0
+    assert a.select("id").distinct().count() == 500
+    rows = {r["id"]: r for r in a.collect()}
+    m = hashlib.md5(b"42:id:3").hexdigest()
+    uid = "-".join([m[0:8], m[8:12], "4" + m[13:16], "8" + m[17:20], m[20:32]])
+    r = rows[uid]
+    u = int(hashlib.md5(b"42:latitude:3").hexdigest()[:13], 16) / 2**52
+    assert r["latitude"] == -90 + 180 * u
+    assert r["device_id"] == "device-" + hashlib.md5(b"42:device_id:3").hexdigest()[:8]
+    assert r["timestamp"] == "2026-03-01T00:00:00.003000"
+    with pytest.raises(ValueError):
+        producer.generate_locations(spark, 0)
+
+
+def test_generate_location_stream(spark):
+    stream = producer.generate_location_stream(spark, rows_per_batch=25)
+    q = stream.writeStream.format("memory").queryName("generated_locations").trigger(once=True).start()
+    q.awaitTermination(120)
+    got = spark.sql("SELECT * FROM generated_locations")
+    from geostream.functions.rules import is_valid
+
+    assert got.count() == 25 and got.where(~is_valid()).count() == 0
+
+
+def test_throughput_operator(spark):
+    from geostream.operators.metrics import throughput
+
+    df = spark.createDataFrame(
+        [("a", "2026-03-01 00:00:00"), ("a", "2026-03-01 00:00:02.5"), ("b", "2026-03-01 00:00:00")], "g string, t string"
+    ).withColumn("t", F.to_timestamp("t"))
+    got = {r["g"]: (r["n_messages"], r["seconds"], r["per_second"]) for r in throughput(df, "t", by=("g",)).collect()}
+    assert got == {"a": (2, 2.5, 0.8), "b": (1, 0.0, None)}
+    total = throughput(df, "t").first()
+    assert total["n_messages"] == 3 and total["seconds"] == 2.5
