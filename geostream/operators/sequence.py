@@ -26,18 +26,24 @@ def _ordered(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc() for c in order]
 
 
-def _stitch(d: DataFrame, summary: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Left-join the per-bucket ``value`` onto ``d`` by (key, bucket); a null key is a key like any other."""
-    s = summary.select(*[F.col(k).alias(f"__s_{k}") for k in key], F.col(_B).alias("__s_b"), value)
-    cond = [d[k].eqNullSafe(s[f"__s_{k}"]) for k in key] + [d[_B] == s["__s_b"]]
-    return d.join(s, on=cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
+_K = "__key"
+
+
+def _stitch(d: DataFrame, summary: DataFrame, value: str) -> DataFrame:
+    """Left-join the per-bucket ``value`` onto ``d`` by (key struct, bucket).
+
+    The rows are already hash-partitioned by exactly these columns for the
+    window, so only the small summary side moves. The key is one struct, in
+    which null fields compare equal: a null key is a key like any other.
+    """
+    return d.join(summary.select(_K, _B, value), on=[_K, _B], how="left")
 
 
 def _numbered(df: DataFrame, key: list[str], order: list[str], bucket: Column) -> tuple[DataFrame, Window]:
     """Rows with their bucket, position ``__rn`` and bucket size ``__n`` within (key, bucket)."""
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*_ordered(order))
-    d = d.withColumn("__rn", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*key, _B)))
+    d = df.withColumn(_B, bucket).withColumn(_K, F.struct(*key))
+    w = Window.partitionBy(_K, _B).orderBy(*_ordered(order))
+    d = d.withColumn("__rn", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(_K, _B)))
     return d, w
 
 
@@ -60,15 +66,15 @@ def with_previous(
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.lag(c).over(w))
     last = d.where(F.col("__rn") == F.col("__n")).select(
-        *key, _B, F.struct(*[F.col(c).alias(c) for c in carry]).alias("__last")
+        _K, _B, F.struct(*[F.col(c).alias(c) for c in carry]).alias("__last")
     )
-    wb = Window.partitionBy(*key).orderBy(F.col(_B).asc())
-    carried = last.select(*key, _B, F.lag("__last").over(wb).alias("__prev_last"))
-    d = _stitch(d, carried, key, "__prev_last")
+    wb = Window.partitionBy(_K).orderBy(F.col(_B).asc())
+    carried = last.select(_K, _B, F.lag("__last").over(wb).alias("__prev_last"))
+    d = _stitch(d, carried, "__prev_last")
     first = F.col("__rn") == 1
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col(f"__prev_last.{c}")).otherwise(F.col(f"{prefix}{c}")))
-    return d.drop("__rn", "__n", "__prev_last", _B)
+    return d.drop("__rn", "__n", "__prev_last", _B, _K)
 
 
 def fill_forward(
@@ -85,12 +91,12 @@ def fill_forward(
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn(out, F.last(value, ignorenulls=True).over(running))
     # Each bucket's last row carries the bucket's last non-null value (or null).
-    tail = d.where(F.col("__rn") == F.col("__n")).select(*key, _B, F.col(out).alias("__tail"))
+    tail = d.where(F.col("__rn") == F.col("__n")).select(_K, _B, F.col(out).alias("__tail"))
     wb = (
-        Window.partitionBy(*key)
+        Window.partitionBy(_K)
         .orderBy(F.col(_B).asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = tail.select(*key, _B, F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
-    d = _stitch(d, carried, key, "__carry")
-    return d.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", "__rn", "__n", _B)
+    carried = tail.select(_K, _B, F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
+    d = _stitch(d, carried, "__carry")
+    return d.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", "__rn", "__n", _B, _K)

@@ -43,6 +43,6 @@ def test_validation_filters_reach_the_scan(spark, small_dir):
 
 def test_ordered_scan_is_bucketed(spark, small_dir):
     plan = plan_of(device_reports.device_daily_distance(spark, small_dir))
-    # Rows are sorted per (device, day, minute bucket); only per-bucket summaries
-    # and partial aggregates are partitioned by (device, day) alone.
-    assert re.search(r"hashpartitioning\(device_id#\d+, day#\d+, __bucket#\d+", plan)
+    # Rows are sorted per (device and day, minute bucket); only per-bucket summaries
+    # and partial aggregates are partitioned by the key alone.
+    assert re.search(r"hashpartitioning\(__key#\d+, __bucket#\d+", plan)
