@@ -182,3 +182,25 @@ def sample_by_vehicle_type(spark: SparkSession, data_dir: str, fraction: float =
     norm = normalize_vehicle_type("vehicle_type")
     s = v.withColumn("vehicle_type", norm).where(is_known_type("vehicle_type"))
     return s.where(bernoulli_keep(seed, fraction, "partition", "offset")).select("partition", "offset", "vehicle_type", "speed")
+
+
+def device_report_gaps(spark: SparkSession, data_dir: str, threshold_s: float = 3600.0) -> DataFrame:
+    """Silent stretches: consecutive valid reports of a device more than ``threshold_s`` seconds apart.
+
+    Reports are ordered by event time (then partition, offset) per device with
+    the bucketed ordered scan, so a device with a large share of the traffic
+    does not land in one task. One row per gap: its start (the earlier report),
+    end (the later report) and length in seconds.
+    """
+    shared_root(spark)
+    p = tv.valid_points(topic_table(spark, data_dir)).select("device_id", "event_time", "partition", "offset").checkpoint()
+    s = with_previous(
+        p, key=["device_id"], order=["event_time", "partition", "offset"], bucket=minute_bucket(), carry=["event_time"]
+    )
+    gap = (ntz_micros("event_time") - ntz_micros("prev_event_time")).cast("double") / 1_000_000
+    return s.where(F.col("prev_event_time").isNotNull() & (gap > F.lit(float(threshold_s)))).select(
+        "device_id",
+        F.col("prev_event_time").alias("gap_start"),
+        F.col("event_time").alias("gap_end"),
+        gap.alias("gap_seconds"),
+    )

@@ -83,6 +83,30 @@ def batch_labels(spark: SparkSession, data_dir: str, prefix: str = "locations")
     return per_file.select("source_file", bid.alias("batch_id"), "max_event_time", label.alias("label"))
 
 
+def landed_batch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: its newest parsed event time, its write stamp, and the delay between them in seconds.
+
+    A delay that grows from batch to batch means the consumer falls behind the
+    trigger interval.
+    """
+    from geostream.functions.timecols import ntz_micros
+
+    lt = landed_table(spark, data_dir)
+    per_file = lt.groupBy("source_file").agg(
+        F.max(parse_event_time("timestamp")).alias("max_event_time"), F.count(F.lit(1)).alias("n_rows")
+    )
+    written = written_at_of("source_file")
+    delay = (ntz_micros(written) - ntz_micros("max_event_time")).cast("double") / 1_000_000
+    return per_file.select(
+        "source_file",
+        batch_id_of("source_file").alias("batch_id"),
+        "n_rows",
+        "max_event_time",
+        written.alias("written_at"),
+        delay.alias("delay_seconds"),
+    )
+
+
 def landed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file-stamp day: rows, all-null rows, out-of-range rows and repeated ids."""
     lt = landed_table(spark, data_dir)
@@ -382,6 +406,21 @@ FROM winners w JOIN landed_locations l ON l.source_file = w.source_file
 GROUP BY w.batch_id, w.source_file
 """
 
+LANDED_BATCH_DELAY_SQL = rf"""
+WITH parsed AS (
+  SELECT source_file,
+         CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS event_time
+  FROM landed_locations
+), per_file AS (
+  SELECT source_file, count(*) AS n_rows, max(event_time) AS max_event_time FROM parsed GROUP BY source_file
+)
+SELECT source_file, {_BATCH_ID_SQL} AS batch_id, n_rows, max_event_time,
+       TRY_STRPTIME({_STAMP_SQL}, '%Y%m%d_%H%M%S') AS written_at,
+       (epoch_us(TRY_STRPTIME({_STAMP_SQL}, '%Y%m%d_%H%M%S')) - epoch_us(max_event_time)) / 1e6 AS delay_seconds
+FROM per_file
+"""
+
 SINGLE_FILE_PER_BATCH_SQL = """
 SELECT source_file, CAST(1 AS BIGINT) AS n_files, count(*) AS n_rows FROM landed_locations GROUP BY source_file
 """

@@ -23,6 +23,7 @@ CASES = [
     (landed_reports.dedupe_landed_batches, landed_reports.DEDUPE_LANDED_BATCHES_SQL),
     (landed_reports.publish_batch_by_id, landed_reports.PUBLISH_BATCH_BY_ID_SQL),
     (landed_reports.single_file_per_batch, landed_reports.SINGLE_FILE_PER_BATCH_SQL),
+    (landed_reports.landed_batch_delay, landed_reports.LANDED_BATCH_DELAY_SQL),
     (producer.locations_from_events, producer.LOCATIONS_FROM_EVENTS_SQL),
     (producer.delivery_failure_summary, producer.DELIVERY_FAILURE_SUMMARY_SQL),
 ]

@@ -256,3 +256,23 @@ def test_landed_topic_overlap(spark, case):
         want[d] = (t + 1, l_ + (i in landed))
     got = {r["day"]: (r["n_topic_ids"], r["n_landed"]) for r in lr.landed_topic_overlap(spark, folder).collect()}
     assert got == want
+
+
+def test_device_report_gaps(spark, case):
+    folder, p = case
+    from geostream.functions.timecols import EVENT_TIME_PATTERN
+
+    v = p[p["valid"]].copy()
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
+    v = v[v["et"].notna()]
+    want = []
+    for dev, g in v.groupby("device_id"):
+        g = g.sort_values(["et", "partition", "offset"])
+        times = list(g["et"])
+        for a, b in zip(times, times[1:]):
+            secs = (b - a) / pd.Timedelta(seconds=1)
+            if secs > 3600:
+                want.append((dev, a.to_pydatetime(), b.to_pydatetime(), round(secs, 6)))
+    got = [(r["device_id"], r["gap_start"], r["gap_end"], round(r["gap_seconds"], 6)) for r in dr.device_report_gaps(spark, folder).collect()]
+    assert _sorted(got) == _sorted(want)
