@@ -17,7 +17,6 @@ from geostream.functions.timecols import (
     event_time_shape,
     ntz_micros,
     parse_event_time,
-    seconds_between,
     utc_date,
 )
 from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
@@ -26,12 +25,12 @@ from geostream.operators.codec import decode_flagged, payload_text
 from geostream.operators.ranks import nearest_rank
 from geostream.operators.sequence import with_previous
 from geostream.operators.metrics import throughput
-from geostream.operators.validation import InvalidRecordsError, validate
+from geostream.operators.validation import validate
 from geostream.schema import LOCATION_FIELDS
 from geostream.session import run_folder, shared_root
 from geostream.sources.sink import write_parquet
 from geostream.sources.tables import TOPIC_MESSAGES, read_table
-from geostream.sources.transport import Transport, folder_transport, read_topic
+from geostream.sources.transport import Transport, read_topic
 
 log = logging.getLogger("geostream.reports")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geostream.functions.requests import judge_request
 from geostream.operators import topic as tv
 from geostream.operators.codec import decode
+from geostream.operators.validation import InvalidRecordsError
 from geostream.plans import landed_reports as lr
 from geostream.plans import producer
 from geostream.plans import topic_reports as tr
@@ -67,7 +68,7 @@ def test_quarantine_adds_up(spark, folder):
     flags = tr.validate_locations_flag(spark, folder)
     assert quarantine.count() == flags.where("NOT valid").count()
     assert quarantine.where(F.size("violations") == 0).count() == 0
-    with pytest.raises(tr.InvalidRecordsError, match=str(flags.where("NOT valid").count())):
+    with pytest.raises(InvalidRecordsError, match=str(flags.where("NOT valid").count())):
         tr.validate_locations_fail(spark, folder)
 
 
