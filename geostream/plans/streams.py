@@ -16,15 +16,11 @@ from geostream.plans.landing import topic_of
 from geostream.session import run_folder
 from geostream.sources.transport import Transport, read_topic
 from geostream.streaming import event_time as et
-from geostream.streaming.sinks import (
-    batch_writer,
-    read_batches,
-    read_changelog,
-    read_snapshot,
-    run_stream,
-    snapshot_writer,
-)
+from geostream.streaming.sinks import batch_writer, read_batches, read_changelog, run_stream
 from geostream.streaming.stateful import DEDUPE_COLUMNS, first_copies, stage_batch_winners, stops
+from geostream.streaming.stateful import sessions as stateful_sessions
+
+SESSION_GAP_MICROS = 10 * 60 * 1_000_000
 
 
 def _stream(spark: SparkSession, data_dir: str, transport: Transport | None) -> DataFrame:
@@ -76,13 +72,23 @@ def device_latest_position(spark: SparkSession, data_dir: str, transport: Transp
 def device_sessions(
     spark: SparkSession, data_dir: str, lateness: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Activity sessions per device, split after more than 10 minutes without a report."""
+    """Activity sessions per device, split after more than 10 minutes without a report.
+
+    Without ``lateness`` every late report is honoured: the stream lands valid
+    points exactly once and sessions are derived from all landed points with
+    bucketed ordered scans (no task holds a whole device, and no batch rewrites
+    the whole session table). With ``lateness``, Spark's session windows run in
+    append mode behind a watermark and emit each session once it has closed.
+    """
     points = tv.valid_points(_stream(spark, data_dir, transport))
-    result = et.sessions(points, "10 minutes", lateness)
     run = run_folder(spark, "sessions")
     if lateness is None:
-        run_stream(result, snapshot_writer(f"{run}/sessions"), f"{run}/checkpoint", "complete")
-        return read_snapshot(spark, f"{run}/sessions", result.schema)
+        cols = points.select("device_id", "event_time", "partition", "offset")
+        run_stream(cols, batch_writer(f"{run}/points"), f"{run}/checkpoint", "append")
+        landed = read_batches(spark, f"{run}/points", cols.schema).drop("batch_id")
+        result = stateful_sessions(landed, minute_bucket(), SESSION_GAP_MICROS)
+        return result.select("device_id", "session_start", "session_end", "n_points")
+    result = et.sessions(points, "10 minutes", lateness)
     run_stream(result, batch_writer(f"{run}/sessions"), f"{run}/checkpoint", "append")
     return read_batches(spark, f"{run}/sessions", result.schema).drop("batch_id")
 

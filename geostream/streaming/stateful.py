@@ -84,3 +84,26 @@ def stops(points: DataFrame, bucket) -> DataFrame:
         F.col("run.longitude").alias("longitude"),
     )
 
+
+
+def sessions(points: DataFrame, bucket, gap_micros: int) -> DataFrame:
+    """Activity sessions per device: consecutive reports at most ``gap_micros`` apart share a session.
+
+    ``points`` has ``device_id``, ``event_time``, ``partition`` and ``offset``.
+    A report opens a session when it is the device's first or follows the
+    previous report by more than the gap; every report then takes the start of
+    the latest session opened at or before it. Both steps are bucketed ordered
+    scans, so a device with most of the traffic still spreads over many tasks.
+    """
+    from geostream.functions.timecols import ntz_micros
+
+    key, order = ["device_id"], ["event_time", "partition", "offset"]
+    p = with_previous(points, key=key, order=order, bucket=bucket, carry=["event_time"])
+    opens = F.col("prev_event_time").isNull() | (
+        ntz_micros("event_time") - ntz_micros("prev_event_time") > F.lit(int(gap_micros))
+    )
+    p = p.withColumn("opened", F.when(opens, F.col("event_time")))
+    p = fill_forward(p, key=key, order=order, bucket=bucket, value="opened", out="session_start")
+    return p.groupBy("device_id", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("n_points")
+    )

@@ -276,3 +276,49 @@ def test_device_report_gaps(spark, case):
                 want.append((dev, a.to_pydatetime(), b.to_pydatetime(), round(secs, 6)))
     got = [(r["device_id"], r["gap_start"], r["gap_end"], round(r["gap_seconds"], 6)) for r in dr.device_report_gaps(spark, folder).collect()]
     assert _sorted(got) == _sorted(want)
+
+
+def _points(p):
+    from geostream.functions.timecols import EVENT_TIME_PATTERN
+
+    v = p[p["valid"]].copy()
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
+    return v[v["et"].notna()]
+
+
+def _as_rows(rows):
+    return _sorted((d, pd.Timestamp(a), pd.Timestamp(b), int(n)) for d, a, b, n in rows)
+
+
+def test_device_sessions_and_stops(spark, case):
+    from geostream.plans import streams
+
+    folder, p = case
+    v = _points(p)
+    want_sessions, want_stops = [], []
+    for dev, g in v.groupby("device_id"):
+        g = g.sort_values(["et", "partition", "offset"])
+        times, speeds = list(g["et"]), list(g["speed32"])
+        start = prev = None
+        n = 0
+        for t in times:
+            if prev is not None and (t - prev) > pd.Timedelta(minutes=10):
+                want_sessions.append((dev, start, prev, n))
+                start, n = None, 0
+            start = t if start is None else start
+            n += 1
+            prev = t
+        want_sessions.append((dev, start, prev, n))
+        run = []
+        for t, s in list(zip(times, speeds)) + [(None, 1.0)]:
+            if s == 0:
+                run.append(t)
+                continue
+            if len(run) >= 2:
+                want_stops.append((dev, run[0], run[-1], len(run)))
+            run = []
+    got_sessions = [(r["device_id"], r["session_start"], r["session_end"], r["n_points"]) for r in streams.device_sessions(spark, folder).collect()]
+    assert _as_rows(got_sessions) == _as_rows(want_sessions)
+    got_stops = [(r["device_id"], r["stop_start"], r["stop_end"], r["n_points"]) for r in streams.device_stop_events(spark, folder).collect()]
+    assert _as_rows(got_stops) == _as_rows(want_stops)
