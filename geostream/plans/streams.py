@@ -23,8 +23,10 @@ from geostream.streaming.stateful import sessions as stateful_sessions
 SESSION_GAP_MICROS = 10 * 60 * 1_000_000
 
 
-def _stream(spark: SparkSession, data_dir: str, transport: Transport | None) -> DataFrame:
-    return read_topic(spark, transport or topic_of(data_dir), streaming=True)
+def _stream(
+    spark: SparkSession, data_dir: str, transport: Transport | None, max_records_per_trigger: int | None = None
+) -> DataFrame:
+    return read_topic(spark, transport or topic_of(data_dir), streaming=True, max_records_per_trigger=max_records_per_trigger)
 
 
 def _changelog_job(spark, name, result: DataFrame, key, lateness_mode="update") -> DataFrame:
@@ -108,9 +110,19 @@ def device_stop_events(spark: SparkSession, data_dir: str, transport: Transport
     return stops(landed, minute_bucket())
 
 
-def dedupe_messages_stream(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
-    """Land the topic with each event id once (its first copy); retries and reused ids are dropped."""
-    decoded = tv.decoded(_stream(spark, data_dir, transport)).select(*DEDUPE_COLUMNS)
+def dedupe_messages_stream(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | None = None,
+    max_records_per_trigger: int | None = 5_000_000,
+) -> DataFrame:
+    """Land the topic with each event id once (its first copy); retries and reused ids are dropped.
+
+    The first stage writes one file per micro-batch, so on Kafka the batch size
+    is bounded by ``max_records_per_trigger`` and a long backlog is split into
+    many batches instead of one file.
+    """
+    decoded = tv.decoded(_stream(spark, data_dir, transport, max_records_per_trigger)).select(*DEDUPE_COLUMNS)
     run = run_folder(spark, "dedupe")
     run_stream(decoded, stage_batch_winners(f"{run}/staged"), f"{run}/checkpoint-stage", "append")
     staged = spark.readStream.schema(decoded.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/staged")
