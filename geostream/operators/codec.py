@@ -51,6 +51,16 @@ def decode(
     return df.select(*keep, F.inline(F.array(decode_struct(value, schema))))
 
 
+def flatten(df: DataFrame, column: str) -> DataFrame:
+    """Expand struct ``column`` into top-level columns in schema order, keeping the other columns.
+
+    A generator does the expansion, so later filters cannot copy the struct's
+    expression (for example a JSON parse) once per referenced field.
+    """
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.inline(F.array(F.col(column))))
+
+
 def decode_flagged(
     df: DataFrame,
     value: str = "value",

@@ -26,3 +26,14 @@ def throughput(df: DataFrame, time_col: str, by: Sequence[str] = ()) -> DataFram
     return agg.withColumn("seconds", seconds).withColumn(
         "per_second", F.when(F.col("seconds") > 0, F.col("n_messages") / F.col("seconds"))
     )
+
+
+def batch_row_counts(landed: DataFrame, batch_col: str = "batch_id", fields=None) -> DataFrame:
+    """Rows and all-null rows per landed batch (all-null rows are malformed messages)."""
+    from geostream.operators.codec import all_fields_null
+    from geostream.schema import LOCATION_FIELDS
+
+    null_row = all_fields_null(fields or LOCATION_FIELDS)
+    return landed.groupBy(batch_col).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(null_row.cast("long")).alias("n_null_rows")
+    )

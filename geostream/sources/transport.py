@@ -58,6 +58,22 @@ def envelope_folder(path: str, **options) -> Transport:
     return folder_transport(path, schema=ENVELOPE_SCHEMA, **options)
 
 
+def kafka_read_options(transport: Transport, streaming: bool = True, max_records_per_trigger: int | None = None) -> dict:
+    """Kafka source options: subscribe from the earliest offset and skip offsets that expired."""
+    opts = {
+        "kafka.bootstrap.servers": transport.servers,
+        "subscribe": transport.topic,
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+    }
+    if not streaming:
+        opts["endingOffsets"] = "latest"
+    if streaming and max_records_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
+    opts.update(transport.options)
+    return opts
+
+
 def read_topic(
     spark: SparkSession,
     transport: Transport,
@@ -73,19 +89,8 @@ def read_topic(
     (no inference), optionally one file at a time per micro-batch.
     """
     if transport.kind == "kafka":
-        opts = {
-            "kafka.bootstrap.servers": transport.servers,
-            "subscribe": transport.topic,
-            "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
-        }
-        if not streaming:
-            opts["endingOffsets"] = "latest"
-        if streaming and max_records_per_trigger:
-            opts["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
-        opts.update(transport.options)
         reader = spark.readStream if streaming else spark.read
-        return reader.format("kafka").options(**opts).load()
+        return reader.format("kafka").options(**kafka_read_options(transport, streaming, max_records_per_trigger)).load()
     if transport.kind == "folder":
         opts = dict(transport.options)
         if transport.file_glob:

@@ -159,3 +159,50 @@ def test_window_counts(spark, scratch):
     assert slide[("11:55", "car")] == 1 and slide[("12:00", "car")] == 2 and slide[("12:05", "car")] == 1
     active = {r["window_start"].hour: (r["n_records"], r["n_devices_estimate"]) for r in streams.stream_approx_active_devices(spark, d).collect()}
     assert active == {12: (3, 1.0), 13: (2, 1.0)}
+
+
+def test_kafka_options(monkeypatch):
+    from geostream.sources.transport import kafka_read_options, kafka_transport
+
+    # Made-up broker addresses for the test.
+    monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "kafka-a:9092,kafka-b:9092")
+    t = kafka_transport("locations")
+    assert kafka_read_options(t, True, 1000) == {
+        "kafka.bootstrap.servers": "kafka-a:9092,kafka-b:9092",
+        "subscribe": "locations",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert kafka_read_options(kafka_transport("other", "b:1"), False)["endingOffsets"] == "latest"
+    monkeypatch.delenv("KAFKA_BOOTSTRAP_SERVERS")
+    assert kafka_transport().servers == "broker:9092"
+
+
+def test_watermark_drops_records_later_than_allowed(spark, scratch):
+    from geostream.streaming.event_time import counts_by_type_with_watermark
+    from geostream.operators import topic as tv
+    from geostream.streaming.sinks import batch_writer, read_changelog, run_stream
+
+    src = f"{scratch}/topic"
+    # Three files arriving one per micro-batch; event times are minutes after 12:00.
+    _add(_records(spark, [(0, 0, 0, _payload(0, "d", 0)), (0, 1, 0, _payload(1, "d", 180))]), src)
+    _add(_records(spark, [(0, 2, 0, _payload(2, "d", 60)), (0, 3, 0, _payload(3, "d", 175))]), src)
+    # By now the watermark is 14:50, so the 12:30 report is too late and is dropped.
+    _add(_records(spark, [(0, 4, 0, _payload(4, "d", 400)), (0, 5, 0, _payload(5, "d", 30))]), src)
+    stream = tv.decoded(spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src))
+    result = counts_by_type_with_watermark(stream, "10 minutes")
+    run_stream(result, batch_writer(f"{scratch}/changes"), f"{scratch}/ckpt", "update")
+    got = {r["window_start"].hour: r["n_records"] for r in read_changelog(spark, f"{scratch}/changes", ["window_start", "vehicle_type"], result.schema).collect()}
+    assert got == {12: 1, 13: 1, 14: 1, 15: 1, 18: 1}
+
+
+def test_flatten_and_batch_counts(spark):
+    from geostream.operators.codec import decode_struct, flatten
+    from geostream.operators.metrics import batch_row_counts
+
+    df = spark.createDataFrame([(1, b'{"id": "a"}'), (1, b"not json"), (2, None)], "b long, value binary")
+    flat = flatten(df.select("b", decode_struct("value").alias("r")), "r")
+    assert flat.columns == ["b", *LOCATION_FIELDS]
+    got = {r["b"]: (r["n_rows"], r["n_null_rows"]) for r in batch_row_counts(flat, "b").collect()}
+    assert got == {1: (2, 1), 2: (1, 1)}
