@@ -137,3 +137,36 @@ def test_throughput_operator(spark):
     assert got == {"a": (2, 2.5, 0.8), "b": (1, 0.0, None)}
     total = throughput(df, "t").first()
     assert total["n_messages"] == 3 and total["seconds"] == 2.5
+
+
+def test_encoded_landed_rows_decode_back(spark, folder):
+    msgs = lr.encode_location_messages(spark, folder)
+    rows = lr.landed_table(spark, folder).select(*LOCATION_FIELDS)
+    back = decode(msgs, keep=())
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    assert msgs.where(F.col("key").isNull()).count() == rows.where("id IS NULL").count()
+
+
+def test_batch_write_replaces_folder(spark, folder, scratch):
+    import os
+
+    out = f"{scratch}/batch"
+    first = lr.write_batch_parquet(spark, folder, output=out).count()
+    again = lr.write_batch_parquet(spark, folder, output=out)
+    assert again.count() == first == tr.topic_table(spark, folder).count()
+    names = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    assert names and all(f.endswith(".snappy.parquet") for f in names)
+    assert dict(again.dtypes)["latitude"] == "float"
+
+
+def test_late_arrival_report(spark, folder):
+    from geostream.functions.timecols import ntz_micros, parse_event_time
+
+    got = tr.late_arrival_report(spark, folder, threshold_s=300.0)
+    d = tv.decoded(tr.topic_table(spark, folder), meta=("partition", "offset", "record_time"))
+    d = d.withColumn("et", parse_event_time("timestamp")).where("et IS NOT NULL")
+    lag = (F.unix_micros("record_time") - ntz_micros("et")) / 1_000_000
+    want = d.where(lag > 300).select("partition", "offset")
+    assert got.select("partition", "offset").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("partition", "offset")).count() == 0
+    assert got.where("lag_seconds <= 300").count() == 0
