@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geostream.functions.batchfile import batch_id_of, stamp_day_of, stamp_text_of, written_at_of
-from geostream.functions.timecols import parse_event_time
+from geostream.functions.timecols import ntz_micros, parse_event_time, utc_date
 from geostream.operators import topic as tv
 from geostream.operators.codec import all_fields_null, encode
 from geostream.operators.landed import copy_free_files, pick_latest_per_id
@@ -89,8 +89,6 @@ def landed_batch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     A delay that grows from batch to batch means the consumer falls behind the
     trigger interval.
     """
-    from geostream.functions.timecols import ntz_micros
-
     lt = landed_table(spark, data_dir)
     per_file = lt.groupBy("source_file").agg(
         F.max(parse_event_time("timestamp")).alias("max_event_time"), F.count(F.lit(1)).alias("n_rows")
@@ -148,8 +146,6 @@ def landed_topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     first_seen = d.groupBy("id").agg(F.min("record_time").alias("first_time"))
     landed_ids = landed_table(spark, data_dir).where(F.col("id").isNotNull()).select("id").distinct().withColumn("landed", F.lit(True))
     j = first_seen.join(landed_ids, on="id", how="left")
-    from geostream.functions.timecols import utc_date
-
     out = j.groupBy(utc_date("first_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_topic_ids"),
         F.sum(F.coalesce(F.col("landed"), F.lit(False)).cast("long")).alias("n_landed"),
@@ -209,8 +205,6 @@ def upsert_locations_by_id(spark: SparkSession, data_dir: str, table_root: str |
     merged = pick_latest_per_id(landed, topic)
     root = table_root or run_folder(spark, "upserted")
     version = new_version_path(root)
-    from pyspark.sql import Observation
-
     obs = Observation("upsert")
     observed = merged.observe(
         obs,
@@ -293,8 +287,6 @@ def write_topic_messages(spark: SparkSession, data_dir: str, topic_path: str | N
     Spark's sink flushes every task's producer and fails the task on a send
     error.)
     """
-    from pyspark.sql import Observation
-
     rows = landed_table(spark, data_dir).where(F.col("id").isNotNull())
     transport = folder_transport(topic_path or f"{run_folder(spark, 'published-topic')}/topic")
     sent = Observation("sent")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geostream.operators import topic as tv
 from geostream.plans.device_reports import minute_bucket
-from geostream.plans.landing import topic_of
+from geostream.sources.tables import topic_transport
 from geostream.session import run_folder
 from geostream.sources.transport import Transport, read_topic
 from geostream.streaming import event_time as et
@@ -26,7 +26,7 @@ SESSION_GAP_MICROS = 10 * 60 * 1_000_000
 def _stream(
     spark: SparkSession, data_dir: str, transport: Transport | None, max_records_per_trigger: int | None = None
 ) -> DataFrame:
-    return read_topic(spark, transport or topic_of(data_dir), streaming=True, max_records_per_trigger=max_records_per_trigger)
+    return read_topic(spark, transport or topic_transport(spark, data_dir), streaming=True, max_records_per_trigger=max_records_per_trigger)
 
 
 def _changelog_job(spark, name, result: DataFrame, key, lateness_mode="update") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geostream.functions import rules
@@ -29,7 +29,7 @@ from geostream.operators.validation import validate
 from geostream.schema import LOCATION_FIELDS
 from geostream.session import run_folder, shared_root
 from geostream.sources.sink import write_parquet
-from geostream.sources.tables import TOPIC_MESSAGES, read_table
+from geostream.sources.tables import TOPIC_MESSAGES, read_table, topic_transport
 from geostream.sources.transport import Transport, read_topic
 
 log = logging.getLogger("geostream.reports")
@@ -66,9 +66,7 @@ def read_topic_envelopes(spark: SparkSession, data_dir: str, transport: Transpor
     Pass a Kafka transport (topic name and servers are parameters) to read a
     live topic; by default the topic table under ``data_dir`` is read.
     """
-    from geostream.plans.landing import topic_of
-
-    t = read_topic(spark, transport or topic_of(data_dir), streaming=False)
+    t = read_topic(spark, transport or topic_transport(spark, data_dir), streaming=False)
     return t.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -115,8 +113,6 @@ def quarantine_invalid_locations(spark: SparkSession, data_dir: str, output: str
     record time. Both writes are counted while they run, and the job fails if
     clean plus quarantined rows do not add up to the records read.
     """
-    from pyspark.sql import Observation
-
     output = output or run_folder(spark, "quarantine")
     t = tv.with_record_time(topic_table(spark, data_dir))
     c = tv.checked(t, meta=("partition", "offset", "key", "value", "record_time")).persist(StorageLevel.MEMORY_AND_DISK)

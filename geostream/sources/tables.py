@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geostream.sources.sink import is_folder
+from geostream.sources.transport import Transport, folder_transport
+
 TOPIC_MESSAGES = "topic_messages"
 LANDED_LOCATIONS = "landed_locations"
 DELIVERY_REPORTS = "delivery_reports"
@@ -18,3 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` as a DataFrame (column pruning and filters reach the scan)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def topic_transport(spark: SparkSession, data_dir: str) -> Transport:
+    """The topic table under ``data_dir`` as a folder transport.
+
+    The table may be one Parquet file (read from ``data_dir`` through a file
+    name filter) or a folder of part files (read as the folder itself).
+    """
+    path = table_path(data_dir, TOPIC_MESSAGES)
+    if is_folder(spark, path):
+        return folder_transport(path)
+    return folder_transport(data_dir.rstrip("/"), file_glob=f"{TOPIC_MESSAGES}.parquet")
