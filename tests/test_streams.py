@@ -206,3 +206,19 @@ def test_flatten_and_batch_counts(spark):
     assert flat.columns == ["b", *LOCATION_FIELDS]
     got = {r["b"]: (r["n_rows"], r["n_null_rows"]) for r in batch_row_counts(flat, "b").collect()}
     assert got == {1: (2, 1), 2: (1, 1)}
+
+
+def test_file_log_sink_lands_every_record_once(spark, scratch, topic_rows):
+    from geostream.streaming.ingest import start_ingest_file_log
+
+    src = f"{scratch}/topic"
+    _add(_records(spark, topic_rows[:4]), src)
+    out, ckpt = f"{scratch}/landed", f"{scratch}/ckpt"
+    q = start_ingest_file_log(spark, folder_transport(src), out, ckpt, trigger="available_now")
+    q.awaitTermination(120)
+    _add(_records(spark, topic_rows[4:]), src)
+    q = start_ingest_file_log(spark, folder_transport(src), out, ckpt, trigger="available_now")
+    q.awaitTermination(120)
+    landed = spark.read.parquet(out).select(*LOCATION_FIELDS)
+    expected = decode(_records(spark, topic_rows), keep=())
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
