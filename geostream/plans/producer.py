@@ -134,9 +134,8 @@ def produce_locations(
     messages = _encode_with_request(events)
     obs = Observation("produce")
     observed = messages.observe(obs, F.count(F.lit(1)).alias("n"))
-    transport = folder_transport(
-        topic_path or f"{run_folder(spark, 'produced')}/topic", schema=ENVELOPE_WITH_HEADERS_SCHEMA
-    )
+    run = topic_path or f"{run_folder(spark, 'produced')}/topic"
+    transport = folder_transport(run, schema=ENVELOPE_WITH_HEADERS_SCHEMA)
     started = time.monotonic()
     write_topic(observed, transport)
     seconds = time.monotonic() - started
@@ -144,9 +143,24 @@ def produce_locations(
     log.info("published %s messages in %.2f s (%.1f messages/s)", n, seconds, n / seconds if seconds else float("nan"))
     published = read_topic(spark, transport, streaming=False)
     header = F.filter("headers", lambda h: h["key"] == F.lit("request_id"))[0]["value"]
-    return published.select(F.col("key"), F.col("value"), header.cast("string").cast("long").alias("request_id")).select(
-        "request_id", "key", "value"
+    records = published.select(header.cast("string").cast("long").alias("request_id"), "key", "value")
+    write_request_report(records, seconds, f"{run.rstrip('/')}_report")
+    return records
+
+
+def write_request_report(records: DataFrame, seconds: float, path: str) -> None:
+    """Messages, seconds and messages per second per request, written to ``path``.
+
+    All requests are served by one distributed write, so each request's
+    seconds are that write's wall time.
+    """
+    report = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_messages")).select(
+        "request_id",
+        "n_messages",
+        F.lit(float(seconds)).alias("seconds"),
+        (F.col("n_messages") / F.lit(float(seconds) if seconds > 0 else None)).alias("per_second"),
     )
+    report.write.mode("overwrite").parquet(path)
 
 
 def _encode_with_request(events: DataFrame) -> DataFrame:
