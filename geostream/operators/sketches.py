@@ -66,6 +66,21 @@ def misra_gries(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     )
 
 
+# log2 of the HLL sketch's register count: about 0.4 % relative standard error.
+DISTINCT_SKETCH_LG_K = 16
+
+
+def approx_distinct(column: str, lg_k: int = DISTINCT_SKETCH_LG_K):
+    """Distinct count estimate from a DataSketches HLL sketch (as a double).
+
+    The sketch keeps exact coupon lists while a group is small and switches to
+    a fixed-size register array (2**lg_k) as it grows, so small groups are
+    counted almost exactly and large ones within a fraction of a percent; the
+    state per group never exceeds the array.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+
+
 def bernoulli_keep(seed: int, fraction: float, *keys: str | Column) -> Column:
     """True for a repeatable pseudo-random ``fraction`` of rows, decided by a hash of ``keys`` and ``seed``.
 

@@ -15,7 +15,7 @@ from geostream.functions.timecols import MICROS_PER_MINUTE, ntz_micros, utc_date
 from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
 from geostream.operators import topic as tv
 from geostream.operators.sequence import with_previous
-from geostream.operators.sketches import bernoulli_keep, misra_gries
+from geostream.operators.sketches import approx_distinct, bernoulli_keep, misra_gries
 from geostream.plans.topic_reports import topic_table
 from geostream.session import shared_root
 
@@ -139,12 +139,12 @@ def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_devices_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact records with a device, and a HyperLogLog++ estimate of distinct devices."""
+def approx_distinct_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: exact records with a device, and an HLL-sketch estimate of distinct devices."""
     d = _devices(spark, data_dir)
     return d.groupBy(utc_date("record_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("n_devices_estimate"),
+        approx_distinct("device_id").alias("n_devices_estimate"),
     )
 
 

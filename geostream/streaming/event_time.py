@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geostream.functions.timecols import instant_of, parse_event_time, zoneless_of
 from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
+from geostream.operators.sketches import approx_distinct
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:
@@ -64,15 +65,15 @@ def speed_by_known_type(points: DataFrame, length: str = "10 minutes", slide: st
     return _flat_window(agg, "vehicle_type")
 
 
-def approx_active_devices(decoded: DataFrame, length: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """Records and a HyperLogLog++ estimate of distinct devices per event-time window.
+def approx_active_devices(decoded: DataFrame, length: str = "1 hour") -> DataFrame:
+    """Records and an HLL-sketch estimate of distinct devices per event-time window.
 
-    The state per window is one fixed-size sketch, however many devices report.
+    The state per window is one bounded sketch, however many devices report.
     """
     d = with_event_time(decoded).where(F.col("event_time").isNotNull() & F.col("device_id").isNotNull())
     agg = d.groupBy(F.window("event_time", length)).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("n_devices_estimate"),
+        approx_distinct("device_id").alias("n_devices_estimate"),
     )
     return agg.select(F.col("window.start").alias("window_start"), "n_records", "n_devices_estimate")
 

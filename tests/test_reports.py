@@ -7,6 +7,7 @@ pulled into pandas once and each report is recomputed row by row.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,9 @@ def case(request, spark, data_root):
     t = tr.topic_table(spark, folder)
     wide = tv.decoded(t, meta=("partition", "offset", "record_time", "key", "value"), numbers="double")
     pdf = wide.withColumn("record_micros", F.unix_micros("record_time")).drop("record_time").toPandas()
-    narrow = tv.decoded(t, meta=("partition", "offset")).toPandas()
+    # Stored values: the 64-bit decode narrowed to 32 bits, as the jobs do after validation.
     for c in ("latitude", "longitude", "elevation", "speed", "direction"):
-        pdf[c + "32"] = narrow[c].astype("float64").to_numpy() if len(narrow) else narrow[c]
-    pdf = pdf.merge(
-        narrow[["partition", "offset"]].assign(_o=1), on=["partition", "offset"], how="left"
-    ).drop(columns="_o")
+        pdf[c + "32"] = pdf[c].astype("float64").astype("float32").astype("float64")
     pdf["day"] = pd.to_datetime(pdf["record_micros"], unit="us").dt.date
     pdf["valid"] = _valid(pdf)
     return folder, pdf
@@ -322,3 +320,101 @@ def test_device_sessions_and_stops(spark, case):
     assert _as_rows(got_sessions) == _as_rows(want_sessions)
     got_stops = [(r["device_id"], r["stop_start"], r["stop_end"], r["n_points"]) for r in streams.device_stop_events(spark, folder).collect()]
     assert _as_rows(got_stops) == _as_rows(want_stops)
+
+
+def test_colocated_device_groups(spark, case):
+    from geostream.plans import analytics
+
+    folder, p = case
+    v = _points(p).copy()
+    v["cl"] = np.floor(v["latitude32"].astype("float64") * 100).astype("int64")
+    v["co"] = np.floor(v["longitude32"].astype("float64") * 100).astype("int64")
+    v["minute"] = v["et"].dt.floor("min")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    linked = set()
+    for _, g in v.groupby(["cl", "co", "minute"]):
+        devs = sorted(set(g["device_id"]))
+        for d in devs[1:]:
+            parent[find(d)] = find(devs[0])
+            linked.update((devs[0], d))
+    comps = defaultdict(set)
+    for d in linked:
+        comps[find(d)].add(d)
+    want = {d: (min(c), len(c)) for c in comps.values() for d in c}
+    got = {r["device_id"]: (r["group_id"], r["group_size"]) for r in analytics.colocated_device_groups(spark, folder).collect()}
+    assert got == want
+
+
+def test_kmeans_hotspots(spark, case):
+    from geostream.plans import analytics
+
+    folder, p = case
+    v = p[p["valid"]].copy()
+    firsts = v.sort_values(["partition", "offset"]).groupby("id").first().sort_index()
+    start = firsts[["latitude32", "longitude32"]].head(20).to_numpy(dtype="float64")
+    pts = v[["latitude32", "longitude32"]].to_numpy(dtype="float64")
+    cs, prev = start.copy(), None
+    for _ in range(20):
+        assign = ((pts[:, None, :] - cs[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        if prev is not None and (assign == prev).all():
+            break
+        prev = assign
+        for i in range(len(cs)):
+            if (assign == i).any():
+                cs[i] = pts[assign == i].mean(axis=0)
+    counts = np.bincount(assign, minlength=20)
+    got = sorted(analytics.kmeans_hotspots(spark, folder).collect(), key=lambda r: r["cluster"])
+    assert [r["n_points"] for r in got] == list(counts)
+    assert np.allclose([[r["center_lat"], r["center_lon"]] for r in got], cs, atol=1e-9)
+
+
+def test_stream_results_match_batch_brute_force(spark, case):
+    from geostream.plans import streams
+
+    folder, p = case
+    v = _points(p)
+    latest = {r["device_id"]: r for r in streams.device_latest_position(spark, folder).collect()}
+    for dev, g in v.groupby("device_id"):
+        best = g.sort_values(["et", "record_micros", "partition", "offset"]).iloc[-1]
+        assert latest[dev]["n_records"] == len(g)
+        assert latest[dev]["latitude"] == pytest.approx(best["latitude32"], abs=0)
+    assert set(latest) == set(v["device_id"])
+
+    d = p[p["timestamp"].notna() & p["vehicle_type"].notna()].copy()
+    d = d[d["timestamp"].str.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")]
+    d["et"] = pd.to_datetime(d["timestamp"], format="ISO8601", errors="coerce")
+    d = d[d["et"].notna()]
+    want = Counter(zip(d["et"].dt.floor("h"), d["vehicle_type"]))
+    got = {(pd.Timestamp(r["window_start"]), r["vehicle_type"]): r["n_records"] for r in streams.vehicle_type_counts_tumbling(spark, folder).collect()}
+    assert got == dict(want)
+
+    s = v.copy()
+    s["g"] = s["vehicle_type"].map(normalize_text)
+    s = s[s["g"].isin(KNOWN_VEHICLE_TYPES)]
+    slide = defaultdict(list)
+    for t, g, sp in zip(s["et"], s["g"], s["speed32"]):
+        first = t.floor("5min")
+        for start in (first - pd.Timedelta(minutes=5), first):
+            slide[(start, g)].append(float(sp))
+    got = {(pd.Timestamp(r["window_start"]), r["vehicle_type"]): r for r in streams.sliding_speed_by_type(spark, folder).collect()}
+    assert set(got) == set(slide)
+    for k, speeds in slide.items():
+        assert got[k]["n"] == len(speeds) and got[k]["max_speed"] == max(speeds)
+        assert math.isclose(got[k]["avg_speed"], sum(speeds) / len(speeds), rel_tol=1e-9)
+
+    a = p[p["timestamp"].notna() & p["device_id"].notna()].copy()
+    a = a[a["timestamp"].str.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")]
+    a["et"] = pd.to_datetime(a["timestamp"], format="ISO8601", errors="coerce")
+    a = a[a["et"].notna()]
+    active = {pd.Timestamp(r["window_start"]): r for r in streams.stream_approx_active_devices(spark, folder).collect()}
+    for hour, g in a.groupby(a["et"].dt.floor("h")):
+        exact = g["device_id"].nunique()
+        assert active[hour]["n_records"] == len(g)
+        assert abs(active[hour]["n_devices_estimate"] - exact) <= 0.05 * exact
