@@ -170,3 +170,20 @@ def test_late_arrival_report(spark, folder):
     assert got.select("partition", "offset").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("partition", "offset")).count() == 0
     assert got.where("lag_seconds <= 300").count() == 0
+
+
+def test_compaction_bin_packs_small_files(spark, scratch, data_root):
+    import os
+
+    from geostream.sources.sink import read_current
+
+    src = f"{scratch}/small"
+    rows = lr.landed_table(spark, f"{data_root}/sf0.01")
+    rows.repartition(40).write.parquet(src)
+    target = 24 * 1024
+    version = lr.compact_files(spark, src, f"{scratch}/table", target_file_bytes=target)
+    sizes = [os.path.getsize(os.path.join(version, f)) for f in os.listdir(version) if f.endswith(".parquet")]
+    assert len(sizes) < 40
+    assert sum(1 for s in sizes if s < target / 2) <= 1
+    back = read_current(spark, f"{scratch}/table")
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
