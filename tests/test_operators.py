@@ -213,3 +213,21 @@ def test_connected_components_match_union_find(spark):
         comps[find(n)].add(n)
     want = {n: min(c) for c in comps.values() for n in c}
     assert got == want
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    # One made-up device with 90 % of the rows, spread over 200 minutes.
+    rows = [("hot" if i % 10 else f"d{i % 7}", i * 1_000_000, i) for i in range(12000)]
+    df = spark.createDataFrame(rows, "k string, t long, o long")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        out = with_previous(df, key=["k"], order=["t", "o"], bucket=F.floor(F.col("t") / 60_000_000), carry=["t"])
+        parts = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        prev = {r["o"]: r["prev_t"] for r in out.where("k = 'hot'").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert parts >= 4
+    hot = sorted((t, o) for k, t, o in rows if k == "hot")
+    assert prev[hot[0][1]] is None
+    assert all(prev[o] == t0 for (t0, _), (_, o) in zip(hot, hot[1:]))
