@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from geostream.operators.codec import decode, decode_flagged, encode, payload_text
@@ -106,3 +108,19 @@ def test_payload_text_unchanged(spark):
     # Made-up payloads: blanks and case must survive untouched.
     df = spark.createDataFrame([(b"  {A}  ",), (b"",), (None,)], "value binary")
     assert [r[0] for r in df.select(payload_text()).collect()] == ["  {A}  ", "", None]
+
+
+_texts = st.one_of(st.none(), st.text(max_size=20))
+_floats = st.one_of(st.none(), st.floats(width=32, allow_nan=True, allow_infinity=True))
+_rows = st.lists(
+    st.tuples(_texts, _texts, _floats, _floats, _floats, _floats, _floats, _texts, _texts), min_size=1, max_size=60
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(_rows)
+def test_encode_then_decode_is_identity(spark, rows):
+    schema = ", ".join(f"{f} {'float' if f in ('latitude', 'longitude', 'elevation', 'speed', 'direction') else 'string'}" for f in LOCATION_FIELDS)
+    src = spark.createDataFrame(rows, schema)
+    back = decode(encode(src), keep=())
+    assert src.exceptAll(back).count() == 0 and back.exceptAll(src).count() == 0
