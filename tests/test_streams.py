@@ -222,3 +222,21 @@ def test_file_log_sink_lands_every_record_once(spark, scratch, topic_rows):
     landed = spark.read.parquet(out).select(*LOCATION_FIELDS)
     expected = decode(_records(spark, topic_rows), keep=())
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+
+
+def test_changelog_snapshot(spark, scratch):
+    from geostream.streaming.sinks import batch_writer, compact_changelog, read_changelog
+
+    path = f"{scratch}/changes"
+    write = batch_writer(path)
+    schema_df = spark.createDataFrame([("a", 1)], "k string, v long")
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    assert compact_changelog(spark, path, ["k"], schema_df.schema) == 1
+    write(spark.createDataFrame([("b", 3), ("c", 1)], "k string, v long"), 2)
+    got = {r["k"]: r["v"] for r in read_changelog(spark, path, ["k"], schema_df.schema).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1}
+    assert compact_changelog(spark, path, ["k"], schema_df.schema) == 2
+    got = {r["k"]: r["v"] for r in read_changelog(spark, path, ["k"], schema_df.schema).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1}
+    assert schema_df.schema.fieldNames() == ["k", "v"]
