@@ -49,7 +49,7 @@ def _count_of(value) -> int | None:
     return n if 1 <= n <= MAX_COUNT else None
 
 
-def judge_request(content_type: str | None, body: str | None) -> tuple[int, int | None]:
+def request_outcome(content_type: str | None, body: str | None) -> tuple[int, int | None]:
     """``(status, num_messages)`` for one request; ``num_messages`` is None unless accepted."""
     mime = (content_type or "").split(";", 1)[0].strip().lower()
     if mime != "application/json" or body is None or not body.strip():
@@ -68,8 +68,8 @@ def judge_request(content_type: str | None, body: str | None) -> tuple[int, int
     return (200, n) if n is not None else (400, None)
 
 
-def _judge_series(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
-    out = [judge_request(c if isinstance(c, str) else None, b if isinstance(b, str) else None) for c, b in zip(content_type, body)]
+def _outcome_series(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
+    out = [request_outcome(c if isinstance(c, str) else None, b if isinstance(b, str) else None) for c, b in zip(content_type, body)]
     return pd.DataFrame(
         {
             "status": pd.Series([s for s, _ in out], dtype="int32"),
@@ -78,12 +78,12 @@ def _judge_series(content_type: pd.Series, body: pd.Series) -> pd.DataFrame:
     )
 
 
-# Marked non-deterministic so a filter on the verdict cannot make the optimizer evaluate it twice.
-_judge_udf = F.pandas_udf(_judge_series, _RESULT).asNondeterministic()
+# Marked non-deterministic so a filter on the outcome cannot make the optimizer evaluate it twice.
+_outcome_udf = F.pandas_udf(_outcome_series, _RESULT).asNondeterministic()
 
 
-def judge(content_type: str | Column, body: str | Column) -> Column:
+def request_outcome_col(content_type: str | Column, body: str | Column) -> Column:
     """Struct ``(status int, num_messages long)`` per request."""
     ct = F.col(content_type) if isinstance(content_type, str) else content_type
     b = F.col(body) if isinstance(body, str) else body
-    return _judge_udf(ct, b)
+    return _outcome_udf(ct, b)

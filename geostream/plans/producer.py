@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geostream.functions import hashing, rules
-from geostream.functions.requests import judge
+from geostream.functions.requests import request_outcome_col
 from geostream.functions.timecols import iso_text_from_micros, utc_date
 from geostream.operators import topic as tv
 from geostream.operators.codec import decode
@@ -65,7 +65,7 @@ def generate_location_stream(spark: SparkSession, rows_per_batch: int = 10, seed
 def validate_produce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw produce request: accepted or not, the message count, and the endpoint's status."""
     req = read_table(spark, data_dir, PRODUCE_REQUESTS)
-    j = req.select("request_id", judge("content_type", "body").alias("j"))
+    j = req.select("request_id", request_outcome_col("content_type", "body").alias("j"))
     return j.select(
         "request_id",
         (F.col("j.status") == 200).alias("accepted"),
@@ -126,8 +126,8 @@ def produce_locations(
     """
     seed = secrets.randbits(62) if seed is None else seed
     req = read_table(spark, data_dir, PRODUCE_REQUESTS)
-    verdicts = req.select("request_id", "received_at", judge("content_type", "body").alias("j"))
-    accepted = verdicts.where(F.col("j.status") == 200).select(
+    outcomes = req.select("request_id", "received_at", request_outcome_col("content_type", "body").alias("j"))
+    accepted = outcomes.where(F.col("j.status") == 200).select(
         "request_id", "received_at", F.col("j.num_messages").alias("num_messages")
     )
     events = generate_for_requests(accepted, seed, tasks=generation_tasks(accepted))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from geostream.functions import rules
-from geostream.functions.requests import judge, judge_request
+from geostream.functions.requests import request_outcome_col, request_outcome
 from geostream.functions.timecols import event_time_shape, parse_event_time, utc_date, utc_hour, zoneless_of, instant_of
 from geostream.functions.vehicle import normalize_text, normalize_vehicle_type
 from geostream.schema import LOCATION_FIELDS
@@ -155,7 +155,7 @@ REQUESTS = [
 
 def test_produce_request_rules(spark):
     for ct, body, status, n in REQUESTS:
-        assert judge_request(ct, body) == (status, n), (ct, body)
+        assert request_outcome(ct, body) == (status, n), (ct, body)
     df = spark.createDataFrame([(ct, b) for ct, b, *_ in REQUESTS], "ct string, body string")
-    got = [(r["j"]["status"], r["j"]["num_messages"]) for r in df.select(judge("ct", "body").alias("j")).collect()]
+    got = [(r["j"]["status"], r["j"]["num_messages"]) for r in df.select(request_outcome_col("ct", "body").alias("j")).collect()]
     assert got == [(s, n) for *_, s, n in REQUESTS]

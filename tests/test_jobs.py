@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from geostream.functions.requests import judge_request
+from geostream.functions.requests import request_outcome
 from geostream.operators import topic as tv
 from geostream.operators.codec import decode
 from geostream.operators.validation import InvalidRecordsError
@@ -27,7 +27,7 @@ def test_produce_locations(spark, folder):
     out = producer.produce_locations(spark, folder, seed=11)
     rows = out.collect()
     reqs = read_table(spark, folder, "produce_requests").select("request_id", "content_type", "body").collect()
-    want = {r["request_id"]: judge_request(r["content_type"], r["body"])[1] for r in reqs}
+    want = {r["request_id"]: request_outcome(r["content_type"], r["body"])[1] for r in reqs}
     got = {}
     for r in rows:
         got[r["request_id"]] = got.get(r["request_id"], 0) + 1
