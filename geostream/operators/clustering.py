@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geostream.session import shared_root
+from geostream.session import session_settings, shared_root
 
 log = logging.getLogger("geostream.clustering")
 
@@ -58,45 +58,49 @@ def kmeans(
     and the rounds run.
     """
     spark = points.sparkSession
-    k = len(initial)
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.lit(1).alias("__k"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    centres = [tuple(map(float, c)) for c in initial]
-    previous: list[tuple[float, float]] | None = None
-    counts = [0] * k
-    rounds = 0
     try:
-        for rounds in range(1, max_rounds + 1):
-            row = F.broadcast(_centres_row(spark, centres, previous))
-            a = pts.join(row, on="__k").select(
-                "x",
-                "y",
-                nearest_centre(F.col("x"), F.col("y"), F.col("cur")).alias("c"),
-                F.when(F.col("prev").isNotNull(), nearest_centre(F.col("x"), F.col("y"), F.col("prev"))).alias("p"),
-            )
-            moved = F.sum(F.coalesce((F.col("c") != F.col("p")).cast("long"), F.lit(1)))
-            rows = a.groupBy("c").agg(
-                F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"), moved.alias("moved")
-            ).collect()
-            counts = [0] * k
-            sums = {}
-            changed = 0
-            for r in rows:
-                counts[r["c"]] = int(r["n"])
-                sums[r["c"]] = (r["sx"], r["sy"])
-                changed += int(r["moved"])
-            if previous is not None and changed == 0:
-                break
-            previous = centres
-            centres = [
-                (sums[i][0] / counts[i], sums[i][1] / counts[i]) if counts[i] else centres[i] for i in range(k)
-            ]
+        # Each round aggregates into k groups; adaptive re-planning only adds latency there.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            centres, counts, rounds = _lloyd_rounds(spark, pts, [tuple(map(float, c)) for c in initial], max_rounds)
     finally:
         pts.unpersist()
     log.info("k-means stopped after %s rounds", rounds)
     return centres, counts, rounds
 
 
+def _lloyd_rounds(spark: SparkSession, pts: DataFrame, centres: list, max_rounds: int):
+    k = len(centres)
+    previous = None
+    counts = [0] * k
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
+        row = F.broadcast(_centres_row(spark, centres, previous))
+        a = pts.join(row, on="__k").select(
+            "x",
+            "y",
+            nearest_centre(F.col("x"), F.col("y"), F.col("cur")).alias("c"),
+            F.when(F.col("prev").isNotNull(), nearest_centre(F.col("x"), F.col("y"), F.col("prev"))).alias("p"),
+        )
+        moved = F.sum(F.coalesce((F.col("c") != F.col("p")).cast("long"), F.lit(1)))
+        rows = a.groupBy("c").agg(
+            F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"), moved.alias("moved")
+        ).collect()
+        counts = [0] * k
+        sums = {}
+        changed = 0
+        for r in rows:
+            counts[r["c"]] = int(r["n"])
+            sums[r["c"]] = (r["sx"], r["sy"])
+            changed += int(r["moved"])
+        if previous is not None and changed == 0:
+            break
+        previous = centres
+        centres = [(sums[i][0] / counts[i], sums[i][1] / counts[i]) if counts[i] else centres[i] for i in range(k)]
+    return centres, counts, rounds
+
+
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Links among the nodes sharing a group, as a star to the group's smallest node.
 

@@ -18,7 +18,7 @@ from geostream.operators import topic as tv
 from geostream.operators.codec import all_fields_null, encode
 from geostream.operators.landed import copy_free_files, pick_latest_per_id
 from geostream.schema import LOCATION_FIELDS
-from geostream.session import run_folder
+from geostream.session import run_folder, session_settings
 from geostream.sources.sink import (
     new_version_path,
     read_current,
@@ -166,21 +166,14 @@ def compact_files(
     switched only after the write succeeded, so the old files stay readable
     until the switch. Rows are copied unchanged.
     """
-    conf = spark.conf
-    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")
-    saved = {k: conf.get(k, None) for k in keys}
     version = new_version_path(table_root)
-    try:
-        conf.set("spark.sql.files.maxPartitionBytes", str(int(target_file_bytes)))
-        conf.set("spark.sql.files.openCostInBytes", "1")
-        conf.set("spark.sql.files.minPartitionNum", "1")
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(int(target_file_bytes)),
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with session_settings(spark, packing):
         write_parquet(spark.read.parquet(source), version)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                conf.unset(k)
-            else:
-                conf.set(k, v)
     switch_version(spark, table_root, version)
     log.info("compacted %s (%s bytes) into %s", source, total_bytes(spark, source), version)
     return version
