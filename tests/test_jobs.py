@@ -187,3 +187,26 @@ def test_compaction_bin_packs_small_files(spark, scratch, data_root):
     assert sum(1 for s in sizes if s < target / 2) <= 1
     back = read_current(spark, f"{scratch}/table")
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_vehicle_type_classifier_beats_majority(spark, medium_dir):
+    from collections import Counter
+
+    from geostream.functions.rules import is_valid
+    from geostream.functions.vehicle import normalize_text
+    from geostream.plans import analytics
+
+    out = analytics.vehicle_type_classifier(spark, medium_dir).toPandas()
+    assert len(out) > 0 and out["predicted"].isin(KNOWN_VEHICLE_TYPES).all()
+    assert not out["device_id"].str[-1].isin(list("0123456789ab")).any()
+    accuracy = (out["predicted"] == out["label"]).mean()
+    majority = out["label"].value_counts(normalize=True).max()
+    assert accuracy >= majority + 0.05
+    # Labels: each device's most frequent known type among its valid records, ties to the smaller text.
+    v = tv.decoded(tr.topic_table(spark, medium_dir), meta=(), numbers="double").where(is_valid())
+    rows = v.select("device_id", "vehicle_type").toPandas()
+    rows["t"] = rows["vehicle_type"].map(normalize_text)
+    rows = rows[rows["t"].isin(KNOWN_VEHICLE_TYPES)]
+    for dev, label in zip(out["device_id"], out["label"]):
+        counts = Counter(rows.loc[rows["device_id"] == dev, "t"])
+        assert label == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
