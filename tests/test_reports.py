@@ -418,3 +418,43 @@ def test_stream_results_match_batch_brute_force(spark, case):
         exact = g["device_id"].nunique()
         assert active[hour]["n_records"] == len(g)
         assert abs(active[hour]["n_devices_estimate"] - exact) <= 0.05 * exact
+
+
+def test_reconcile_produced_landed(spark, case):
+    from geostream.plans import producer
+    from geostream.sources.tables import read_table
+
+    folder, p = case
+    reports = read_table(spark, folder, "delivery_reports").where("error IS NULL").toPandas()
+    landed = Counter(r[0] for r in lr.landed_table(spark, folder).where("id IS NOT NULL").select("id").collect())
+    records = defaultdict(list)
+    for rec in p.itertuples():
+        records[(rec.partition, rec.offset)].append(rec)
+
+    def key_text(b):
+        return None if b is None else bytes(b).decode("utf-8")
+
+    want = []
+    for r in reports.itertuples():
+        recs = records.get((r.partition, r.offset), []) if not (pd.isna(r.partition) or pd.isna(r.offset)) else []
+        if not recs:
+            recs = [None]
+        for rec in recs:
+            found = rec is not None and key_text(rec.key) == r.key
+            ok = rec is not None and rec.id == r.key and bool(rec.valid)
+            n = landed.get(r.key, 0)
+            status = "missing" if not found else "invalid" if not ok else "landed" if n else "not_landed"
+            want.append((r.report_id, r.key, found, ok, n, status))
+    named = {(int(r.partition), int(r.offset)) for r in reports.itertuples() if not (pd.isna(r.partition) or pd.isna(r.offset))}
+    for (part, off), recs in records.items():
+        if (part, off) in named:
+            continue
+        for rec in recs:
+            k = key_text(rec.key)
+            if k is not None:
+                want.append((None, k, True, rec.id == k and bool(rec.valid), landed.get(k, 0), "unreported"))
+    got = [
+        (r["report_id"], r["key"], r["topic_found"], r["payload_ok"], r["landed_count"], r["status"])
+        for r in producer.reconcile_produced_landed(spark, folder).collect()
+    ]
+    assert _sorted(got) == _sorted(want)
