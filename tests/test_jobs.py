@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +211,36 @@ def test_vehicle_type_classifier_beats_majority(spark, medium_dir):
     for dev, label in zip(out["device_id"], out["label"]):
         counts = Counter(rows.loc[rows["device_id"] == dev, "t"])
         assert label == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+
+
+def _ascending_nulls_first(v):
+    """Sort key for one field: nulls first, then values; NaN sorts after every number, as in Spark."""
+    if v is None:
+        return (0, 0)
+    if isinstance(v, float) and math.isnan(v):
+        return (2, 0)
+    return (1, v)
+
+
+def test_upsert_landed_tie_breaks(spark, folder):
+    import re
+
+    landed = lr.landed_table(spark, folder).where("id IS NOT NULL").toPandas().astype(object)
+    landed = landed.where(landed.notna(), None)
+    topic_ids = {r[0] for r in tv.decoded(tr.topic_table(spark, folder), meta=()).where("id IS NOT NULL").select("id").distinct().collect()}
+    merged = {r["id"]: r for r in lr.upsert_locations_by_id(spark, folder).collect()}
+    fields = ["timestamp", "latitude", "longitude", "elevation", "speed", "direction", "device_id", "vehicle_type"]
+
+    def rank(row):
+        m = re.search(r"(\d{8})_(\d{6})_(\d+)\.parquet$", row["source_file"] or "")
+        stamp = int(m.group(1) + m.group(2)) if m else -1
+        batch = int(m.group(3)) if m else -1
+        return (-stamp, -batch, tuple(_ascending_nulls_first(row[f]) for f in fields))
+
+    for i, g in landed.groupby("id"):
+        if i in topic_ids:
+            continue
+        best = min((dict(zip(g.columns, vals)) for vals in g.itertuples(index=False)), key=rank)
+        got = merged[i]
+        assert got["source"] == "landed"
+        assert got["timestamp"] == best["timestamp"] and got["device_id"] == best["device_id"], i
