@@ -30,9 +30,11 @@ def case(request, spark, data_root):
     t = tr.topic_table(spark, folder)
     wide = tv.decoded(t, meta=("partition", "offset", "record_time", "key", "value"), numbers="double")
     pdf = wide.withColumn("record_micros", F.unix_micros("record_time")).drop("record_time").toPandas()
-    # Stored values: the 64-bit decode narrowed to 32 bits, as the jobs do after validation.
-    for c in ("latitude", "longitude", "elevation", "speed", "direction"):
-        pdf[c + "32"] = pdf[c].astype("float64").astype("float32").astype("float64")
+    # Stored values: the 64-bit decode narrowed to 32 bits, as the jobs do after validation
+    # (values beyond the float range become infinity, as in Spark).
+    with np.errstate(over="ignore"):
+        for c in ("latitude", "longitude", "elevation", "speed", "direction"):
+            pdf[c + "32"] = pdf[c].astype("float64").astype("float32").astype("float64")
     pdf["day"] = pd.to_datetime(pdf["record_micros"], unit="us").dt.date
     pdf["valid"] = _valid(pdf)
     return folder, pdf
