@@ -98,9 +98,11 @@ def latest_position(points: DataFrame) -> DataFrame:
 def sessions(points: DataFrame, gap: str = "10 minutes", lateness: str | None = None) -> DataFrame:
     """Activity sessions per device that end after more than ``gap`` of silence.
 
-    Spark's session windows merge events at most ``gap`` apart. Without
-    ``lateness`` the stream runs in complete mode (late records always merge);
-    with it, a watermark lets Spark emit closed sessions in append mode.
+    Spark's session windows merge events at most ``gap`` apart. With
+    ``lateness`` a watermark lets Spark emit each closed session once in
+    append mode. Without it, the only streaming output mode is complete, which
+    rewrites every session each batch; for unbounded lateness at scale, land
+    the points and use ``streaming.stateful.sessions`` instead.
     """
     p = points
     time_col = "event_time"
