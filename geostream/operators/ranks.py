@@ -25,14 +25,18 @@ def nearest_rank(
     value: str,
     probs: dict[str, float],
     shifts: Sequence[int] = DEFAULT_SHIFTS,
+    extras: dict | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and, for each name in ``probs``, the smallest value v with share(values <= v) >= p.
 
     ``value`` must be an integral (long) column; null values are ignored.
+    ``extras`` maps output names to functions of the value column giving more
+    aggregates (for example a maximum), computed in the same counting pass.
     """
     group = list(group)
     vals = df.select(*group, F.col(value).cast("long").alias("__v")).where(F.col("__v").isNotNull())
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    more = [fn(F.col("__v")).alias(name) for name, fn in (extras or {}).items()]
+    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *more)
     targets = None
     for name, p in probs.items():
         t = counts.select(

@@ -257,18 +257,18 @@ def event_time_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     # Several passes read the (day, lag) pairs; materialise them once in the shared checkpoint folder.
     d = _with_lag(spark, data_dir).select(utc_date("record_time").alias("day"), "lag_micros").checkpoint()
-    base = d.groupBy("day").agg(
-        F.sum((F.col("lag_micros") < 0).cast("long")).alias("n_negative"),
-        F.max("lag_micros").alias("max_micros"),
-    )
-    ranks = nearest_rank(d, ["day"], "lag_micros", {"p50": 0.50, "p99": 0.99})
-    out = ranks.join(base, on="day")
+    extras = {"n_negative": _count_negative, "max_micros": F.max}
+    out = nearest_rank(d, ["day"], "lag_micros", {"p50": 0.50, "p99": 0.99}, extras=extras)
     return out.select(
         "day", "n", "n_negative", _seconds("p50").alias("p50"), _seconds("p99").alias("p99"),
         _seconds("max_micros").alias("max_lag"),
     )
 
 
+def _count_negative(v):
+    return F.sum((v < 0).cast("long"))
+
+
 def _seconds(micros: str):
     return F.col(micros).cast("double") / 1_000_000
 
