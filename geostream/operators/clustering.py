@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geostream.session import session_settings, shared_root
+from geostream.session import run_folder, session_settings
 
 log = logging.getLogger("geostream.clustering")
 
@@ -113,36 +113,52 @@ def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     return m.withColumn("hub", hub).where(F.col(node) != F.col("hub")).select(F.col("hub").alias("src"), F.col(node).alias("dst")).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node with an edge; ``component`` is the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels are checkpointed to the shared folder each round, so the
-    lineage stays short and a lost executor only costs the current round.
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours to its smallest neighbour (large star), then its smaller ones
+    (small star). Long chains shorten by more than half each round, so rounds
+    grow with the logarithm of a component's length. Each step's links are
+    written to the shared folder and read back, so plans stay small and a lost
+    executor costs one step at most. Self links and repeated links don't matter.
     """
-    shared_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        neighbour_min = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), on="dst").groupBy(
-            "src"
-        ).agg(F.min("nl").alias("nl"))
-        step = labels.join(neighbour_min.withColumnRenamed("src", "node"), on="node", how="left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), how="left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
-        new = jump.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), on="node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        log.info("components round %s: %s labels changed", rnd, changed)
-        if changed == 0:
+    folder = run_folder(spark, "components")
+    src, dst = F.col("src"), F.col("dst")
+    links = edges.where(src != dst).select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct()
+    links = _written(links, f"{folder}/0")
+    state = _signature(links)
+    rnd = 0
+    while state[0]:
+        rnd += 1
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _to_smallest(both, both.where("v > u"))
+        links = _written(large, f"{folder}/{rnd}-large")
+        small = _to_smallest(links, links).unionByName(links.groupBy("u").agg(F.min("v").alias("v")))
+        links = _written(small.distinct(), f"{folder}/{rnd}")
+        before, state = state, _signature(links)
+        log.info("components round %s: %s links", rnd, state[0])
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _to_smallest(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
+    """Link each ``v`` of ``moved (u, v)`` to the smallest of ``u`` and its ``neighbours``."""
+    smallest = neighbours.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return moved.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _signature(links: DataFrame) -> tuple[int, int]:
+    """The number of links and a hash of their set."""
+    row = links.agg(F.count(F.lit(1)), F.expr("coalesce(bit_xor(xxhash64(u, v)), 0)")).first()
+    return int(row[0]), int(row[1])
 
 
 KMEANS_SCHEMA = T.StructType(
