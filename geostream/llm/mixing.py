@@ -22,7 +22,9 @@ CYCLE = 1_000
 #: A source's default weight is its number of rows to this power. Below 1, small sources come earlier than by size alone.
 TEMPERATURE = 0.7
 #: Rows are numbered within groups of about this size.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 5_000
+#: The plan has a row for each source, with ``cycle`` slots in all. It is broadcast for so many sources at most.
+BROADCAST_SOURCES = 10_000
 
 
 def pfair_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
@@ -80,8 +82,12 @@ def mix(docs: DataFrame, column: str = "mix", doc_id: str = "doc_id", source: st
     # All copies of an id fall into one group, groups of a source are numbered one after the other.
     groups = F.ceil(F.col("n") / group_rows)
     slots = sized.select(named("source").alias(key), groups.alias("groups")).join(pfair_slots(chosen, cycle).select(named("source").alias(key), "slots", "cycle"), key)
-    rows = docs.withColumn(key, named(source)).join(slots.select(key, F.struct("groups", "slots", "cycle").alias(plan)), key)
-    rows = rows.withColumn(group, F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.col(plan)["groups"]))
+    slots = slots.select(key, F.struct("groups", "slots", "cycle").alias(plan))
+    if sized.count() <= BROADCAST_SOURCES:
+        slots = F.broadcast(slots)
+    rows = docs.withColumn(key, named(source)).join(slots, key)
+    # Dealt by group, not by source: a source with most of the rows is numbered by many tasks.
+    rows = rows.withColumn(group, F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.col(plan)["groups"])).repartition(key, group)
     before = Window.partitionBy(key).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(key, group).agg(F.count(F.lit(1)).alias("n")).select(key, group, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(number))
     rank = F.row_number().over(Window.partitionBy(key, group).orderBy(F.xxhash64(F.col(doc_id), F.lit(seed + 1)), doc_id))
