@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostream.llm.frames import free_name
+from geostream.session import run_folder
 from geostream.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -154,7 +155,11 @@ def extract_text(pages: DataFrame, column: str = "text", url: str = "url", html:
     own_host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.withColumn(host, own_host)
     counted = rows.select(host, container_vote(F.col(html)).alias(path)).where(F.col(path).isNotNull()).groupBy(host, path).agg(F.count(F.lit(1)).alias(votes))
-    winners = counted.groupBy(host).agg(F.min_by(path, F.struct(-F.col(votes), F.col(path))).alias(path))  # one row for each host
+    winners = counted.groupBy(host).agg(F.min_by(path, F.struct(-F.col(votes), F.col(path))).alias(path))
+    # One row for each host. Read from a file its size is known, so Spark sends it to the pages instead of dealing them by host.
+    found = f"{run_folder(pages.sparkSession, 'host-paths')}/paths"
+    winners.write.parquet(found)
+    winners = pages.sparkSession.read.parquet(found)
     return rows.join(winners, host, "left").withColumn(column, text_at(F.col(html), F.col(path))).drop(host, path)
 
 
