@@ -26,10 +26,16 @@ from pyspark.sql import types as T
 
 DEFAULT_NUM_MESSAGES = 10
 MAX_COUNT = 2**63 - 1
+_MAX_DIGITS = len(str(MAX_COUNT))
 
 _RESULT = T.StructType([T.StructField("status", T.IntegerType()), T.StructField("num_messages", T.LongType())])
 
 
+def _whole_number(digits: str) -> int:
+    """A JSON integer; beyond the accepted range only its sign matters, so long ones are not converted."""
+    return int(digits) if len(digits) <= _MAX_DIGITS + 1 else (-1 if digits[0] == "-" else 1) * 10**_MAX_DIGITS
+
+
 def _count_of(value) -> int | None:
     """The accepted message count of a ``num_messages`` JSON value, or None when it is rejected."""
     if isinstance(value, bool):
@@ -43,7 +49,10 @@ def _count_of(value) -> int | None:
     elif isinstance(value, str):
         if not value or not all("0" <= ch <= "9" for ch in value):
             return None
-        n = int(value)
+        digits = value.lstrip("0") or "0"
+        if len(digits) > _MAX_DIGITS:
+            return None
+        n = int(digits)
     else:
         return None
     return n if 1 <= n <= MAX_COUNT else None
@@ -55,8 +64,8 @@ def request_outcome(content_type: str | None, body: str | None) -> tuple[int, in
     if mime != "application/json" or body is None or not body.strip():
         return 500, None
     try:
-        data = json.loads(body)
-    except ValueError:
+        data = json.loads(body, parse_int=_whole_number)
+    except (ValueError, RecursionError):  # a body nested too deeply can't be read either
         return 500, None
     if not data:
         data = {}

@@ -21,7 +21,7 @@ from geostream.schema import KNOWN_VEHICLE_TYPES
 
 # ASCII characters that Python's str.strip() removes: space, \t \n \v \f \r and \x1c-\x1f.
 _ASCII_BLANKS = r"[\t\n\x0B\f\r\x1C-\x1F ]"
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
+_ASCII_ONLY = r"^[\x00-\x7F]*\z"
 
 
 def normalize_text(s: str | None) -> str | None:
@@ -44,7 +44,7 @@ def normalize_vehicle_type(raw: str | Column) -> Column:
     """Normalised vehicle type text; null for null."""
     c = col(raw)
     ascii_only = c.rlike(_ASCII_ONLY)
-    jvm = F.lower(F.regexp_replace(c, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+$", ""))
+    jvm = F.lower(F.regexp_replace(c, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+\\z", ""))
     python = _normalize_udf(F.when(~ascii_only, c))
     return F.when(ascii_only, jvm).otherwise(python)
 

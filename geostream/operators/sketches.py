@@ -76,9 +76,11 @@ def approx_distinct(column: str, lg_k: int = DISTINCT_SKETCH_LG_K):
     The sketch keeps exact coupon lists while a group is small and switches to
     a fixed-size register array (2**lg_k) as it grows, so small groups are
     counted almost exactly and large ones within a fraction of a percent; the
-    state per group never exceeds the array.
+    state per group never exceeds the array. The empty text is a value like any
+    other (sketches skip it, so values are prefixed); nulls are not counted.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def bernoulli_keep(seed: int, fraction: float, *keys: str | Column) -> Column:

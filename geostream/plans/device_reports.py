@@ -115,7 +115,7 @@ def speed_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.0) ->
     return (
         j.where(F.col("sd").isNotNull() & (F.col("sd") > 0))
         .select("partition", "offset", "device_id", F.col("group").alias("vehicle_type"), F.col("speed64").alias("speed"), z.alias("z"))
-        .where(F.col("z") > F.lit(z_limit))
+        .where(~F.isnan("z") & (F.col("z") > F.lit(z_limit)))  # an infinite speed leaves its group without z values
     )
 
 

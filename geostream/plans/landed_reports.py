@@ -20,6 +20,8 @@ from geostream.operators.landed import copy_free_files, pick_latest_per_id
 from geostream.schema import LOCATION_FIELDS
 from geostream.session import run_folder, session_settings
 from geostream.sources.sink import (
+    file_sizes,
+    is_complete,
     new_version_path,
     read_current,
     switch_version,
@@ -28,7 +30,7 @@ from geostream.sources.sink import (
     write_parquet,
 )
 from geostream.sources.tables import LANDED_LOCATIONS, read_table, table_path
-from geostream.sources.transport import envelope_folder, folder_transport, read_topic, write_topic
+from geostream.sources.transport import Transport, envelope_folder, folder_transport, read_topic, write_topic
 from geostream.plans.topic_reports import topic_table
 
 log = logging.getLogger("geostream.landed")
@@ -162,9 +164,12 @@ def compact_files(
     """Rewrite the Parquet files under ``source`` into files of about ``target_file_bytes``; returns the new version.
 
     Small files are bin-packed into read splits of the target size (no
-    shuffle), written to a new version folder, and the table's pointer is
-    switched only after the write succeeded, so the old files stay readable
-    until the switch. Rows are copied unchanged.
+    shuffle) and written to a new version folder. Tiny files are mostly footers,
+    so their rows may fill far less than a split's size; if more than one
+    file comes out under half the target, the rows are dealt evenly into as many
+    files as their measured size fills. The table's pointer is switched only
+    after the write succeeded, so the old files stay readable until then. Rows
+    are copied unchanged.
     """
     version = new_version_path(table_root)
     packing = {
@@ -174,6 +179,11 @@ def compact_files(
     }
     with session_settings(spark, packing):
         write_parquet(spark.read.parquet(source), version)
+    sizes = file_sizes(spark, version)
+    if sum(size < target_file_bytes / 2 for size in sizes) > 1:
+        packed, version = version, new_version_path(table_root)
+        files = max(1, sum(sizes) // int(target_file_bytes))
+        write_parquet(spark.read.parquet(packed).repartition(files), version)
     switch_version(spark, table_root, version)
     log.info("compacted %s (%s bytes) into %s", source, total_bytes(spark, source), version)
     return version
@@ -257,34 +267,46 @@ def encode_location_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(landed_table(spark, data_dir))
 
 
-def republish_exactly_once(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+def republish_exactly_once(
+    spark: SparkSession, data_dir: str, topic_path: str | None = None, transport: Transport | None = None
+) -> DataFrame:
     """Copy the landed table into a topic folder, one record per row; the published records read back.
 
     Spark's commit protocol makes each task's output visible exactly once, so a
-    retried task cannot publish a row twice. (Kafka's sink is at-least-once;
-    use the folder transport, or de-duplicate downstream by key and payload.)
+    retried task cannot publish a row twice, and a folder that already has a
+    finished copy is left as it is. (Kafka's sink is at-least-once: with a Kafka
+    ``transport``, de-duplicate downstream by key and payload.)
     """
     lt = landed_table(spark, data_dir)
     messages = encode(lt)
-    transport = envelope_folder(topic_path or f"{run_folder(spark, 'republished')}/topic")
-    write_topic(messages, transport)
+    transport = transport or envelope_folder(topic_path or f"{run_folder(spark, 'republished')}/topic")
+    if transport.kind != "folder" or not is_complete(spark, transport.path):
+        write_topic(messages, transport)
     return read_topic(spark, transport, streaming=False)
 
 
-def write_topic_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+def write_topic_messages(
+    spark: SparkSession, data_dir: str, topic_path: str | None = None, transport: Transport | None = None
+) -> DataFrame:
     """Publish every landed row with an id to a target topic as keyed JSON messages; the records read back.
 
+    The target is a folder (``topic_path``) or any ``transport``, Kafka included.
+
     The folder transport assigns partitions by key, so equal keys share a
-    partition. Rows are counted while they are published; if the topic holds
-    fewer records afterwards, the job fails with the number lost. (On Kafka,
+    partition, and continues its offsets. Rows are counted while they are
+    published; if the topic has gained fewer records, the job fails with the
+    number lost. Only this run's records are returned from a folder. (On Kafka,
     Spark's sink flushes every task's producer and fails the task on a send
     error.)
     """
     rows = landed_table(spark, data_dir).where(F.col("id").isNotNull())
-    transport = folder_transport(topic_path or f"{run_folder(spark, 'published-topic')}/topic")
+    transport = transport or folder_transport(topic_path or f"{run_folder(spark, 'published-topic')}/topic")
     sent = Observation("sent")
-    write_topic(encode(rows).observe(sent, F.count(F.lit(1)).alias("n")), transport)
+    first = write_topic(encode(rows).observe(sent, F.count(F.lit(1)).alias("n")), transport)
     back = read_topic(spark, transport, streaming=False).select("key", "value", "partition", "offset")
+    if first is None:
+        return back
+    back = back.where(F.col("offset") >= first)
     n_sent, n_back = int(sent.get["n"]), back.count()
     if n_back != n_sent:
         raise RuntimeError(f"{n_sent - n_back} of {n_sent} messages were not delivered")

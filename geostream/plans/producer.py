@@ -18,7 +18,7 @@ from geostream.operators.codec import decode
 from geostream.schema import ENVELOPE_WITH_HEADERS_SCHEMA, LOCATION_FIELDS
 from geostream.session import run_folder
 from geostream.sources.tables import DELIVERY_REPORTS, EVENTS, PRODUCE_REQUESTS, read_table
-from geostream.sources.transport import folder_transport, read_topic, write_topic
+from geostream.sources.transport import Transport, folder_transport, read_topic, write_topic
 from geostream.plans.landed_reports import landed_table
 from geostream.plans.topic_reports import topic_table
 
@@ -117,10 +117,12 @@ def produce_locations(
     data_dir: str,
     topic_path: str | None = None,
     seed: int | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Serve produce requests: validate each, generate its events, validate them, publish keyed JSON messages.
 
-    Publishing goes through ``write_topic`` (a failed send fails the job).
+    Publishing goes through ``write_topic`` (a failed send fails the job), into a
+    folder (``topic_path``) or any ``transport``, Kafka included.
     Messages per request and the run's rate are logged. Returns the published
     records read back: ``request_id`` (from the record header), ``key``, ``value``.
     """
@@ -135,13 +137,14 @@ def produce_locations(
     obs = Observation("produce")
     observed = messages.observe(obs, F.count(F.lit(1)).alias("n"))
     run = topic_path or f"{run_folder(spark, 'produced')}/topic"
-    transport = folder_transport(run, schema=ENVELOPE_WITH_HEADERS_SCHEMA)
+    transport = transport or folder_transport(run, schema=ENVELOPE_WITH_HEADERS_SCHEMA)
     started = time.monotonic()
     write_topic(observed, transport)
     seconds = time.monotonic() - started
     n = int(obs.get["n"])
     log.info("published %s messages in %.2f s (%.1f messages/s)", n, seconds, n / seconds if seconds else float("nan"))
-    published = read_topic(spark, transport, streaming=False)
+    source = transport.with_options(includeHeaders="true") if transport.kind == "kafka" else transport
+    published = read_topic(spark, source, streaming=False)
     header = F.filter("headers", lambda h: h["key"] == F.lit("request_id"))[0]["value"]
     records = published.select(header.cast("string").cast("long").alias("request_id"), "key", "value")
     write_request_report(records, seconds, f"{run.rstrip('/')}_report")

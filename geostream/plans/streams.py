@@ -2,8 +2,11 @@
 
 Each job reads the topic as a stream, runs until everything available is
 processed, and returns its final result read back from the job's output
-folder (under the cluster's shared checkpoint folder). Output is written per
-micro-batch id, so a restarted job never lands a batch twice.
+folder. ``folder`` names it and holds the checkpoint too: a later run with the
+same folder reads only what has come since and returns the result over
+everything. Without it each run has a new one under the shared checkpoint
+folder. Output is written per micro-batch id, so a restarted job never lands a
+batch twice.
 """
 
 from __future__ import annotations
@@ -17,62 +20,60 @@ from geostream.session import run_folder
 from geostream.sources.transport import Transport, read_topic
 from geostream.streaming import event_time as et
 from geostream.streaming.sinks import batch_writer, read_batches, read_changelog, run_stream
-from geostream.streaming.stateful import DEDUPE_COLUMNS, first_copies, stage_batch_winners, stops
+from geostream.streaming.stateful import DEDUPE_COLUMNS, batch_winners, stops
 from geostream.streaming.stateful import sessions as stateful_sessions
 
 SESSION_GAP_MICROS = 10 * 60 * 1_000_000
 
 
-def _stream(
-    spark: SparkSession, data_dir: str, transport: Transport | None, max_records_per_trigger: int | None = None
-) -> DataFrame:
-    return read_topic(spark, transport or topic_transport(spark, data_dir), streaming=True, max_records_per_trigger=max_records_per_trigger)
+def _stream(spark: SparkSession, data_dir: str, transport: Transport | None) -> DataFrame:
+    return read_topic(spark, transport or topic_transport(spark, data_dir), streaming=True)
 
 
-def _changelog_job(spark, name, result: DataFrame, key, lateness_mode="update") -> DataFrame:
-    run = run_folder(spark, name)
-    run_stream(result, batch_writer(f"{run}/changes"), f"{run}/checkpoint", lateness_mode)
+def _changelog_job(spark, name, result: DataFrame, key, folder: str | None) -> DataFrame:
+    run = folder or run_folder(spark, name)
+    run_stream(result, batch_writer(f"{run}/changes"), f"{run}/checkpoint", "update")
     return read_changelog(spark, f"{run}/changes", key, result.schema)
 
 
-def vehicle_type_counts_tumbling(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def vehicle_type_counts_tumbling(spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None) -> DataFrame:
     """Records per raw vehicle type in one-hour event-time windows; late records update their window."""
     decoded = tv.decoded(_stream(spark, data_dir, transport))
-    result = _changelog_job(spark, "type-counts", et.counts_by_type(decoded), ["window_start", "vehicle_type"])
+    result = _changelog_job(spark, "type-counts", et.counts_by_type(decoded), ["window_start", "vehicle_type"], folder)
     return result.select("window_start", "window_end", "vehicle_type", "n_records")
 
 
 def windowed_counts_with_watermark(
-    spark: SparkSession, data_dir: str, lateness: str = "10 minutes", transport: Transport | None = None
+    spark: SparkSession, data_dir: str, lateness: str = "10 minutes", transport: Transport | None = None, folder: str | None = None
 ) -> DataFrame:
     """One-hour counts per vehicle type, dropping records later than a ``lateness`` watermark allows."""
     decoded = tv.decoded(_stream(spark, data_dir, transport))
     result = et.counts_by_type_with_watermark(decoded, lateness)
-    merged = _changelog_job(spark, "type-counts-watermark", result, ["window_start", "vehicle_type"])
+    merged = _changelog_job(spark, "type-counts-watermark", result, ["window_start", "vehicle_type"], folder)
     return merged.select("window_start", "window_end", "vehicle_type", "n_records")
 
 
-def sliding_speed_by_type(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def sliding_speed_by_type(spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None) -> DataFrame:
     """Count, mean and max speed per known vehicle type in 10-minute windows sliding by 5 minutes."""
     points = tv.valid_points(_stream(spark, data_dir, transport))
-    result = _changelog_job(spark, "sliding-speed", et.speed_by_known_type(points), ["window_start", "vehicle_type"])
+    result = _changelog_job(spark, "sliding-speed", et.speed_by_known_type(points), ["window_start", "vehicle_type"], folder)
     return result.select("window_start", "window_end", "vehicle_type", "n", "avg_speed", "max_speed")
 
 
-def stream_approx_active_devices(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def stream_approx_active_devices(spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None) -> DataFrame:
     """Per event-time hour: records and an HLL estimate of distinct devices, with a fixed-size state per hour."""
     decoded = tv.decoded(_stream(spark, data_dir, transport))
-    return _changelog_job(spark, "active-devices", et.approx_active_devices(decoded), ["window_start"])
+    return _changelog_job(spark, "active-devices", et.approx_active_devices(decoded), ["window_start"], folder)
 
 
-def device_latest_position(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def device_latest_position(spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None) -> DataFrame:
     """The latest known position of every device, upserted per micro-batch."""
     points = tv.valid_points(_stream(spark, data_dir, transport))
-    return _changelog_job(spark, "latest-position", et.latest_position(points), ["device_id"])
+    return _changelog_job(spark, "latest-position", et.latest_position(points), ["device_id"], folder)
 
 
 def device_sessions(
-    spark: SparkSession, data_dir: str, lateness: str | None = None, transport: Transport | None = None
+    spark: SparkSession, data_dir: str, lateness: str | None = None, transport: Transport | None = None, folder: str | None = None
 ) -> DataFrame:
     """Activity sessions per device, split after more than 10 minutes without a report.
 
@@ -83,7 +84,7 @@ def device_sessions(
     append mode behind a watermark and emit each session once it has closed.
     """
     points = tv.valid_points(_stream(spark, data_dir, transport))
-    run = run_folder(spark, "sessions")
+    run = folder or run_folder(spark, "sessions")
     if lateness is None:
         cols = points.select("device_id", "event_time", "partition", "offset")
         run_stream(cols, batch_writer(f"{run}/points"), f"{run}/checkpoint", "append")
@@ -95,7 +96,7 @@ def device_sessions(
     return read_batches(spark, f"{run}/sessions", result.schema).drop("batch_id")
 
 
-def device_stop_events(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def device_stop_events(spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None) -> DataFrame:
     """Runs of two or more consecutive zero-speed reports per device.
 
     The stream lands valid points exactly once; stops are then derived from
@@ -104,29 +105,19 @@ def device_stop_events(spark: SparkSession, data_dir: str, transport: Transport
     points = tv.valid_points(_stream(spark, data_dir, transport)).select(
         "device_id", "event_time", "partition", "offset", "speed", "latitude", "longitude"
     )
-    run = run_folder(spark, "stops")
+    run = folder or run_folder(spark, "stops")
     run_stream(points, batch_writer(f"{run}/points"), f"{run}/checkpoint", "append")
     landed = read_batches(spark, f"{run}/points", points.schema).drop("batch_id")
     return stops(landed, minute_bucket())
 
 
 def dedupe_messages_stream(
-    spark: SparkSession,
-    data_dir: str,
-    transport: Transport | None = None,
-    max_records_per_trigger: int | None = 5_000_000,
+    spark: SparkSession, data_dir: str, transport: Transport | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Land the topic with each event id once (its first copy); retries and reused ids are dropped.
-
-    The first stage writes one file per micro-batch, so on Kafka the batch size
-    is bounded by ``max_records_per_trigger`` and a long backlog is split into
-    many batches instead of one file.
-    """
-    decoded = tv.decoded(_stream(spark, data_dir, transport, max_records_per_trigger)).select(*DEDUPE_COLUMNS)
-    run = run_folder(spark, "dedupe")
-    run_stream(decoded, stage_batch_winners(f"{run}/staged"), f"{run}/checkpoint-stage", "append")
-    staged = spark.readStream.schema(decoded.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/staged")
-    run_stream(first_copies(staged), batch_writer(f"{run}/landed"), f"{run}/checkpoint", "append")
-    landed = read_batches(spark, f"{run}/landed", decoded.schema)
+    """Land the topic with each event id once (its first copy); retries and reused ids are dropped."""
+    decoded = tv.decoded(_stream(spark, data_dir, transport)).select(*DEDUPE_COLUMNS)
+    run = folder or run_folder(spark, "dedupe")
+    write = batch_writer(f"{run}/landed")
+    run_stream(decoded, lambda batch, batch_id: write(batch_winners(batch), batch_id), f"{run}/checkpoint", "append")
+    landed = batch_winners(read_batches(spark, f"{run}/landed", decoded.schema))
     return landed.select(*[c for c in DEDUPE_COLUMNS if c != "record_time"])
-

@@ -143,3 +143,16 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes under ``path`` from the file system's metadata (no data is read)."""
     fs, hpath, _ = _fs(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each data file directly under ``path`` (no data is read)."""
+    fs, hpath, _ = _fs(spark, path)
+    found = [s for s in fs.listStatus(hpath) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    return [int(s.getLen()) for s in found]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write into ``path`` has been committed (Spark then leaves a ``_SUCCESS`` file)."""
+    fs, hpath, _ = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.exists(hpath)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geostream.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, TOPIC_RECORD_SCHEMA
+from geostream.sources.sink import is_folder
 
 DEFAULT_SERVERS = "broker:9092"
 
@@ -102,9 +103,20 @@ def read_topic(
     raise ValueError(f"unknown transport kind {transport.kind!r}")
 
 
-def write_topic(envelopes: DataFrame, transport: Transport) -> None:
+def next_offset(spark: SparkSession, transport: Transport) -> int:
+    """The first offset after those that a folder topic holds (0 for a new one)."""
+    if not is_folder(spark, transport.path):
+        return 0
+    last = spark.read.schema(transport.schema).parquet(transport.path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def write_topic(envelopes: DataFrame, transport: Transport) -> int | None:
     """Publish ``key``/``value`` (and ``headers`` if present) rows to the topic.
 
+    Returns the first offset of this run if the transport assigns offsets here (a
+    folder of topic records); a later run into the same folder continues them.
+
     Kafka: Spark's Kafka sink; a failed send fails its task, so the job fails
     instead of silently dropping messages. Folder: appends new files through
     Spark's commit protocol, so a retried task never publishes twice.
@@ -119,21 +131,23 @@ def write_topic(envelopes: DataFrame, transport: Transport) -> None:
             .options(**transport.options)
             .save()
         )
-        return
+        return None
     if transport.kind == "folder":
+        first = None
         if "partition" in transport.schema.fieldNames():
-            out = as_topic_records(out, transport)
+            first = next_offset(envelopes.sparkSession, transport)
+            out = as_topic_records(out, transport, first)
         out.write.mode("append").option("compression", "snappy").parquet(transport.path)
-        return
+        return first
     raise ValueError(f"unknown transport kind {transport.kind!r}")
 
 
-def as_topic_records(envelopes: DataFrame, transport: Transport) -> DataFrame:
+def as_topic_records(envelopes: DataFrame, transport: Transport, first_offset: int = 0) -> DataFrame:
     """Envelopes as stored topic records: equal keys share a partition, every record gets a unique offset.
 
     The partition is a hash of the key (a null key is spread by its value);
-    offsets are unique and increase within each writing task, as a broker's
-    would within a partition's append order.
+    offsets start at ``first_offset``, are unique and increase within each
+    writing task, as a broker's would within a partition's append order.
     """
     part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(transport.partitions)).cast("int")
     return envelopes.select(
@@ -141,7 +155,7 @@ def as_topic_records(envelopes: DataFrame, transport: Transport) -> DataFrame:
         "value",
         F.lit(transport.topic).alias("topic"),
         part.alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -1,10 +1,9 @@
 """Stateful stream operators: first-copy deduplication, and stop detection.
 
-Deduplication runs in two JVM-only stages. The first picks, per micro-batch,
-the copy of each id with the smallest (record time, partition, offset) and
-stages it; the second reads the staged files one per trigger and applies
-Spark's ``dropDuplicatesWithinWatermark``, whose per-id state lives in the
-stream's checkpoint and is evicted once the watermark on record time passes.
+Deduplication keeps no state: each micro-batch lands the copy of each id with the
+smallest (record time, partition, offset), and reading the table picks the
+smallest among the batches. The result is the same however the topic was split
+into batches, and no record is ever too late.
 
 Stops need the order of a device's reports, which late records can change
 anywhere in the past, so the stream lands valid points exactly once and stops
@@ -13,8 +12,6 @@ are derived from them with an ordered scan that stays parallel for a hot device.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +23,7 @@ DEDUPE_COLUMNS = ["id", "partition", "offset", "record_time", *[f for f in LOCAT
 
 
 def batch_winners(batch: DataFrame) -> DataFrame:
-    """Within one micro-batch, the copy of each non-null id with the smallest (record time, partition, offset)."""
+    """The copy of each non-null id with the smallest (record time, partition, offset)."""
     rest = [c for c in DEDUPE_COLUMNS if c != "id"]
     best = batch.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.min_by(F.struct(*rest), F.struct("record_time", "partition", "offset")).alias("r")
@@ -34,29 +31,6 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def stage_batch_winners(staging: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function appending each batch's winners to ``staging`` as one file.
-
-    One file per batch keeps every id unique within a file; a replayed batch
-    appends identical rows, which the second stage drops as repeats.
-    """
-
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        batch_winners(batch).coalesce(1).write.mode("append").option("compression", "snappy").parquet(staging)
-
-    return stage
-
-
-def first_copies(staged: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Drop every staged row whose id was already kept within ``horizon`` of record time.
-
-    Read ``staged`` one file per trigger: each micro-batch then holds each id
-    at most once, and Spark's deduplication state (in the checkpoint, evicted
-    by the watermark on record time) decides across batches.
-    """
-    return staged.withWatermark("record_time", horizon).dropDuplicatesWithinWatermark(["id"])
-
-
 def stops(points: DataFrame, bucket) -> DataFrame:
     """Maximal runs of two or more consecutive zero-speed reports per device.
 

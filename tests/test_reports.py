@@ -109,7 +109,7 @@ def test_device_daily_distance(spark, case):
     from geostream.functions.timecols import EVENT_TIME_PATTERN
 
     v = p[p["valid"]].copy()
-    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]").replace("\\z", "$"))]
     v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
     v = v[v["et"].notna()]
     want = {}
@@ -179,7 +179,7 @@ def test_event_time_lag_stats(spark, case):
     from geostream.functions.timecols import EVENT_TIME_PATTERN
 
     v = p[p["timestamp"].notna()].copy()
-    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]").replace("\\z", "$"))]
     v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
     v = v[v["et"].notna()]
     et_us = (v["et"] - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)
@@ -263,7 +263,7 @@ def test_device_report_gaps(spark, case):
     from geostream.functions.timecols import EVENT_TIME_PATTERN
 
     v = p[p["valid"]].copy()
-    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]").replace("\\z", "$"))]
     v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
     v = v[v["et"].notna()]
     want = []
@@ -282,7 +282,7 @@ def _points(p):
     from geostream.functions.timecols import EVENT_TIME_PATTERN
 
     v = p[p["valid"]].copy()
-    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]"))]
+    v = v[v["timestamp"].str.match(EVENT_TIME_PATTERN.replace("\\d", "[0-9]").replace("\\z", "$"))]
     v["et"] = pd.to_datetime(v["timestamp"], format="ISO8601", errors="coerce")
     return v[v["et"].notna()]
 
