@@ -62,7 +62,8 @@ def language_profiles(labelled: DataFrame, key: str = "doc_id", text: str = "tex
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     totals = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chosen = rows.join(totals, "lang").where(keep_rate(F.col("key"), F.lit(float(texts_per_language)) / F.col("n"), 11))
+    # One row for each language; every task gets a profile of each in the end anyway.
+    chosen = rows.join(F.broadcast(totals), "lang").where(keep_rate(F.col("key"), F.lit(float(texts_per_language)) / F.col("n"), 11))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()

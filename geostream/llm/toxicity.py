@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from geostream.llm.frames import id_bucket, keep_rate
+from geostream.session import run_folder
 from geostream.sources.tables import read_table
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
@@ -169,18 +170,22 @@ def fit_scale(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]
     return tuple(map(float, b))
 
 
-def learn_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Learn the lexicon and the scale from labelled texts (``toxic`` is 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
+    """Learn the lexicon and the scale from the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0).
 
-    About ``texts_per_label`` texts of each label are read, chosen by a hash of
+    About ``texts_per_label`` labels of each kind are used, chosen by a hash of
     ``key``; of near copies one counts. Rows without text or label are ignored.
     Without toxic texts only the grammar's own threat words count.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "toxicity")
+    marks = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("key IS NOT NULL AND toxic IN (0, 1)")
+    totals = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     rate = F.when(F.col("toxic") == 1, min(1.0, texts_per_label / totals.get(1, 1))).otherwise(min(1.0, texts_per_label / totals.get(0, 1)))
+    marks = F.broadcast(marks.where(keep_rate(F.col("key"), rate, 17)))  # about 2 * texts_per_label rows, whatever the corpus
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL").join(marks, "key")
+    texts.select("text", "toxic", _copy_key("text").alias("copy")).write.parquet(f"{folder}/texts")
     # A text copied a thousand times is one piece of evidence for its words, not a thousand.
-    chosen = rows.where(keep_rate(F.col("key"), rate, 17)).dropDuplicates(["text", "toxic"]).withColumn("copy", _copy_key("text")).dropDuplicates(["copy", "toxic"])
+    chosen = spark.read.parquet(f"{folder}/texts").dropDuplicates(["copy", "toxic"])
     weights = learn_lexicon(chosen)
     found = chosen.select("toxic", _clause_features(F.col("text"), weights).alias("f")).select("toxic", "f.*").toPandas()
     if not found["toxic"].nunique() == 2:
@@ -209,6 +214,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score; labels are learned from four fifths of the documents, the rest is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (id_bucket("doc_id", 5) == 0).alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~F.col("held_out")), labels.where(id_bucket("doc_id", 5) != 0))
     scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

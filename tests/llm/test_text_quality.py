@@ -96,9 +96,9 @@ def test_toxicity_on_held_out_rows_built_here(spark):
     r = random.Random(1)
     rows = [(i, prose(i, 60) + (f" {r.choice(['grubnik', 'zarpo', 'flumwit'])} " if i % 4 == 0 else " ") + prose(i + 9_000, 20), int(i % 4 == 0)) for i in range(600)]
     df = spark.createDataFrame([*rows, (None, None, None), (9_999, "x", None)], "doc_id bigint, text string, toxic int")
-    model = toxicity.learn_toxicity(df.where("doc_id < 400"))
+    model = toxicity.learn_toxicity(df.where("doc_id < 400"), df)
     scored = df.where("doc_id >= 400 AND toxic IS NOT NULL").select("toxic", toxicity.toxicity(F.col("text"), model).alias("s")).collect()
     assert all((r["s"] >= 0.5) == bool(r["toxic"]) for r in scored)
     odd = spark.createDataFrame([(None,), ("",)], "text string").select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r["s"] < 0.5 for r in odd)
-    assert toxicity.learn_toxicity(df.limit(0)).weights == {}
+    assert toxicity.learn_toxicity(df.limit(0), df.limit(0)).weights == {}
