@@ -46,6 +46,12 @@ def ntz_micros(ntz: str | Column) -> Column:
     )
 
 
+def ntz_from_micros(micros: str | Column) -> Column:
+    """The zone-less time of a number of microseconds since the epoch."""
+    seconds = (col(micros).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return F.lit("1970-01-01T00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def parse_event_time(text: str | Column) -> Column:
     """Zone-less event time from ``yyyy-MM-ddTHH:mm:ss[.f{1,6}]``.
 

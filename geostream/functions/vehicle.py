@@ -10,6 +10,7 @@ rare non-ASCII texts and the column still needs a single pass over the data.
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -49,6 +50,36 @@ def normalize_vehicle_type(raw: str | Column) -> Column:
     return F.when(ascii_only, jvm).otherwise(python)
 
 
+@cache
+def _ascii_forms() -> tuple[str, str]:
+    """Non-ASCII characters that normalise to one ASCII character or are white space, and what each becomes.
+
+    All compatibility forms of letters lie in the first two Unicode planes.
+    """
+    forms = {}
+    for c in map(chr, range(0x80, 0x20000)):
+        n = unicodedata.normalize("NFKC", c)
+        if n.isspace():
+            forms[c] = " "
+        elif len(n) == 1 and n.isascii():
+            forms[c] = n
+    return "".join(forms), "".join(forms.values())
+
+
+def known_vehicle_type(raw: str | Column) -> Column:
+    """The producer's type that a raw text normalises to; null for every other text.
+
+    The five types are plain ASCII, so a text can only become one of them if each
+    of its characters has an ASCII form: mapping characters is enough, and no row
+    leaves the JVM. (No character that stands for several letters, such as a
+    ligature, spells a part of these words.)
+    """
+    c = col(raw)
+    plain = F.when(c.rlike(_ASCII_ONLY), c).otherwise(F.translate(c, *_ascii_forms()))
+    name = F.lower(F.regexp_replace(plain, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+\\z", ""))
+    return F.when(name.isin(*KNOWN_VEHICLE_TYPES), name)
+
+
 def is_known_type(normalized: str | Column) -> Column:
     """True when the normalised text is one of the five producer types."""
     return col(normalized).isin(*KNOWN_VEHICLE_TYPES)

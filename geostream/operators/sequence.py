@@ -54,10 +54,13 @@ def with_previous(
     bucket: Column,
     carry: Sequence[str],
     prefix: str = "prev_",
+    following: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each carried column: its value on the previous row of the same key.
 
-    Rows are ordered by ``order`` within ``key``; the first row of a key gets nulls.
+    Columns in ``following`` are also taken from the next row, as ``next_<c>``.
+    Rows are ordered by ``order`` within ``key``; the first row of a key has no
+    previous values and the last no next ones (null).
     The bucket summary is taken from the same windowed rows (each bucket's last
     row), so both branches read one shuffle of the input.
     """
@@ -65,16 +68,33 @@ def with_previous(
     d, w = _numbered(df, key, order, bucket)
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    last = d.where(F.col("__rn") == F.col("__n")).select(
-        _K, _B, F.struct(*[F.col(c).alias(c) for c in carry]).alias("__last")
-    )
+    ends = [F.struct(*[F.col(c).alias(c) for c in carry]).alias("__last")]
     wb = Window.partitionBy(_K).orderBy(F.col(_B).asc())
-    carried = last.select(_K, _B, F.lag("__last").over(wb).alias("__prev_last"))
-    d = _stitch(d, carried, "__prev_last")
-    first = F.col("__rn") == 1
+    around = [F.lag("__last").over(wb).alias("last")]
+    if following:
+        for c in following:
+            d = d.withColumn(f"next_{c}", F.lead(c).over(w))
+        d = d.withColumn("__first", F.first(F.struct(*following)).over(w))
+        ends.append(F.col("__first"))
+        around.append(F.lead("__first").over(wb).alias("first"))
+    summary = d.where(F.col("__rn") == F.col("__n")).select(_K, _B, *ends)
+    d = _stitch(d.drop("__first"), summary.select(_K, _B, F.struct(*around).alias("__around")), "__around")
+    is_first, is_last = F.col("__rn") == 1, F.col("__rn") == F.col("__n")
     for c in carry:
-        d = d.withColumn(f"{prefix}{c}", F.when(first, F.col(f"__prev_last.{c}")).otherwise(F.col(f"{prefix}{c}")))
-    return d.drop("__rn", "__n", "__prev_last", _B, _K)
+        d = d.withColumn(f"{prefix}{c}", F.when(is_first, F.col(f"__around.last.{c}")).otherwise(F.col(f"{prefix}{c}")))
+    for c in following:
+        d = d.withColumn(f"next_{c}", F.when(is_last, F.col(f"__around.first.{c}")).otherwise(F.col(f"next_{c}")))
+    return d.drop("__rn", "__n", "__around", _B, _K)
+
+
+def with_position(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's number within its key, from 1 in the given order."""
+    d, _ = _numbered(df, list(key), list(order), bucket)
+    earlier = Window.partitionBy(_K).orderBy(F.col(_B).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.where(F.col("__rn") == F.col("__n")).select(_K, _B, F.sum("__n").over(earlier).alias("__before"))
+    d = _stitch(d, sizes, "__before")
+    number = F.col("__rn") + F.coalesce("__before", F.lit(0))
+    return d.withColumn(out, number.cast("long")).drop("__before", "__rn", "__n", _B, _K)
 
 
 def fill_forward(

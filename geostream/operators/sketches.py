@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geostream.session import shared_root
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType(), True),
@@ -56,13 +58,12 @@ def misra_gries(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     ``n_total / (k + 1)`` below the item's exact count.
     """
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summarise(k, column), _SUMMARY_SCHEMA)
-    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    # The merged table has at most k rows per task, so a window over all of it is small.
-    n_total = F.sum(F.when(F.col("is_total"), F.col("count"))).over(Window.partitionBy())
-    return (
-        merged.withColumn("n_total", n_total)
-        .where(~F.col("is_total"))
-        .select("item", F.col("count").alias("count_estimate"), F.coalesce("n_total", F.lit(0)).alias("n_total"))
+    shared_root(df.sparkSession)
+    # Written once: both the total and the counters are read from it.
+    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count")).checkpoint()
+    n_total = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
+    return merged.where("NOT is_total").select(
+        "item", F.col("count").alias("count_estimate"), F.lit(int(n_total)).cast("long").alias("n_total")
     )
 
 

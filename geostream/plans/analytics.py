@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostream.functions.geo import grid_cell
-from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
+from geostream.functions.vehicle import known_vehicle_type
 from geostream.operators import topic as tv
 from geostream.operators.classify import movement_profiles, train_and_predict
 from geostream.operators.clustering import KMEANS_SCHEMA, connected_components, kmeans, star_edges
+from geostream.plans.device_reports import minute_bucket
 from geostream.plans.topic_reports import topic_table
 from geostream.session import shared_root
 
@@ -45,19 +46,23 @@ def kmeans_hotspots(spark: SparkSession, data_dir: str, k: int = 20, max_rounds:
     return spark.createDataFrame(rows, KMEANS_SCHEMA)
 
 
+def travel_groups(points: DataFrame) -> DataFrame:
+    """``node`` (a device) and ``component`` for devices linked by being in one 0.01-degree cell in the same minute."""
+    met = points.select(
+        "device_id",
+        grid_cell("latitude", 100).alias("cell_lat"),
+        grid_cell("longitude", 100).alias("cell_lon"),
+        minute_bucket().alias("minute"),
+    )
+    return connected_components(points.sparkSession, star_edges(met, ["cell_lat", "cell_lon", "minute"], "device_id"))
+
+
 def colocated_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices seen in the same 0.01-degree cell in the same minute, grouped transitively.
 
     Each device with a link gets its component's smallest device id and size.
     """
-    points = tv.valid_points(topic_table(spark, data_dir)).select(
-        "device_id",
-        grid_cell(F.col("latitude").cast("double"), 100).alias("cell_lat"),
-        grid_cell(F.col("longitude").cast("double"), 100).alias("cell_lon"),
-        F.date_trunc("minute", "event_time").alias("minute"),
-    )
-    edges = star_edges(points, ["cell_lat", "cell_lon", "minute"], "device_id")
-    comp = connected_components(spark, edges)
+    comp = travel_groups(tv.valid_points(topic_table(spark, data_dir)))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, on="component").select(
         F.col("node").alias("device_id"), F.col("component").alias("group_id"), "group_size"
@@ -71,7 +76,8 @@ def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     their true label for scoring.
     """
     valid = tv.valid_records(topic_table(spark, data_dir))
-    norm = normalize_vehicle_type("vehicle_type")
-    records = valid.withColumn("vehicle_type_norm", norm).withColumn("vehicle_type_known", is_known_type("vehicle_type_norm"))
+    records = valid.withColumn("vehicle_type_norm", known_vehicle_type("vehicle_type")).withColumn(
+        "vehicle_type_known", F.col("vehicle_type_norm").isNotNull()
+    )
     profiles = movement_profiles(records)
     return train_and_predict(profiles)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geostream.functions.geo import grid_cell, haversine_km
 from geostream.functions.timecols import MICROS_PER_MINUTE, ntz_micros, utc_date, utc_hour
-from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
+from geostream.functions.vehicle import known_vehicle_type, normalize_vehicle_type
 from geostream.operators import topic as tv
 from geostream.operators.sequence import with_previous
 from geostream.operators.sketches import approx_distinct, bernoulli_keep, misra_gries
@@ -46,8 +46,10 @@ def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices reporting two or more normalised vehicle types, with each type's records and share."""
     d = _devices(spark, data_dir).where(F.col("vehicle_type").isNotNull())
-    per_type = d.groupBy("device_id", normalize_vehicle_type("vehicle_type").alias("vehicle_type")).agg(
-        F.count(F.lit(1)).alias("n_records")
+    # Count by raw text first: few rows are left to normalise.
+    per_text = d.groupBy("device_id", "vehicle_type").agg(F.count(F.lit(1)).alias("n"))
+    per_type = per_text.groupBy("device_id", normalize_vehicle_type("vehicle_type").alias("vehicle_type")).agg(
+        F.sum("n").alias("n_records")
     )
     w = Window.partitionBy("device_id")
     out = per_type.withColumn("n_types", F.count(F.lit(1)).over(w)).withColumn("total", F.sum("n_records").over(w))
@@ -87,8 +89,7 @@ def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def _speed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records with ``group``: the normalised known vehicle type, or 'other'."""
     v = tv.valid_records(topic_table(spark, data_dir))
-    norm = normalize_vehicle_type("vehicle_type")
-    return v.withColumn("group", F.when(is_known_type(norm), norm).otherwise(F.lit("other"))).withColumn(
+    return v.withColumn("group", F.coalesce(known_vehicle_type("vehicle_type"), F.lit("other"))).withColumn(
         "speed64", F.col("speed").cast("double")
     )
 
@@ -179,8 +180,7 @@ def heavy_hitter_devices(spark: SparkSession, data_dir: str, share: float = 0.01
 def sample_by_vehicle_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of valid records within each known vehicle type."""
     v = tv.valid_records(topic_table(spark, data_dir))
-    norm = normalize_vehicle_type("vehicle_type")
-    s = v.withColumn("vehicle_type", norm).where(is_known_type("vehicle_type"))
+    s = v.withColumn("vehicle_type", known_vehicle_type("vehicle_type")).where(F.col("vehicle_type").isNotNull())
     return s.where(bernoulli_keep(seed, fraction, "partition", "offset")).select("partition", "offset", "vehicle_type", "speed")
 
 

@@ -11,15 +11,22 @@ batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geostream.functions.timecols import iso_text_from_micros, ntz_micros, parse_event_time
 from geostream.operators import topic as tv
+from geostream.operators.codec import payload_text
 from geostream.plans.device_reports import minute_bucket
 from geostream.sources.tables import topic_transport
 from geostream.session import run_folder
-from geostream.sources.transport import Transport, read_topic
+from geostream.sources.sink import read_current, switch_version
+from geostream.sources.transport import Transport, read_topic, write_topic
 from geostream.streaming import event_time as et
-from geostream.streaming.sinks import batch_writer, read_batches, read_changelog, run_stream
+from geostream.streaming.sinks import batch_ids, batch_writer, read_batches, read_changelog, run_stream, snapshot_batch
 from geostream.streaming.stateful import DEDUPE_COLUMNS, batch_winners, stops
 from geostream.streaming.stateful import sessions as stateful_sessions
 
@@ -72,6 +79,59 @@ def device_latest_position(spark: SparkSession, data_dir: str, transport: Transp
     return _changelog_job(spark, "latest-position", et.latest_position(points), ["device_id"], folder)
 
 
+POSITION_FIELDS = ["event_time", "latitude", "longitude", "speed"]
+
+
+def _newest_positions(rows: DataFrame, *also: Column) -> DataFrame:
+    newest = F.max_by("position", "seen").alias("position")
+    return rows.groupBy("device_id").agg(newest, F.max("seen").alias("seen"), *also)
+
+
+def publish_position_changes(spark: SparkSession, source: Transport, target: Transport, folder: str, run_day: dt.date) -> int:
+    """Bring every device's latest position up to date from new records and publish the changed ones.
+
+    ``folder`` keeps the checkpoint and the table of latest positions between
+    runs, so a run reads only what has come since the last. One message is sent
+    for each device whose event time, position or speed differs from the table,
+    keyed by ``device_id``. Returns how many were sent. The table moves on after
+    the messages are out: a run that fails before that sends them when repeated.
+    """
+    points = tv.valid_points(read_topic(spark, source)).select(
+        "device_id", F.struct(*POSITION_FIELDS).alias("position"), F.struct("event_time", "record_time", "partition", "offset").alias("seen")
+    )
+    batches, table = f"{folder}/batches", f"{folder}/positions"
+    write = batch_writer(batches)
+    run_stream(points, lambda batch, batch_id: write(_newest_positions(batch), batch_id), f"{folder}/checkpoint", "append")
+    ids, done = batch_ids(spark, batches), snapshot_batch(spark, table)
+    if not ids or ids[-1] == done:
+        return 0
+    rows = read_batches(spark, batches, points.schema).withColumn("known", F.lit(False))
+    if done is not None:
+        rows = rows.where(F.col("batch_id") > done).drop("batch_id").unionByName(
+            read_current(spark, table).drop("changed").withColumn("known", F.lit(True))
+        )
+    merged = _newest_positions(rows, F.max(F.when(F.col("known"), F.col("position"))).alias("before"))
+    version = f"{table}/v-{ids[-1]}-{uuid.uuid4().hex[:8]}"
+    merged.select("device_id", "position", "seen", (~F.col("position").eqNullSafe(F.col("before"))).alias("changed")).write.parquet(version)
+    changed = spark.read.parquet(version).where("changed").select("device_id", "position.*")
+    n = changed.count()
+    if n:
+        body = F.struct(
+            F.lit(run_day.isoformat()).alias("run_day"), "device_id",
+            iso_text_from_micros(ntz_micros("event_time")).alias("event_time"), *POSITION_FIELDS[1:],
+        )
+        write_topic(changed.select(F.col("device_id").cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value")), target)
+    switch_version(spark, table, version)
+    return n
+
+
+def read_position_changes(spark: SparkSession, target: Transport) -> DataFrame:
+    """The messages that ``publish_position_changes`` sent, decoded."""
+    schema = "run_day date, device_id string, event_time string, latitude float, longitude float, speed float"
+    sent = read_topic(spark, target, streaming=False).select(F.inline(F.array(F.from_json(payload_text("value"), schema))))
+    return sent.withColumn("event_time", parse_event_time("event_time"))
+
+
 def device_sessions(
     spark: SparkSession, data_dir: str, lateness: str | None = None, transport: Transport | None = None, folder: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports over the topic's records: codec views, validation, health of the log.
 
 Every function takes the session and the folder holding ``topic_messages.parquet``
-and returns a DataFrame; nothing is collected to the driver.
+and returns a DataFrame; no rows are collected to the driver.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geostream.functions import rules
@@ -27,7 +27,7 @@ from geostream.operators.sequence import with_previous
 from geostream.operators.metrics import throughput
 from geostream.operators.validation import validate
 from geostream.schema import LOCATION_FIELDS
-from geostream.session import run_folder, shared_root
+from geostream.session import run_folder, session_settings, shared_root
 from geostream.sources.sink import write_parquet
 from geostream.sources.tables import TOPIC_MESSAGES, read_table, topic_transport
 from geostream.sources.transport import Transport, read_topic
@@ -184,6 +184,53 @@ def duplicate_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields producers send each day and as what JSON type; shows what the fixed schema drops or misses.
+
+    Counts complete JSON objects. A field of the schema that an object lacks is
+    counted as ``missing``, so each day's counts of a schema field add up to its
+    objects. Of a repeated field, the last value counts.
+    """
+    t = tv.with_record_time(topic_table(spark, data_dir))
+    parsed = F.from_json(payload_text("value"), "map<string,variant>")
+    objects = t.select(utc_date("record_time").alias("day"), parsed.alias("m")).where(F.col("m").isNotNull())
+    sent = F.map_entries("m")
+    names = F.transform(sent, lambda e: e["key"])
+    last_only = F.filter(sent, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    sent = F.when(F.size(F.array_distinct(names)) == F.size(names), sent).otherwise(last_only)
+    schema_fields = F.array(*[F.lit(f) for f in LOCATION_FIELDS])
+    fields = F.concat(
+        F.transform(sent, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type"))),
+        F.transform(
+            F.array_except(schema_fields, names), lambda f: F.struct(f.alias("field"), F.lit("missing").alias("json_type"))
+        ),
+    )
+    counts = (
+        objects.select("day", F.inline(fields))
+        .groupBy("day", "field", "json_type")
+        .agg(F.count(F.lit(1)).alias("n_records"))
+        .select("day", "field", "json_type", F.col("field").isin(*LOCATION_FIELDS).alias("in_schema"), "n_records")
+    )
+    report = f"{run_folder(spark, 'field-drift')}/report"
+    # Objects nested in a field may repeat names too. The setting must hold while the job runs, so its report is written here.
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        write_parquet(counts, report)
+    return spark.read.schema(counts.schema).parquet(report)
+
+
+def json_type(value: Column) -> Column:
+    """string, number, boolean, object, array or null: the JSON type of a variant."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (kind == "VOID"), "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+
+
 def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key is null, whose payload id is null, or whose key differs from the id."""
     d = tv.decoded(topic_table(spark, data_dir), meta=("partition", "offset", "key"))

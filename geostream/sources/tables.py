@@ -12,6 +12,8 @@ LANDED_LOCATIONS = "landed_locations"
 DELIVERY_REPORTS = "delivery_reports"
 PRODUCE_REQUESTS = "produce_requests"
 EVENTS = "events"
+LANDED_OFFSETS = "landed_offsets"
+DEPOT_TRACKS = "depot_tracks"
 
 
 def table_path(data_dir: str, name: str) -> str:

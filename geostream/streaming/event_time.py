@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostream.functions.timecols import instant_of, parse_event_time, zoneless_of
-from geostream.functions.vehicle import is_known_type, normalize_vehicle_type
+from geostream.functions.vehicle import known_vehicle_type
 from geostream.operators.sketches import approx_distinct
 
 
@@ -55,8 +55,7 @@ def counts_by_type_with_watermark(decoded: DataFrame, lateness: str = "10 minute
 
 def speed_by_known_type(points: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
     """Count, mean and max speed per known vehicle type in sliding event-time windows."""
-    norm = normalize_vehicle_type("vehicle_type")
-    p = points.withColumn("vehicle_type", norm).where(is_known_type("vehicle_type"))
+    p = points.withColumn("vehicle_type", known_vehicle_type("vehicle_type")).where(F.col("vehicle_type").isNotNull())
     agg = p.groupBy(F.window("event_time", length, slide), "vehicle_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("speed").cast("double")).alias("avg_speed"),
