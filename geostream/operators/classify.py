@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geostream.schema import KNOWN_VEHICLE_TYPES
+
 PROFILE_FEATURES = [
     "n_reports",
     "speed_mean",
@@ -36,12 +38,16 @@ def movement_profiles(records: DataFrame) -> DataFrame:
     """One row per device: speed, elevation and position statistics of its valid records.
 
     ``records`` has ``device_id``, ``speed``, ``elevation``, ``latitude``,
-    ``longitude`` and ``vehicle_type_norm``. The label is the device's most
-    frequent known type (ties to the smaller text), null when it has none.
+    ``longitude`` and ``vehicle_type_norm`` (null if unknown). The label is the
+    device's most frequent known type (ties to the smaller text), null when it
+    has none. All comes from one pass over the records.
     """
     s = finite("speed")
     e = finite("elevation")
     q = F.percentile_approx(s, [0.1, 0.5, 0.9], 1000)
+    kind = F.col("vehicle_type_norm")
+    # Sorted by falling count, then by text; types that the device never sent are null and skipped.
+    ranked = [F.when(F.count_if(kind == t) > 0, F.struct((-F.count_if(kind == t)).alias("c"), F.lit(t).alias("t"))) for t in KNOWN_VEHICLE_TYPES]
     prof = records.groupBy("device_id").agg(
         F.count(F.lit(1)).cast("double").alias("n_reports"),
         F.coalesce(F.avg(s), F.lit(0.0)).alias("speed_mean"),
@@ -55,16 +61,12 @@ def movement_profiles(records: DataFrame) -> DataFrame:
         F.avg(F.col("longitude").cast("double")).alias("lon_mean"),
         F.coalesce(F.stddev_samp(F.col("latitude").cast("double")), F.lit(0.0)).alias("lat_sd"),
         F.coalesce(F.stddev_samp(F.col("longitude").cast("double")), F.lit(0.0)).alias("lon_sd"),
+        F.array_min(F.array(*ranked))["t"].alias("label"),
     )
-    prof = prof.select(
+    return prof.select(
         "*",
         *[F.coalesce(F.col("q")[i], F.lit(0.0)).alias(n) for i, n in enumerate(("speed_p10", "speed_p50", "speed_p90"))],
     ).drop("q")
-    counts = records.where("vehicle_type_known").groupBy("device_id", "vehicle_type_norm").agg(F.count(F.lit(1)).alias("c"))
-    # At most five known types per device, so this window is small.
-    top = counts.withColumn("cmax", F.max("c").over(Window.partitionBy("device_id")))
-    label = top.where(F.col("c") == F.col("cmax")).groupBy("device_id").agg(F.min("vehicle_type_norm").alias("label"))
-    return prof.join(label, on="device_id", how="left")
 
 
 def is_training_device(device_id: str = "device_id"):

@@ -39,8 +39,10 @@ def copy_free_files(landed: DataFrame) -> DataFrame:
     candidates = files.where((F.col("group_size") > 1) & (F.col("source_file") != F.col("anchor"))).select(
         "source_file", "anchor"
     )
-    # Exact check: per-row multiplicities of each candidate must equal those of its anchor.
-    row_counts = landed.groupBy("source_file", *LOCATION_FIELDS).agg(F.count(F.lit(1)).alias("m"))
+    # Exact check: per-row multiplicities of each candidate must equal those of its anchor. Other files' rows aren't grouped.
+    compared = candidates.select(F.explode(F.array("source_file", "anchor")).alias("source_file")).distinct()
+    rows = landed.join(compared, on="source_file", how="left_semi")
+    row_counts = rows.groupBy("source_file", *LOCATION_FIELDS).agg(F.count(F.lit(1)).alias("m"))
     cand_rows = row_counts.join(candidates, on="source_file")
     anchor_rows = row_counts.select(
         F.col("source_file").alias("anchor"), *[F.col(f).alias(f"a_{f}") for f in LOCATION_FIELDS], F.col("m").alias("am")

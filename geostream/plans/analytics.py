@@ -12,7 +12,8 @@ from geostream.operators.classify import movement_profiles, train_and_predict
 from geostream.operators.clustering import KMEANS_SCHEMA, connected_components, kmeans, star_edges
 from geostream.plans.device_reports import minute_bucket
 from geostream.plans.topic_reports import topic_table
-from geostream.session import shared_root
+from geostream.session import run_folder, shared_root
+from geostream.sources.sink import write_parquet
 
 
 def initial_centres(valid: DataFrame, k: int) -> list[tuple[float, float]]:
@@ -76,8 +77,8 @@ def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     their true label for scoring.
     """
     valid = tv.valid_records(topic_table(spark, data_dir))
-    records = valid.withColumn("vehicle_type_norm", known_vehicle_type("vehicle_type")).withColumn(
-        "vehicle_type_known", F.col("vehicle_type_norm").isNotNull()
-    )
-    profiles = movement_profiles(records)
-    return train_and_predict(profiles)
+    records = valid.withColumn("vehicle_type_norm", known_vehicle_type("vehicle_type"))
+    # The forest passes over the profiles many times; written once, they don't decode the topic again.
+    profiles = f"{run_folder(spark, 'profiles')}/devices"
+    write_parquet(movement_profiles(records), profiles)
+    return train_and_predict(spark.read.parquet(profiles))

@@ -231,6 +231,8 @@ def publish_batch_by_id(spark: SparkSession, data_dir: str, output: str | None =
     Files are published in waves: the earliest file of every batch id first,
     then the next, each wave one write with dynamic partition overwrite. A wave
     replaces the ids it carries, and Spark stages each write out of readers' sight.
+    Few ids have a second file. The rows of all later waves are split by wave
+    once, so the table is read twice, however many waves there are.
     """
     lt = landed_table(spark, data_dir).withColumn("batch_id", batch_id_of("source_file"))
     files = lt.select("source_file", "batch_id", stamp_text_of("source_file").alias("stamp")).distinct()
@@ -239,13 +241,22 @@ def publish_batch_by_id(spark: SparkSession, data_dir: str, output: str | None =
     staged = lt.join(waves, on="source_file")
     n_waves = waves.agg(F.max("wave")).first()[0] or 0
     output = output or f"{run_folder(spark, 'published')}/batches"
-    for wave in range(1, n_waves + 1):
+
+    def publish(rows: DataFrame) -> None:
+        # Rebalanced, a batch's rows lie in few files, and a large batch is still written by several tasks.
+        together = spark.sql("SELECT /*+ REBALANCE(batch_id) */ * FROM {rows}", rows=rows)
         (
-            staged.where(F.col("wave") == wave).drop("wave")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy").partitionBy("batch_id").parquet(output)
         )
-    schema = T.StructType(list(landed_table(spark, data_dir).schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+    publish(staged.where("wave = 1").select(*lt.columns))
+    if n_waves > 1:
+        later = f"{run_folder(spark, 'published')}/later"
+        staged.where("wave > 1").write.partitionBy("wave").parquet(later)
+        for wave in range(2, n_waves + 1):
+            publish(spark.read.schema(lt.schema).parquet(f"{later}/wave={wave}"))
+    schema = lt.schema
     back = spark.read.schema(schema).parquet(output)
     return back.groupBy("batch_id").agg(F.first("source_file").alias("source_file"), F.count(F.lit(1)).alias("n_rows"))
 

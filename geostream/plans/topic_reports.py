@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,36 +106,39 @@ def validate_locations_fail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write valid records to ``<output>/clean`` and invalid ones to ``<output>/quarantine``; the quarantine.
+    """Write valid records to ``<output>/part=clean`` and invalid ones to ``<output>/part=quarantine``; the quarantine.
 
     The quarantine keeps key and raw payload text, the broken rules and the
-    record time. Both writes are counted while they run, and the job fails if
-    clean plus quarantined rows do not add up to the records read.
+    record time; clean rows have the location fields instead. One write fills
+    both, so the topic is read and decoded once. ``output`` must be a new folder.
+    The job fails if clean plus quarantined rows do not add up to the records read.
     """
     output = output or run_folder(spark, "quarantine")
     t = tv.with_record_time(topic_table(spark, data_dir))
-    c = tv.checked(t, meta=("partition", "offset", "key", "value", "record_time")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        seen, clean_n, quarantined_n = Observation("read"), Observation("clean"), Observation("quarantine")
-        c_obs = c.observe(seen, F.count(F.lit(1)).alias("n"))
-        clean = c_obs.where("valid").select("partition", "offset", *LOCATION_FIELDS)
-        write_parquet(clean.observe(clean_n, F.count(F.lit(1)).alias("n")), f"{output}/clean")
-        quarantine = c.where(~F.col("valid")).select(
-            "partition",
-            "offset",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("raw_value"),
-            "violations",
-            "record_time",
-        )
-        write_parquet(quarantine.observe(quarantined_n, F.count(F.lit(1)).alias("n")), f"{output}/quarantine")
-        n_in, n_clean, n_quar = seen.get["n"], clean_n.get["n"], quarantined_n.get["n"]
-    finally:
-        c.unpersist()
+    c = tv.checked(t, meta=("partition", "offset", "key", "value", "record_time"))
+    valid = F.col("valid")
+    reasons = {
+        "key": F.col("key").cast("string"),
+        "raw_value": F.col("value").cast("string"),
+        "violations": F.col("violations"),
+        "record_time": F.col("record_time"),
+    }
+    seen = Observation("read")
+    rows = c.observe(seen, F.count(F.lit(1)).alias("n")).select(
+        "partition",
+        "offset",
+        *[F.when(valid, F.col(f)).alias(f) for f in LOCATION_FIELDS],
+        *[F.when(~valid, x).alias(name) for name, x in reasons.items()],
+        F.when(valid, "clean").otherwise("quarantine").alias("part"),
+    )
+    rows.write.option("compression", "snappy").partitionBy("part").parquet(output)
+    written = spark.read.schema(rows.schema).parquet(output)
+    counts = {r["part"]: r["count"] for r in written.groupBy("part").count().collect()}
+    n_in, n_clean, n_quar = seen.get["n"], counts.get("clean", 0), counts.get("quarantine", 0)
     if n_clean + n_quar != n_in:
         raise RuntimeError(f"clean {n_clean} + quarantine {n_quar} != {n_in} records read")
     log.info("quarantine: %s clean, %s quarantined of %s", n_clean, n_quar, n_in)
-    return spark.read.parquet(f"{output}/quarantine")
+    return written.where("part = 'quarantine'").select("partition", "offset", *reasons)
 
 
 # ------------------------------------------------------------------ log health
@@ -168,15 +170,20 @@ def message_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event ids found in two or more records, with copies, distinct payloads, partitions and times."""
+    """Event ids found in two or more records, with copies, distinct payloads, partitions and times.
+
+    Payloads are told apart by their SHA-256, so none is shuffled. A topic's
+    partitions are few, so an id's are gathered as a set; with one distinct count
+    left, Spark doesn't have to copy the records.
+    """
     d = tv.decoded(topic_table(spark, data_dir), meta=("partition", "value", "record_time"))
     return (
         d.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
-            F.count_distinct("value").alias("n_distinct_values"),
-            F.count_distinct("partition").alias("n_partitions"),
+            F.count_distinct(F.sha2("value", 256)).alias("n_distinct_values"),
+            F.size(F.collect_set("partition")).cast("long").alias("n_partitions"),
             F.min("record_time").alias("first_time"),
             F.max("record_time").alias("last_time"),
         )

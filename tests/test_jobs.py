@@ -244,3 +244,28 @@ def test_upsert_landed_tie_breaks(spark, folder):
         got = merged[i]
         assert got["source"] == "landed"
         assert got["timestamp"] == best["timestamp"] and got["device_id"] == best["device_id"], i
+
+
+def test_quarantine_clean_part_is_the_dropped_view(spark, folder, tmp_path):
+    out = f"{tmp_path}/checked"
+    tr.quarantine_invalid_locations(spark, folder, out)
+    want = tr.validate_locations_drop(spark, folder)
+    clean = spark.read.parquet(f"{out}/part=clean").select(*want.columns)
+    assert clean.exceptAll(want).isEmpty() and want.exceptAll(clean).isEmpty()
+
+
+def test_republished_batches_replace_earlier_ones(spark, tmp_path):
+    rows = [("a", "locations_20240101_000000_1.parquet"), ("b", "locations_20240101_000100_1.parquet")]
+    rows += [("c", "locations_20240101_000200_1.parquet")] * 2 + [("d", "locations_20240101_000000_2.parquet")]
+    numbers = ("latitude", "longitude", "elevation", "speed", "direction")
+    empty = [F.lit(None).cast("float" if f in numbers else "string").alias(f) for f in LOCATION_FIELDS[1:]]
+    table = spark.createDataFrame(rows, "id string, source_file string").select("id", *empty, "source_file")
+    table.write.parquet(f"{tmp_path}/landed_locations.parquet")
+    got = {tuple(r) for r in lr.publish_batch_by_id(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert got == {(1, rows[2][1], 2), (2, rows[4][1], 1)}
+    assert sorted(r["id"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["c", "c", "d"]
+
+
+def test_duplicates_report_copies_no_record(spark, folder):
+    plan = tr.duplicate_messages_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
