@@ -232,7 +232,7 @@ def publish_batch_by_id(spark: SparkSession, data_dir: str, output: str | None =
     then the next, each wave one write with dynamic partition overwrite. A wave
     replaces the ids it carries, and Spark stages each write out of readers' sight.
     Few ids have a second file. The rows of all later waves are split by wave
-    once, so the table is read twice, however many waves there are.
+    once, so whole rows are read twice, however many waves there are.
     """
     lt = landed_table(spark, data_dir).withColumn("batch_id", batch_id_of("source_file"))
     files = lt.select("source_file", "batch_id", stamp_text_of("source_file").alias("stamp")).distinct()
