@@ -29,57 +29,86 @@ CONTAINERS = frozenset("article body div main section td".split())
 #: A new block ends an open paragraph; an item, row or cell ends the one before it.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SKIPPED = frozenset("aside button canvas dialog footer form head header iframe menu nav noscript object select svg template".split())
-#: Parts of class names, ids and roles that mark what isn't the article.
+#: Whole class names, ids and roles (numbers at their end aside) that mark what isn't the article.
 SKIPPED_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices"
-    " notification overlay pager pagination popup promo promoted related replies respond share sharing sidebar signup social"
-    " sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comment-form comment-list comments"
+    " comments-area complementary consent contentinfo cookie cookie-banner cookie-consent cookie-notice cookies disqus disqus_thread"
+    " footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup"
+    " promo promoted related related-posts replies respond share share-buttons sharing sidebar signup site-footer site-header social"
+    " social-links sponsor sponsored subscribe toolbar widget widget-area".split()
+)
+#: These are never the article, however much of the page's text they hold.
+NEVER_TEXT = SKIPPED - {"aside", "form", "header"}
+NEVER_NAMES = frozenset(
+    "ad ads advert advertisement adverts comment comment-form comment-list comments comments-area consent cookie cookie-banner"
+    " cookie-consent cookie-notice cookies disqus disqus_thread gdpr replies respond".split()
 )
 _MARKUP = re.compile(
     r"<!--.*?(?:--\s*>|$)|<(script|style|textarea|title|noscript|xmp)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>",
     re.I | re.S,
 )
-_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_WORDS = re.compile(r"[^\W\d_]+")
-
-
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The generalised name of an element (tag and classes, numbers as #), and whether to skip it."""
-    names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if "=" in attributes else {}
-    marks = {w.lower() for v in names.values() for w in _WORDS.findall(v)} & SKIPPED_NAMES
-    heading = tag in ("html", "body", "main", "h1") or (tag == "article" and not marks & {"comment", "comments", "ad", "ads", "promo", "related"})
-    skip = tag in SKIPPED or (bool(marks) and not heading) or re.search(r"(?<![\w-])hidden(?![\w-])", attributes, re.I) is not None
-    classes = sorted(set(re.sub(r"\d+", "#", names.get("class", "")).split()))
-    return ".".join([tag, *classes]), skip
-
-
-def text_blocks(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
-    """Each block of visible text outside of skipped elements, with the path of its container."""
-    open_tags: list[tuple[str, str, bool]] = []  # tag, label, skipped
-    parts: list[str] = []
+_ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_END_NUMBER = re.compile(r"[-_]?\d+$")
+SHOWN, DOUBTFUL, NEVER = range(3)
+
+
+def _label(tag: str, attributes: str) -> tuple[str, int]:
+    """The generalised name of an element (tag and classes, numbers as #), and whether its text is shown, doubtful or never the article's."""
+    found: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTES.findall(attributes):
+        found.setdefault(name.lower(), a or b or c)
+    marks = {_END_NUMBER.sub("", w.lower()) for k in ("class", "id", "role") for w in found.get(k, "").split()} & SKIPPED_NAMES
+    classes = sorted(set(re.sub(r"\d+", "#", found.get("class", "")).split()))
+    label = ".".join([tag, *classes])
+    if tag in ("html", "body"):
+        return label, SHOWN
+    if tag in ("main", "h1") or (tag == "article" and not marks & {"comment", "comments", "ad", "ads", "promo", "related"}):
+        marks = set()
+    if tag in NEVER_TEXT or marks & NEVER_NAMES:
+        return label, NEVER
+    return label, DOUBTFUL if tag in SKIPPED or marks or "hidden" in found or _UNSEEN.search(found.get("style", "")) else SHOWN
+
+
+def text_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
+    """Each block of visible text outside of skipped elements, with the path of its container.
+
+    A doubtful element (hidden, or named like a menu or notice) is skipped
+    unless it holds most of the page's text, text of links aside: then it is a
+    wrapper of the article.
+    """
+    open_tags: list[tuple[str, str, int]] = []  # tag, label, number of the innermost doubtful element; -1 in what is never text
+    around = [0]  # for each doubtful element the one around it; number 0 is the page
+    sizes = [0]  # text of each, without links and without the doubtful elements in it
+    blocks: list[tuple[list[tuple[str, int]], tuple[str, ...]]] = []
+    parts: list[tuple[str, int]] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, tuple[str, ...]]]:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
+    def block() -> None:
+        if any(not t.isspace() for t, _ in parts):
             last = max((i for i, t in enumerate(open_tags) if t[0] in CONTAINERS), default=-1)
-            yield text, tuple(label for tag, label, _ in open_tags[: last + 1] if tag in CONTAINERS)
+            blocks.append((parts.copy(), tuple(label for tag, label, _ in open_tags[: last + 1] if tag in CONTAINERS)))
+        parts.clear()
+
+    def add(text: str) -> None:
+        where = open_tags[-1][2] if open_tags else 0
+        if text and where >= 0:
+            parts.append((text, where))
+            if not any(t[0] == "a" for t in open_tags):
+                sizes[where] += len(text.strip())
 
     for m in _MARKUP.finditer(page):
-        if not (open_tags and open_tags[-1][2]):
-            parts.append(page[at : m.start()])
+        add(page[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            parts.append(" ")
+            add(" ")
             continue
         if tag in BLOCKS:
-            yield from block()
+            block()
         if m[2]:  # an end tag closes the last element of its name, unless a table cell is in between
             k = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), -1)
             if k >= 0:
@@ -93,11 +122,25 @@ def text_blocks(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
             if open_tags[i][0] in BLOCKS:
                 break
         if tag not in VOID and not m[4].endswith("/"):
-            label, skip = _label(tag, m[4])
-            open_tags.append((tag, label, skip or bool(open_tags and open_tags[-1][2])))
-    if not (open_tags and open_tags[-1][2]):
-        parts.append(page[at:])
-    yield from block()
+            label, kind = _label(tag, m[4])
+            where = open_tags[-1][2] if open_tags else 0
+            if kind == NEVER:
+                where = -1
+            elif kind == DOUBTFUL and where >= 0:
+                around.append(where)
+                sizes.append(0)
+                where = len(around) - 1
+            open_tags.append((tag, label, where))
+    add(page[at:])
+    block()
+
+    for k in range(len(around) - 1, 0, -1):
+        sizes[around[k]] += sizes[k]
+    shown = [True]
+    for k in range(1, len(around)):
+        shown.append(shown[around[k]] and 2 * sizes[k] > sizes[0])
+    found = ((" ".join(unescape("".join(t for t, k in own if shown[k])).split()), path) for own, path in blocks)
+    return [(text, path) for text, path in found if text]
 
 
 def best_path(blocks: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
@@ -119,7 +162,7 @@ def container_vote(html: Column) -> Column:
     @F.arrow_udf("string")
     def vote(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.array(["/".join(best_path(list(text_blocks(p.as_py())))) or None if p.is_valid else None for p in part], pa.string())
+            yield pa.array(["/".join(best_path(text_blocks(p.as_py()))) or None if p.is_valid else None for p in part], pa.string())
 
     return vote(html)
 
@@ -132,7 +175,7 @@ def text_at(html: Column, path: Column) -> Column:
         for pages, paths in parts:
             found = []
             for page, wanted in zip(pages, paths):
-                blocks = list(text_blocks(page.as_py() or ""))
+                blocks = text_blocks(page.as_py() or "")
                 want = tuple((wanted.as_py() or "").split("/"))
                 own = [t for t, p in blocks if p[: len(want)] == want]
                 if not own:
