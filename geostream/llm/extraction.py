@@ -1,7 +1,7 @@
 """Main text of web pages, found by a consensus of each host's pages.
 
-Pages of a host share a template. Every page scores its containers by the text
-in them and votes for the best one's path: tags and classes from the root, with
+Pages of a host share a template. Every page scores its containers by all text
+inside them and votes for the best one's path: tags and classes from the root, with
 numbers generalised. The path with most votes on a host is then used on all of
 its pages, so a page with little text or a long sidebar is read like the others.
 """
@@ -52,6 +52,8 @@ _ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 _UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _END_NUMBER = re.compile(r"[-_]?\d+$")
 SHOWN, DOUBTFUL, NEVER = range(3)
+#: An article's container has at least this share of the text that isn't skipped.
+NEARLY_ALL = 0.99
 
 
 def _label(tag: str, attributes: str) -> tuple[str, int]:
@@ -144,16 +146,20 @@ def text_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
 
 
 def best_path(blocks: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
-    """The path of the container with most text of its own; if it lies in an article or main part, that part's."""
-    sizes: dict[tuple[str, ...], int] = {}
+    """The path of the lowest container with nearly all of the text; an article or main part around most text comes before it."""
+    own: dict[tuple[str, ...], int] = {}
     for text, path in blocks:
-        sizes[path] = sizes.get(path, 0) + len(text)
-    best = max(sizes, key=lambda p: (sizes[p], p), default=())
+        own[path] = own.get(path, 0) + len(text)
+    most = max(own, key=lambda p: (own[p], p), default=())
     for kind in ("article", "main"):
-        for i, label in enumerate(best):
+        for i, label in enumerate(most):
             if label.split(".")[0] == kind:
-                return best[: i + 1]
-    return best
+                return most[: i + 1]
+    held: dict[tuple[str, ...], int] = {}  # with all containers inside
+    for path, n in own.items():
+        for i in range(len(path) + 1):
+            held[path[:i]] = held.get(path[:i], 0) + n
+    return max((p for p, n in held.items() if n >= NEARLY_ALL * held[()]), key=len, default=())
 
 
 def container_vote(html: Column) -> Column:
