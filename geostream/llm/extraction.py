@@ -163,12 +163,12 @@ def best_path(blocks: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
 
 
 def container_vote(html: Column) -> Column:
-    """The path (labels joined by /) of the best container of each whole page; null for pages without text."""
+    """The path (labels joined by spaces, which none of them has) of the best container of each whole page; null for pages without text."""
 
     @F.arrow_udf("string")
     def vote(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.array(["/".join(best_path(text_blocks(p.as_py()))) or None if p.is_valid else None for p in part], pa.string())
+            yield pa.array([" ".join(best_path(text_blocks(p.as_py()))) or None if p.is_valid else None for p in part], pa.string())
 
     return vote(html)
 
@@ -182,7 +182,7 @@ def text_at(html: Column, path: Column) -> Column:
             found = []
             for page, wanted in zip(pages, paths):
                 blocks = text_blocks(page.as_py() or "")
-                want = tuple((wanted.as_py() or "").split("/"))
+                want = tuple((wanted.as_py() or "").split(" "))
                 own = [t for t, p in blocks if p[: len(want)] == want]
                 if not own:
                     want = best_path(blocks)
