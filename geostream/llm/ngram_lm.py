@@ -1,11 +1,12 @@
 """Language-model scores from an n-gram trie that lies in memory-mapped files.
 
-The trie has two levels, each cut into shards by value. The first holds the
+The trie has three levels, each cut into shards by value. The first holds the
 words: their hashes as an Elias-Fano sequence, whose index numbers the words, and
 running totals of their counts as another. The second holds the pairs: all
 successors of a word lie together, between two pointers that follow from the
-sequence itself, and a successor is searched among them only. Each pair has its
-discounted probability, quantised. Tasks map the files and read the pages they need.
+sequence itself, and a successor is searched among them only. The third holds the
+words after each pair in the same way, by the pair's number. Each pair and triple has
+its discounted probability, quantised. Tasks map the files and read the pages they need.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from geostream.sources.tables import read_table
 SHARD_BYTES = 64_000_000
 #: Texts are counted and scored in chunks of about so many bytes.
 CHUNK_BYTES = 8_000_000
+#: There are more triples than pairs or words: so many shards of them for each shard of the others.
+TRIPLE_SHARDS = 4
 DISCOUNT = 0.75
 #: Quantised probabilities are so many steps apart per power of ten.
 STEPS = 4_096
@@ -49,6 +52,7 @@ class Shard(NamedTuple):
 class Trie(NamedTuple):
     words: list[Shard]
     pairs: list[Shard]
+    triples: list[Shard]
     n_words: int
     tokens: int
     texts: int
@@ -159,6 +163,7 @@ class WordLevel:
             hashes = EliasFano(words)
             self.parts.append((hashes, EliasFano(words[hashes.size :]) if shard.n else None))
         self.firsts = np.array([s.first for s in trie.words] + [trie.n_words])
+        self.contexts = trie.n_words + 1  # each word, and the start of a text
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, -1 if unknown."""
@@ -184,13 +189,71 @@ def shard_of_hash(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
-def shard_of_pair(keys: np.ndarray, words: WordLevel, shards: int) -> np.ndarray:
-    """Shards of pairs in the order of their keys, about equal in tokens. A frequent word's successors spread over several."""
-    size = np.uint64(words.trie.n_words)
+def shard_of_next(keys: np.ndarray, before: WordLevel | NextLevel, shards: int) -> np.ndarray:
+    """Shards of a level in the order of its keys, about equal in tokens. A frequent context's successors spread over several."""
+    size = np.uint64(before.trie.n_words)
     first, which = np.unique(keys // size, return_inverse=True)
-    low, high = words.totals(first.astype(np.int64)), words.totals(first.astype(np.int64) + 1)
+    low, high = before.totals(first.astype(np.int64)), before.totals(first.astype(np.int64) + 1)
     place = low[which] + (high - low)[which] * ((keys % size) / float(size))
-    return np.minimum(place * (shards / max(1, words.trie.tokens + words.trie.texts)), shards - 1).astype(np.int64)
+    return np.minimum(place * (shards / max(1, before.trie.tokens + before.trie.texts)), shards - 1).astype(np.int64)
+
+
+class NextLevel:
+    """Discounted probabilities of words after a context, which is an entry of the level ``before``."""
+
+    def __init__(self, trie: Trie, shards: list[Shard], before: WordLevel | NextLevel) -> None:
+        self.trie, self.shards, self.before, self.parts = trie, shards, before, []
+        for shard in shards:
+            data = _mapped(shard.path) if shard.n else np.concatenate([EliasFano.encode(np.zeros(0, np.uint64))] * 2)
+            keys = EliasFano(data)
+            totals = EliasFano(data[keys.size :])
+            self.parts.append((keys, totals, data[keys.size + totals.size :].view(np.uint16)))
+        self.contexts = shards[-1].first + shards[-1].n
+        self.firsts = np.array([s.first for s in shards] + [self.contexts])
+
+    def pointers(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the successors of each context start among all entries."""
+        keys = contexts.astype(np.uint64) * np.uint64(self.trie.n_words)
+        out = np.full(len(keys), self.contexts, np.int64)
+        inside = np.flatnonzero(contexts < self.before.contexts)
+        shards = shard_of_next(keys[inside], self.before, len(self.parts))
+        for s in np.unique(shards):
+            own = inside[shards == s]
+            out[own] = self.parts[s][0].rank(keys[own]) + self.shards[s].first
+        return out
+
+    def rest(self, contexts: np.ndarray) -> np.ndarray:
+        """The share that each context leaves to the level before."""
+        return DISCOUNT * (self.pointers(contexts + 1) - self.pointers(contexts)) / (self.before.totals(contexts + 1) - self.before.totals(contexts))
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each entry, -1 if unseen."""
+        out, shards = np.full(len(keys), -1, np.int64), shard_of_next(keys, self.before, len(self.parts))
+        for s in np.unique(shards):
+            own = np.flatnonzero(shards == s)
+            at = self.parts[s][0].find(keys[own])
+            out[own] = np.where(at >= 0, at + self.firsts[s], -1)
+        return out
+
+    def totals(self, numbers: np.ndarray) -> np.ndarray:
+        """Tokens of all entries with smaller numbers."""
+        out = np.full(len(numbers), self.shards[-1].tokens + int(self.parts[-1][1].get(np.array([self.shards[-1].n]))[0]) if self.shards[-1].n else self.shards[-1].tokens, np.int64)
+        shards = np.searchsorted(self.firsts, numbers, "right") - 1
+        for s in np.unique(shards[numbers < self.contexts]):
+            own = np.flatnonzero((shards == s) & (numbers < self.contexts))
+            out[own] = self.parts[s][1].get(numbers[own] - self.firsts[s]).astype(np.int64) + self.shards[s].tokens
+        return out
+
+    def shares(self, numbers: np.ndarray) -> np.ndarray:
+        """The discounted share of each entry among its context's successors; 0 for unseen ones."""
+        out, shards = np.zeros(len(numbers)), np.searchsorted(self.firsts, numbers, "right") - 1
+        for s in np.unique(shards[numbers >= 0]):
+            own = np.flatnonzero((shards == s) & (numbers >= 0))
+            out[own] = 10.0 ** (self.parts[s][2][numbers[own] - self.firsts[s]] / -STEPS)
+        return out
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        return self.shares(self.numbers(keys))
 
 
 def pair_keys(order: np.ndarray, starts: np.ndarray, numbers: np.ndarray, n_words: int) -> np.ndarray:
@@ -201,6 +264,16 @@ def pair_keys(order: np.ndarray, starts: np.ndarray, numbers: np.ndarray, n_word
     return before.astype(np.uint64) * np.uint64(n_words) + own.astype(np.uint64)
 
 
+def triple_keys(pairs: np.ndarray, starts: np.ndarray, level: NextLevel) -> np.ndarray:
+    """A key for every token but the first of each text: the number of the pair before it, and itself."""
+    names, which = np.unique(pairs, return_inverse=True)
+    later = np.ones(len(pairs), bool)
+    later[starts] = False
+    later = np.flatnonzero(later)
+    size = np.uint64(level.trie.n_words)
+    return level.numbers(names)[which[later - 1]].astype(np.uint64) * size + pairs[later] % size
+
+
 def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: int = SHARD_BYTES) -> Trie:
     """Count all ``texts`` and write the trie below ``folder``, which all executors must reach.
 
@@ -224,7 +297,7 @@ def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: i
 
     stored = "shard bigint, path string, n bigint, tokens bigint, once bigint"
 
-    def level(found: list) -> list[Shard]:
+    def level(found: list, shards: int) -> list[Shard]:
         by, out, first, tokens = {r["shard"]: r for r in found}, [], 0, 0
         for s in range(shards):
             r = by.get(s)
@@ -234,78 +307,60 @@ def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: i
 
     found = rows.mapInArrow(count_words, _BLOB).repartitionById(shards, F.col("shard")).mapInArrow(store_words, stored).collect()
     n_words, tokens = sum(r["n"] for r in found), sum(r["tokens"] for r in found)
-    trie = Trie(level(found), [], n_words, tokens, rows.count(), sum(r["once"] for r in found))
+    trie = Trie(level(found, shards), [], [], n_words, tokens, rows.count(), sum(r["once"] for r in found))
     if not tokens:
         return trie
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordLevel(trie)
+    def next_level(trie: Trie, shards: int) -> list[Shard]:
+        """Count and store the pairs, or the triples once ``trie`` has pairs."""
 
-        def keys() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for own in chunks(b.column(0) for b in batches):
-                names, _, order, starts = tokens_of(own)
-                yield np.unique(pair_keys(order, starts, words.numbers(hashes_of(names)), n_words), return_counts=True)
-
-        return _counted(keys(), lambda k: shard_of_pair(k, words, shards))
-
-    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, keys, counts = _gathered(batches)
-        if len(keys):
+        def before() -> tuple[WordLevel, WordLevel | NextLevel]:
             words = WordLevel(trie)
-            first, which = np.unique(keys // np.uint64(n_words), return_inverse=True)
-            context = (words.totals(first.astype(np.int64) + 1) - words.totals(first.astype(np.int64)))[which]
-            level = np.round(-np.log10((counts - DISCOUNT) / context) * STEPS).astype(np.uint16)
-            level = np.concatenate([level, np.zeros(-len(level) % 4, np.uint16)])
-            path = _store(folder, EliasFano.encode(keys), level.view(np.uint64))
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(counts.sum()), "once": 0}])
+            return words, NextLevel(trie, trie.pairs, words) if trie.pairs else words
 
-    found = rows.mapInArrow(count_pairs, _BLOB).repartitionById(shards, F.col("shard")).mapInArrow(store_pairs, stored).collect()
-    return trie._replace(pairs=level(found))
+        def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, contexts = before()
 
+            def keys() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for own in chunks(b.column(0) for b in batches):
+                    names, _, order, starts = tokens_of(own)
+                    found = pair_keys(order, starts, words.numbers(hashes_of(names)), n_words)
+                    yield np.unique(triple_keys(found, starts, contexts) if trie.pairs else found, return_counts=True)
 
-class PairLevel:
-    """Discounted probabilities of words after a word."""
+            return _counted(keys(), lambda k: shard_of_next(k, contexts, shards))
 
-    def __init__(self, trie: Trie, words: WordLevel) -> None:
-        self.trie, self.words, self.parts = trie, words, []
-        for shard in trie.pairs:
-            data = _mapped(shard.path) if shard.n else EliasFano.encode(np.zeros(0, np.uint64))
-            keys = EliasFano(data)
-            self.parts.append((keys, data[keys.size :].view(np.uint16)))
+        def store_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard, keys, counts = _gathered(batches)
+            if len(keys):
+                contexts = before()[1]
+                first, which = np.unique(keys // np.uint64(n_words), return_inverse=True)
+                seen = (contexts.totals(first.astype(np.int64) + 1) - contexts.totals(first.astype(np.int64)))[which]
+                steps = np.round(-np.log10((counts - DISCOUNT) / seen) * STEPS).astype(np.uint16)
+                steps = np.concatenate([steps, np.zeros(-len(steps) % 4, np.uint16)])
+                totals = np.zeros(0, np.int64) if trie.pairs else np.concatenate([[0], np.cumsum(counts)])  # no level follows the triples
+                path = _store(folder, EliasFano.encode(keys), EliasFano.encode(totals), steps.view(np.uint64))
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(counts.sum()), "once": 0}])
 
-    def pointers(self, contexts: np.ndarray) -> np.ndarray:
-        """Where the successors of each context start among all pairs."""
-        keys = contexts.astype(np.uint64) * np.uint64(self.trie.n_words)
-        out = np.full(len(keys), self.trie.pairs[-1].first + self.trie.pairs[-1].n, np.int64)
-        inside = np.flatnonzero(contexts <= self.trie.n_words)
-        shards = shard_of_pair(keys[inside], self.words, len(self.parts))
-        for s in np.unique(shards):
-            own = inside[shards == s]
-            out[own] = self.parts[s][0].rank(keys[own]) + self.trie.pairs[s].first
-        return out
+        return level(rows.mapInArrow(count_keys, _BLOB).repartitionById(shards, F.col("shard")).mapInArrow(store_keys, stored).collect(), shards)
 
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """The discounted share of each pair among its context's successors; 0 for unseen pairs."""
-        out, shards = np.zeros(len(keys)), shard_of_pair(keys, self.words, len(self.parts))
-        for s in np.unique(shards):
-            own = np.flatnonzero(shards == s)
-            at = self.parts[s][0].find(keys[own])
-            seen = at >= 0
-            out[own[seen]] = 10.0 ** (self.parts[s][1][at[seen]] / -STEPS)
-        return out
+    trie = trie._replace(pairs=next_level(trie, shards))
+    if (trie.pairs[-1].first + trie.pairs[-1].n) * n_words >= 1 << 64:
+        raise OverflowError("too many pairs and words to number their triples in 64 bits")
+    return trie._replace(triples=next_level(trie, shards * TRIPLE_SHARDS))
 
 
 class Scorer:
     """log10 probabilities of texts under the trie.
 
-    A pair's discounted probability is joined by the word's own, weighted by how
-    many successors the context has. Unknown words share the probability that
+    A triple's discounted probability is joined by the pair's, and that by the
+    word's own, each weighted by how many successors the context has. Unknown words share the probability that
     words seen once have together.
     """
 
     def __init__(self, trie: Trie) -> None:
         self.trie, self.words = trie, WordLevel(trie)
-        self.pairs = PairLevel(trie, self.words) if trie.pairs else None
+        self.pairs = NextLevel(trie, trie.pairs, self.words) if trie.pairs else None
+        self.triples = NextLevel(trie, trie.triples, self.pairs) if trie.pairs else None
         self.new = min(0.5, max(trie.once, 1) / (trie.tokens + 1))
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -317,24 +372,33 @@ class Scorer:
         counts = np.where(known, self.words.totals(numbers + 1) - self.words.totals(np.maximum(numbers, 0)), 0) if t.tokens else np.zeros(len(names))
         base = np.log10((counts + 1) / (t.tokens + t.n_words + 1))
         single = np.where(known, (1 - self.new) * counts / max(1, t.tokens), self.new)[order]
-        total = np.log10(single)
         if self.pairs:
             own = numbers[order]
             before = np.concatenate([[0], own[:-1]])
             before[starts] = t.n_words
-            after_known = np.flatnonzero(before >= 0)
-            contexts, which = np.unique(before[after_known], return_inverse=True)
-            seen = self.words.totals(contexts + 1) - self.words.totals(contexts)
-            rest = DISCOUNT * (self.pairs.pointers(contexts + 1) - self.pairs.pointers(contexts)) / seen
-            pair = np.zeros(len(after_known))
-            both = own[after_known] >= 0
-            keys, back = np.unique(before[after_known][both].astype(np.uint64) * np.uint64(t.n_words) + own[after_known][both].astype(np.uint64), return_inverse=True)
-            pair[both] = self.pairs.probabilities(keys)[back]
-            total[after_known] = np.log10(pair + rest[which] * single[after_known])
+            single, pairs = self._joined(self.pairs, before, own, single)
+            before = np.concatenate([[-1], pairs[:-1]])
+            before[starts] = -1
+            single, _ = self._joined(self.triples, before, own, single)
+        total = np.log10(single)
         add = lambda x: np.add.reduceat(x, starts)
         return [np.diff(np.append(starts, len(order))), add(known[order].astype(np.int64)), add(base[order]), add(total)]
 
 
+    def _joined(self, level: NextLevel, before: np.ndarray, own: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of tokens after their contexts (-1: unseen, ``lower`` stays), and the numbers of their entries."""
+        out, numbers = lower.copy(), np.full(len(own), -1, np.int64)
+        after_known = np.flatnonzero(before >= 0)
+        contexts, which = np.unique(before[after_known], return_inverse=True)
+        out[after_known] *= level.rest(contexts)[which]
+        both = after_known[own[after_known] >= 0]
+        keys, back = np.unique(before[both].astype(np.uint64) * np.uint64(self.trie.n_words) + own[both].astype(np.uint64), return_inverse=True)
+        found = level.numbers(keys)
+        numbers[both] = found[back]
+        out[both] += level.shares(found)[back]
+        return out, numbers
+
+
 def text_scores(text: Column, trie: Trie) -> Column:
     """A struct (n_tokens, n_known, base_score, score) for each whole text; a null text is an empty one.
 
