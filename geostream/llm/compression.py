@@ -2,13 +2,14 @@
 
 Repetitive text (the same words, lines or passages again and again) compresses
 too well; keys, hashes and encoded data hardly compress at all. How well prose
-compresses depends on its length, so every length has its own band of accepted
-ratios. The whole text is measured, and each fixed chunk of it, which finds a
+compresses depends on its length and on the corpus, so every length has its own band of
+accepted ratios, which follows from the corpus where it has enough texts. The whole text is measured, and each fixed chunk of it, which finds a
 long stretch of junk inside a text that looks normal on the whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import count
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from geostream.llm.frames import free_name
 from geostream.sources.tables import read_table
 
-#: (from so many UTF-8 bytes, least ratio, greatest ratio) of raw to compressed size.
+#: (from so many UTF-8 bytes, least ratio, greatest ratio) of raw to compressed size, for lengths of which a corpus has few texts.
 PROSE_BANDS = (
     (0, 0.0, 2.5),
     (256, 1.1, 2.5),
@@ -30,6 +31,10 @@ PROSE_BANDS = (
     (16_384, 1.6, 3.3),
     (65_536, 1.7, 3.8),
 )
+#: A length class needs so many different texts for a band of its own.
+LEAST_TEXTS = 100
+#: A band ends three interquartile ranges beyond the quartiles, but not closer to the median than this share of it.
+LEAST_MARGIN = 0.1
 CHUNK_BYTES = 4_096
 SYMBOLS = b"#*$%&|<>"
 
@@ -68,6 +73,37 @@ def in_band(size: int, ratio: float, bands: Sequence[tuple[int, float, float]])
     return low <= ratio <= high
 
 
+def corpus_bands(docs: DataFrame, text: str = "text", level: int = 3) -> list[tuple[int, float, float]]:
+    """Bands from the ratios of all texts, two length classes for each doubling of the size.
+
+    Texts of the same size and ratio count once, so copies don't narrow a band.
+    A class with few texts has the band of :data:`PROSE_BANDS`, but at least the
+    lower limit of the shorter texts, since longer texts compress better.
+    """
+
+    @F.arrow_udf("double")
+    def ratio(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pack = zstandard.ZstdCompressor(level=level).compress
+        for part in parts:
+            raw = (x.as_buffer().to_pybytes() if x.is_valid else b"" for x in part.cast(pa.binary()))
+            yield pa.array([len(x) / len(pack(x)) if x else None for x in raw], pa.float64())
+
+    sizes = docs.select(F.octet_length(text).alias("size"), F.round(ratio(F.col(text)), 2).alias("ratio")).where("size > 0").distinct()
+    classes = sizes.groupBy(F.floor(2 * F.log2("size")).alias("k")).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("q"))
+    found = {r["k"]: r["q"] for r in classes.where(F.col("n") >= LEAST_TEXTS).collect()}
+    bands, least = [(0, *PROSE_BANDS[0][1:])], 0.0
+    for k in range(2, 63):
+        start = math.ceil(2 ** (k / 2))
+        low, high = next((lo, hi) for at, lo, hi in reversed(PROSE_BANDS) if start >= at)
+        if k in found:
+            first, middle, third = found[k]
+            low = min(first - 3 * (third - first), middle * (1 - LEAST_MARGIN))
+            high = max(third + 3 * (third - first), middle * (1 + LEAST_MARGIN))
+            least = low
+        bands.append((start, max(low, least), high))
+    return bands
+
+
 def measure(raw: bytes, pack, bands, chunk_bytes: int, odd_share: float) -> tuple:
     """All figures and verdicts of one text, in the order of the result's fields."""
     words = raw.split()
@@ -121,7 +157,12 @@ def compression_quality(
 
 
 def drop_badly_compressing(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose text passes :func:`compression_quality`, with all their columns as they were."""
+    """The rows of ``docs`` whose text passes :func:`compression_quality`, with all their columns as they were.
+
+    Without ``bands`` they are those of :func:`corpus_bands`.
+    """
+    if "bands" not in options:
+        options["bands"] = corpus_bands(docs, text, options.get("level", 3))
     verdict = free_name(docs, "verdict")
     return docs.withColumn(verdict, compression_quality(F.col(text), **options)).where(F.col(verdict)["kept"]).drop(verdict)
 
@@ -129,5 +170,5 @@ def drop_badly_compressing(docs: DataFrame, text: str = "text", **options) -> Da
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, compression ratios, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    q = docs.select("doc_id", compression_quality(F.col("text")).alias("q"))
+    q = docs.select("doc_id", compression_quality(F.col("text"), corpus_bands(docs)).alias("q"))
     return q.select("doc_id", *(F.col("q")[c].alias(c) for c, _ in _FIELDS[:6]), F.col("q")["kept"].alias("kept"), F.col("q")["ratio"].alias("ratio"), F.col("q")["odd_chunk_share"].alias("odd_chunk_share"))

@@ -61,6 +61,18 @@ def test_repetitive_and_random_texts_go_and_columns_stay(spark):
     assert compression.drop_badly_compressing(df.limit(0)).count() == 0
 
 
+def test_hash_lists_and_symbol_noise_go(spark, data_root):
+    """Hashes and symbols made up for the test, among documents; the bands for any corpus let them pass."""
+    r = random.Random(3)
+    hashes = ["\n".join(f"{r.getrandbits(256):064x}" for _ in range(n)) for n in (70, 100, 400, 2_000)]
+    noise = [" ".join("".join(r.choice("#*$%") for _ in range(8)) for _ in range(n)) for n in (600, 800)]
+    junk = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(hashes + noise)], "doc_id bigint, text string")
+    assert junk.select(compression.compression_quality(F.col("text")).alias("q")).where("q.kept").count() == 6
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    kept = compression.drop_badly_compressing(docs.union(junk)).agg(F.count_if(F.col("doc_id") < 0), F.count_if(F.col("doc_id") >= 0)).first()
+    assert kept[0] == 0 and kept[1] > 0.8 * docs.count()
+
+
 def test_languages_on_held_out_documents(spark, medium_dir):
     found = language.document_languages(spark, medium_dir).where("held_out").join(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = found.where("lang_pred != 'und'").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
