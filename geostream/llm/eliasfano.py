@@ -75,14 +75,25 @@ class EliasFano:
         upper = self._select(index, ones, False) - index
         return (upper.astype(np.uint64) << np.uint64(self.bits)) | self._lows(index)
 
+    def values(self) -> np.ndarray:
+        """The whole sequence."""
+        index = np.arange(self.n)
+        upper = np.flatnonzero(np.unpackbits(np.ascontiguousarray(self.high).view(np.uint8), bitorder="little")) - index
+        return (upper.astype(np.uint64) << np.uint64(self.bits)) | self._lows(index)
+
     def rank(self, values: np.ndarray) -> np.ndarray:
         """How many numbers of the sequence are smaller than each of ``values`` (unsigned)."""
+        return self._search(values)[0]
+
+    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each of ``values``, and whether the sequence has it."""
         upper = np.minimum(values >> np.uint64(self.bits), np.uint64(self.top + 1)).astype(np.int64)
         inside = upper <= self.top
         ends = self._select(np.where(inside, upper, self.top), self.zeros, True) - np.where(inside, upper, self.top)
         starts = self._select(np.maximum(np.where(inside, upper, self.top) - 1, 0), self.zeros, True) - np.maximum(upper - 1, 0) if self.n else ends
         low_end = np.where(inside & (upper > 0), starts, np.where(inside, 0, self.n))
         high_end = np.where(inside, ends, self.n)
+        last = high_end.copy()
         wanted = values & np.uint64((1 << self.bits) - 1)
         open_ = np.flatnonzero(low_end < high_end)  # successor search among the numbers with the same high bits
         while len(open_):
@@ -91,13 +102,12 @@ class EliasFano:
             low_end[open_[less]] = middle[less] + 1
             high_end[open_[~less]] = middle[~less]
             open_ = open_[low_end[open_] < high_end[open_]]
-        return low_end
+        found = np.flatnonzero(low_end < last)  # the numbers from here on have the same high bits
+        same = np.zeros(len(values), bool)
+        same[found] = inside[found] & (self._lows(low_end[found]) == wanted[found])
+        return low_end, same
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The first index of each of ``values``, or -1."""
-        at = self.rank(values)
-        inside = np.flatnonzero(at < self.n)
-        found = np.full(len(values), -1, np.int64)
-        same = inside[self.get(at[inside]) == values[inside]]
-        found[same] = at[same]
-        return found
+        at, same = self._search(values)
+        return np.where(same, at, -1)

@@ -12,12 +12,13 @@ its discounted probability, quantised. Tasks map the files and read the pages th
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +33,17 @@ from geostream.sources.tables import read_table
 SHARD_BYTES = 64_000_000
 #: Texts are counted and scored in chunks of about so many bytes.
 CHUNK_BYTES = 8_000_000
+#: Back-off weights are worked out for so many contexts at a time.
+RESTS_AT_ONCE = 1_000_000
 #: There are more triples than pairs or words: so many shards of them for each shard of the others.
 TRIPLE_SHARDS = 4
 DISCOUNT = 0.75
 #: Quantised probabilities are so many steps apart per power of ten.
 STEPS = 4_096
+_POWERS = 10.0 ** (np.arange(1 << 16) / -STEPS)
 END = b" "  # can't be a word
 _SCORES = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+_STORED = pa.schema([("shard", pa.int64()), ("path", pa.string()), ("n", pa.int64()), ("tokens", pa.int64()), ("once", pa.int64()), ("least", pa.decimal128(20))])
 _BLOB = "shard int, keys binary, counts binary"
 
 
@@ -47,43 +52,47 @@ class Shard(NamedTuple):
     first: int  # number of the shard's first entry in its level
     n: int
     tokens: int  # in the shards before this one
+    least: int  # its first key
 
 
 class Trie(NamedTuple):
     words: list[Shard]
     pairs: list[Shard]
     triples: list[Shard]
+    rests: tuple[list[str], ...]  # for words and pairs: a file for each shard, with what each entry leaves to shorter contexts
     n_words: int
     tokens: int
     texts: int
     once: int  # words that were seen once
 
 
-def chunks(parts: Iterator[pa.Array]) -> Iterator[list[bytes]]:
-    """Texts in UTF-8 (null: empty), some at a time."""
+def chunks(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts (null: empty), some at a time."""
     for part in parts:
-        own, size = [], 0
-        for x in part.cast(pa.binary()):
-            own.append(x.as_buffer().to_pybytes() if x.is_valid else b"")
-            size += len(own[-1])
-            if size > CHUNK_BYTES:
-                yield own
-                own, size = [], 0
-        if own:
-            yield own
-
-
-def tokens_of(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(part), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1, len(part)]
+        yield from (pc.fill_null(part.slice(a, b - a), "") for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def tokens_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     """Distinct tokens, how often each occurs, all tokens in order as indexes of them, and where each text starts."""
-    tokens: list[bytes] = []
-    starts = np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        starts[i] = len(tokens)
-        tokens += text.lower().split()  # of bytes: A-Z, and ASCII white space
-        tokens.append(END)
-    counts = Counter(tokens)
-    index = dict(zip(counts, range(len(counts))))
-    return list(counts), np.fromiter(counts.values(), np.int64, len(counts)), np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens)), starts
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    text = pc.list_parent_indices(words).to_numpy()
+    coded = words.flatten().dictionary_encode()
+    names, codes = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
+    if b"" in names:  # before the first word, or after the last one; it becomes the end of a text
+        full = codes != names.index(b"")
+        text, codes = text[full], codes[full]
+        names[names.index(b"")] = END
+    else:
+        names.append(END)
+    sizes = np.bincount(text, minlength=len(texts)) + 1
+    ends = np.cumsum(sizes)
+    order = np.full(ends[-1] if len(ends) else 0, names.index(END), np.int64)
+    inside = np.ones(len(order), bool)
+    inside[ends - 1] = False
+    order[inside] = codes
+    return names, np.bincount(order, minlength=len(names)), order, ends - sizes
 
 
 def hashes_of(words: list[bytes]) -> np.ndarray:
@@ -103,8 +112,8 @@ def _blobs(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Recor
     names, first = np.unique(shards, return_index=True)
     ends = np.append(first[1:], len(keys))
     small = counts.astype(np.uint32) if not len(counts) or counts.max() < 1 << 32 else counts
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), cut(keys), cut(small)], ["shard", "keys", "counts"])
+    cut = lambda x, pack: pa.array([pack(x[a:b]).tobytes() for a, b in zip(first, ends)], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), cut(keys, EliasFano.encode), cut(small, np.asarray)], ["shard", "keys", "counts"])
 
 
 def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], shard_of, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
@@ -128,8 +137,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.nd
     for batch in batches:
         for s, k, c in zip(*(batch.column(i).to_pylist() for i in range(3))):
             shard = s
-            keys.append(np.frombuffer(k, np.uint64))
-            counts.append(np.frombuffer(c, np.uint32 if len(c) < len(k) else np.int64).astype(np.int64))
+            keys.append(EliasFano(np.frombuffer(k, np.uint64)).values())
+            counts.append(np.frombuffer(c, np.uint32 if len(c) < 8 * len(keys[-1]) else np.int64).astype(np.int64))
     return (shard, *summed(np.concatenate(keys), np.concatenate(counts))) if keys else (shard, np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
@@ -201,8 +210,9 @@ def shard_of_next(keys: np.ndarray, before: WordLevel | NextLevel, shards: int)
 class NextLevel:
     """Discounted probabilities of words after a context, which is an entry of the level ``before``."""
 
-    def __init__(self, trie: Trie, shards: list[Shard], before: WordLevel | NextLevel) -> None:
+    def __init__(self, trie: Trie, shards: list[Shard], before: WordLevel | NextLevel, rests: list[str] | None = None) -> None:
         self.trie, self.shards, self.before, self.parts = trie, shards, before, []
+        self.rests = [_mapped(path).view(np.uint16) for path in rests or []]
         for shard in shards:
             data = _mapped(shard.path) if shard.n else np.concatenate([EliasFano.encode(np.zeros(0, np.uint64))] * 2)
             keys = EliasFano(data)
@@ -210,13 +220,18 @@ class NextLevel:
             self.parts.append((keys, totals, data[keys.size + totals.size :].view(np.uint16)))
         self.contexts = shards[-1].first + shards[-1].n
         self.firsts = np.array([s.first for s in shards] + [self.contexts])
+        self.least = np.array([s.least for s in shards], np.uint64)
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard that has each key, if any has."""
+        return np.maximum(np.searchsorted(self.least, keys, "right") - 1, 0)
 
     def pointers(self, contexts: np.ndarray) -> np.ndarray:
         """Where the successors of each context start among all entries."""
         keys = contexts.astype(np.uint64) * np.uint64(self.trie.n_words)
         out = np.full(len(keys), self.contexts, np.int64)
         inside = np.flatnonzero(contexts < self.before.contexts)
-        shards = shard_of_next(keys[inside], self.before, len(self.parts))
+        shards = self.shard_of(keys[inside])
         for s in np.unique(shards):
             own = inside[shards == s]
             out[own] = self.parts[s][0].rank(keys[own]) + self.shards[s].first
@@ -224,11 +239,22 @@ class NextLevel:
 
     def rest(self, contexts: np.ndarray) -> np.ndarray:
         """The share that each context leaves to the level before."""
-        return DISCOUNT * (self.pointers(contexts + 1) - self.pointers(contexts)) / (self.before.totals(contexts + 1) - self.before.totals(contexts))
+        out, shards = np.zeros(len(contexts)), np.minimum(np.searchsorted(self.before.firsts, contexts, "right"), len(self.rests)) - 1
+        for s in np.unique(shards):
+            own = np.flatnonzero(shards == s)
+            out[own] = _POWERS[self.rests[s][contexts[own] - self.before.firsts[s]]]
+        return out
+
+    def rest_steps(self, contexts: np.ndarray) -> np.ndarray:
+        """The same from the numbers of their successors and tokens, quantised, before it is stored."""
+        successors = self.pointers(contexts + 1) - self.pointers(contexts)
+        seen = self.before.totals(contexts + 1) - self.before.totals(contexts)
+        # A context that nothing follows, such as the end of a text, is never asked for.
+        return np.round(-np.log10(np.maximum(DISCOUNT * successors, 1e-9) / np.maximum(seen, 1)) * STEPS).clip(0, 65_535).astype(np.uint16)
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each entry, -1 if unseen."""
-        out, shards = np.full(len(keys), -1, np.int64), shard_of_next(keys, self.before, len(self.parts))
+        out, shards = np.full(len(keys), -1, np.int64), self.shard_of(keys)
         for s in np.unique(shards):
             own = np.flatnonzero(shards == s)
             at = self.parts[s][0].find(keys[own])
@@ -249,7 +275,7 @@ class NextLevel:
         out, shards = np.zeros(len(numbers)), np.searchsorted(self.firsts, numbers, "right") - 1
         for s in np.unique(shards[numbers >= 0]):
             own = np.flatnonzero((shards == s) & (numbers >= 0))
-            out[own] = 10.0 ** (self.parts[s][2][numbers[own] - self.firsts[s]] / -STEPS)
+            out[own] = _POWERS[self.parts[s][2][numbers[own] - self.firsts[s]]]
         return out
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
@@ -293,21 +319,25 @@ def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: i
         if len(keys):
             totals = np.concatenate([[0], np.cumsum(counts)])
             path = _store(folder, EliasFano.encode(keys), EliasFano.encode(totals))
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(totals[-1]), "once": int((counts == 1).sum())}])
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(totals[-1]), "once": int((counts == 1).sum()), "least": Decimal(int(keys[0]))}], _STORED)
 
-    stored = "shard bigint, path string, n bigint, tokens bigint, once bigint"
+    stored = "shard bigint, path string, n bigint, tokens bigint, once bigint, least decimal(20)"
 
     def level(found: list, shards: int) -> list[Shard]:
         by, out, first, tokens = {r["shard"]: r for r in found}, [], 0, 0
         for s in range(shards):
             r = by.get(s)
-            out.append(Shard(r["path"] if r else "", first, r["n"] if r else 0, tokens))
+            out.append(Shard(r["path"] if r else "", first, r["n"] if r else 0, tokens, int(r["least"]) if r else 0))
             first, tokens = first + (r["n"] if r else 0), tokens + (r["tokens"] if r else 0)
+        least = (1 << 64) - 1
+        for s in reversed(range(shards)):  # an empty shard begins where the next one does
+            least = out[s].least if out[s].n else least
+            out[s] = out[s]._replace(least=least)
         return out
 
     found = rows.mapInArrow(count_words, _BLOB).repartitionById(shards, F.col("shard")).mapInArrow(store_words, stored).collect()
     n_words, tokens = sum(r["n"] for r in found), sum(r["tokens"] for r in found)
-    trie = Trie(level(found, shards), [], [], n_words, tokens, rows.count(), sum(r["once"] for r in found))
+    trie = Trie(level(found, shards), [], [], ([], []), n_words, tokens, rows.count(), sum(r["once"] for r in found))
     if not tokens:
         return trie
 
@@ -339,14 +369,34 @@ def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: i
                 steps = np.concatenate([steps, np.zeros(-len(steps) % 4, np.uint16)])
                 totals = np.zeros(0, np.int64) if trie.pairs else np.concatenate([[0], np.cumsum(counts)])  # no level follows the triples
                 path = _store(folder, EliasFano.encode(keys), EliasFano.encode(totals), steps.view(np.uint64))
-                yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(counts.sum()), "once": 0}])
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n": len(keys), "tokens": int(counts.sum()), "once": 0, "least": Decimal(int(keys[0]))}], _STORED)
 
         return level(rows.mapInArrow(count_keys, _BLOB).repartitionById(shards, F.col("shard")).mapInArrow(store_keys, stored).collect(), shards)
 
+    def store_rests(trie: Trie) -> list[str]:
+        """Write what each entry of the words, or of the pairs once there are triples, leaves to shorter contexts."""
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last = WordLevel(trie)
+            for shards in [trie.pairs, trie.triples] if trie.triples else [trie.pairs]:
+                last = NextLevel(trie, shards, last)
+            ends = [*last.before.firsts[1:-1], last.before.contexts]  # the start of a text comes after the last word
+            for s in (s for batch in batches for s in batch.column(0).to_pylist()):
+                blocks = range(last.before.firsts[s], ends[s], RESTS_AT_ONCE)
+                steps = [last.rest_steps(np.arange(a, min(a + RESTS_AT_ONCE, ends[s]))) for a in blocks]
+                steps = np.concatenate([*steps, np.zeros(4 - sum(map(len, steps)) % 4, np.uint16)])
+                yield pa.RecordBatch.from_pylist([{"shard": s, "path": _store(folder, steps.view(np.uint64))}])
+
+        n = len(trie.pairs if trie.triples else trie.words)
+        found = rows.sparkSession.range(0, n, 1, n).mapInArrow(store, "shard bigint, path string").collect()
+        return [r["path"] for r in sorted(found)]
+
     trie = trie._replace(pairs=next_level(trie, shards))
     if (trie.pairs[-1].first + trie.pairs[-1].n) * n_words >= 1 << 64:
         raise OverflowError("too many pairs and words to number their triples in 64 bits")
-    return trie._replace(triples=next_level(trie, shards * TRIPLE_SHARDS))
+    after_words = store_rests(trie)
+    trie = trie._replace(triples=next_level(trie, shards * TRIPLE_SHARDS))
+    return trie._replace(rests=(after_words, store_rests(trie)))
 
 
 class Scorer:
@@ -359,11 +409,11 @@ class Scorer:
 
     def __init__(self, trie: Trie) -> None:
         self.trie, self.words = trie, WordLevel(trie)
-        self.pairs = NextLevel(trie, trie.pairs, self.words) if trie.pairs else None
-        self.triples = NextLevel(trie, trie.triples, self.pairs) if trie.pairs else None
+        self.pairs = NextLevel(trie, trie.pairs, self.words, trie.rests[0]) if trie.pairs else None
+        self.triples = NextLevel(trie, trie.triples, self.pairs, trie.rests[1]) if trie.pairs else None
         self.new = min(0.5, max(trie.once, 1) / (trie.tokens + 1))
 
-    def score(self, texts: list[bytes]) -> list[np.ndarray]:
+    def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Tokens, known tokens, add-one score and model score of each text."""
         t = self.trie
         names, _, order, starts = tokens_of(texts)
@@ -389,8 +439,7 @@ class Scorer:
         """Probabilities of tokens after their contexts (-1: unseen, ``lower`` stays), and the numbers of their entries."""
         out, numbers = lower.copy(), np.full(len(own), -1, np.int64)
         after_known = np.flatnonzero(before >= 0)
-        contexts, which = np.unique(before[after_known], return_inverse=True)
-        out[after_known] *= level.rest(contexts)[which]
+        out[after_known] *= level.rest(before[after_known])
         both = after_known[own[after_known] >= 0]
         keys, back = np.unique(before[both].astype(np.uint64) * np.uint64(self.trie.n_words) + own[both].astype(np.uint64), return_inverse=True)
         found = level.numbers(keys)
