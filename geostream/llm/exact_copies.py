@@ -59,7 +59,9 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pre
     rows = spark.read.parquet(f"{folder}/rows")
 
     name = F.struct(F.col(who + "id"), F.col(row))
-    groups = rows.where(F.col(digest).isNotNull()).groupBy(digest).agg(F.max(name).alias(who), F.count(F.lit(1)).alias("group_size"))
+    found = rows.where(F.col(digest).isNotNull()).groupBy(digest).agg(F.max(name).alias(who), F.count(F.lit(1)).alias("group_size"))
+    found.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")  # read anew, so that Spark can split a large group's rows in the join
     copies = rows.where(F.col(digest).isNotNull()).join(groups, digest)
     copies = copies.select(*carried, F.col(who)[who + "id"].alias("keep_id"), "group_size", (F.col(who)[row] == F.col(row)).alias("kept"))
     single = rows.where(F.col(digest).isNull()).select(*carried, F.col(who + "id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
