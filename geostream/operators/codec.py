@@ -78,7 +78,7 @@ def decode_flagged(
     schema = T.StructType(list(base.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
     text = payload_text(value)
     rec = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    blank_only = (F.length(text) > 0) & (F.trim(text) == "")
+    blank_only = text.rlike(r"\A\s+\z")
     corrupt = F.col(_CORRUPT).isNotNull() | F.coalesce(F.col("__blank"), F.lit(False))
     return (
         df.select(*keep, text.alias("__text"), blank_only.alias("__blank"), F.inline(F.array(rec)))

@@ -21,6 +21,9 @@ GOOD = (
 CASES = [
     (GOOD, "a", 1.5, 4.0, False),
     ('{"id": "a", "latitude": 1.5}', "a", 1.5, None, False),
+    ("  ", None, None, None, True),
+    ("\n", None, None, None, True),
+    (" \t\r\n", None, None, None, True),
     ('{"id": "a", "latitude": null, "speed": 2}', "a", None, 2.0, False),
     ('{"id": "a", "latitude": 1.5, "speed": 2, "extra": 1}', "a", 1.5, 2.0, False),
     ('{"id": "a", "latitude": "fast", "speed": 2}', "a", None, 2.0, True),
