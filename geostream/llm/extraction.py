@@ -26,6 +26,8 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTAINERS = frozenset("article body div main section td".split())
+#: Elements that can stand in a page's head; any other one ends it.
+HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: A new block ends an open paragraph; an item, row or cell ends the one before it.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SKIPPED = frozenset("aside button canvas dialog footer form head header iframe menu nav noscript object select svg template".split())
@@ -52,8 +54,6 @@ _ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 _UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _END_NUMBER = re.compile(r"[-_]?\d+$")
 SHOWN, DOUBTFUL, NEVER = range(3)
-#: An article's container has at least this share of the text that isn't skipped.
-NEARLY_ALL = 0.99
 
 
 def _label(tag: str, attributes: str) -> tuple[str, int]:
@@ -116,6 +116,10 @@ def text_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
             if k >= 0:
                 del open_tags[k:]
             continue
+        if tag not in HEAD:
+            head = next((i for i, t in enumerate(open_tags) if t[0] == "head"), -1)
+            if head >= 0:
+                del open_tags[head:]
         ends = SIBLINGS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] in ends:
@@ -146,7 +150,7 @@ def text_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
 
 
 def best_path(blocks: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
-    """The path of the lowest container with nearly all of the text; an article or main part around most text comes before it."""
+    """The path of the lowest container with all of the text; an article or main part around most text comes before it."""
     own: dict[tuple[str, ...], int] = {}
     for text, path in blocks:
         own[path] = own.get(path, 0) + len(text)
@@ -159,38 +163,50 @@ def best_path(blocks: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
     for path, n in own.items():
         for i in range(len(path) + 1):
             held[path[:i]] = held.get(path[:i], 0) + n
-    return max((p for p, n in held.items() if n >= NEARLY_ALL * held[()]), key=len, default=())
+    return max((p for p, n in held.items() if n == held[()]), key=len, default=())
+
+
+def text_below(blocks: list[tuple[str, tuple[str, ...]]], path: tuple[str, ...]) -> str:
+    """The blocks in all containers with this path, one line each."""
+    return "\n".join(t for t, p in blocks if p[: len(path)] == path)
 
 
 def container_vote(html: Column) -> Column:
-    """The path (labels joined by spaces, which none of them has) of the best container of each whole page; null for pages without text."""
+    """A struct of the path (labels joined by spaces, which none of them has) and the ``chars`` of the best container of each whole page; null for pages without text."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<path:string,chars:bigint>")
     def vote(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.array([" ".join(best_path(text_blocks(p.as_py()))) or None if p.is_valid else None for p in part], pa.string())
+            found = []
+            for page in part:
+                blocks = text_blocks(page.as_py() or "")
+                path = best_path(blocks)
+                found.append({"path": " ".join(path), "chars": len(text_below(blocks, path))} if path else None)
+            yield pa.array(found, pa.struct([("path", pa.string()), ("chars", pa.int64())]))
 
     return vote(html)
 
 
-def text_at(html: Column, path: Column) -> Column:
-    """The text of all containers of each page with the given path; of its own best container if it has none such."""
+def text_at(html: Column, path: Column, usual: Column) -> Column:
+    """The text of all containers of each page with the given path.
+
+    A page that has little there, under half of the ``usual`` length and under
+    half of its own text, isn't like its host's others: its own best container counts.
+    """
 
     @F.arrow_udf("string")
-    def extract(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, paths in parts:
+    def extract(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pages, paths, lengths in parts:
             found = []
-            for page, wanted in zip(pages, paths):
+            for page, wanted, length in zip(pages, paths, lengths):
                 blocks = text_blocks(page.as_py() or "")
-                want = tuple((wanted.as_py() or "").split(" "))
-                own = [t for t, p in blocks if p[: len(want)] == want]
-                if not own:
-                    want = best_path(blocks)
-                    own = [t for t, p in blocks if p[: len(want)] == want]
-                found.append("\n".join(own))
+                text = text_below(blocks, tuple((wanted.as_py() or "").split(" ")))
+                if not text or 2 * len(text) < min(length.as_py() or 0, sum(len(t) for t, _ in blocks)):
+                    text = text_below(blocks, best_path(blocks))
+                found.append(text)
             yield pa.array(found, pa.string())
 
-    return extract(html, path)
+    return extract(html, path, usual)
 
 
 def extract_text(pages: DataFrame, column: str = "text", url: str = "url", html: str = "html") -> DataFrame:
@@ -200,16 +216,18 @@ def extract_text(pages: DataFrame, column: str = "text", url: str = "url", html:
     and white space made single. Pages without a url count as one host. A column
     that has the new one's name gives way to it.
     """
-    host, path, votes = (free_name(pages, x) for x in ("host", "path", "votes"))
+    host, path, votes, usual = (free_name(pages, x) for x in ("host", "path", "votes", "usual"))
     own_host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.withColumn(host, own_host)
-    counted = rows.select(host, container_vote(F.col(html)).alias(path)).where(F.col(path).isNotNull()).groupBy(host, path).agg(F.count(F.lit(1)).alias(votes))
-    winners = counted.groupBy(host).agg(F.min_by(path, F.struct(-F.col(votes), F.col(path))).alias(path))
+    voted = rows.select(host, container_vote(F.col(html)).alias(path)).where(F.col(path).isNotNull()).select(host, f"{path}.*")
+    counted = voted.groupBy(host, "path").agg(F.count(F.lit(1)).alias(votes), F.percentile_approx("chars", 0.5).alias(usual))
+    best = F.min_by(F.struct(F.col("path").alias(path), usual), F.struct(-F.col(votes), "path"))
+    winners = counted.groupBy(host).agg(best.alias("best")).select(host, "best.*")
     # One row for each host. Read from a file its size is known, so Spark sends it to the pages instead of dealing them by host.
     found = f"{run_folder(pages.sparkSession, 'host-paths')}/paths"
     winners.write.parquet(found)
     winners = pages.sparkSession.read.parquet(found)
-    return rows.join(winners, host, "left").withColumn(column, text_at(F.col(html), F.col(path))).drop(host, path)
+    return rows.join(winners, host, "left").withColumn(column, text_at(F.col(html), F.col(path), F.col(usual))).drop(host, path, usual)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
