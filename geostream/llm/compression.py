@@ -3,7 +3,7 @@
 Repetitive text (the same words, lines or passages again and again) compresses
 too well; keys, hashes and encoded data hardly compress at all. How well prose
 compresses depends on its length and on the corpus, so every length has its own band of
-accepted ratios, which follows from the corpus where it has enough texts. The whole text is measured, and each fixed chunk of it, which finds a
+accepted ratios, which follows from the corpus the more texts it has. The whole text is measured, and each fixed chunk of it, which finds a
 long stretch of junk inside a text that looks normal on the whole.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from geostream.llm.frames import free_name
 from geostream.sources.tables import read_table
 
-#: (from so many UTF-8 bytes, least ratio, greatest ratio) of raw to compressed size, for lengths of which a corpus has few texts.
+#: (from so many UTF-8 bytes, least ratio, greatest ratio) of raw to compressed size, for prose in general.
 PROSE_BANDS = (
     (0, 0.0, 2.5),
     (256, 1.1, 2.5),
@@ -31,8 +31,8 @@ PROSE_BANDS = (
     (16_384, 1.6, 3.3),
     (65_536, 1.7, 3.8),
 )
-#: A length class needs so many different texts for a band of its own.
-LEAST_TEXTS = 100
+#: In the band of a length class, the limits for prose count like so many texts beside the corpus's own.
+PRIOR_TEXTS = 100
 #: A band ends three interquartile ranges beyond the quartiles, but not closer to the median than this share of it.
 LEAST_MARGIN = 0.1
 CHUNK_BYTES = 4_096
@@ -77,8 +77,10 @@ def corpus_bands(docs: DataFrame, text: str = "text", level: int = 3) -> list[tu
     """Bands from the ratios of all texts, two length classes for each doubling of the size.
 
     Texts of the same size and ratio count once, so copies don't narrow a band.
-    A class with few texts has the band of :data:`PROSE_BANDS`, but at least the
-    lower limit of the shorter texts, since longer texts compress better.
+    The limits of :data:`PROSE_BANDS` are mixed in with the weight of a fixed
+    number of texts, so they fade as a class fills, and no single text changes a
+    band at once. The lower limit of shorter texts takes their place where it is
+    higher, since longer texts compress better.
     """
 
     @F.arrow_udf("double")
@@ -90,17 +92,18 @@ def corpus_bands(docs: DataFrame, text: str = "text", level: int = 3) -> list[tu
 
     sizes = docs.select(F.octet_length(text).alias("size"), F.round(ratio(F.col(text)), 2).alias("ratio")).where("size > 0").distinct()
     classes = sizes.groupBy(F.floor(2 * F.log2("size")).alias("k")).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("q"))
-    found = {r["k"]: r["q"] for r in classes.where(F.col("n") >= LEAST_TEXTS).collect()}
+    found = {r["k"]: (r["n"] / (r["n"] + PRIOR_TEXTS), r["q"]) for r in classes.collect()}
     bands, least = [(0, *PROSE_BANDS[0][1:])], 0.0
     for k in range(2, 63):
         start = math.ceil(2 ** (k / 2))
         low, high = next((lo, hi) for at, lo, hi in reversed(PROSE_BANDS) if start >= at)
+        low = max(low, least)
         if k in found:
-            first, middle, third = found[k]
-            low = min(first - 3 * (third - first), middle * (1 - LEAST_MARGIN))
-            high = max(third + 3 * (third - first), middle * (1 + LEAST_MARGIN))
-            least = low
-        bands.append((start, max(low, least), high))
+            share, (first, middle, third) = found[k]
+            low += share * (min(first - 3 * (third - first), middle * (1 - LEAST_MARGIN)) - low)
+            high += share * (max(third + 3 * (third - first), middle * (1 + LEAST_MARGIN)) - high)
+        least = low
+        bands.append((start, low, high))
     return bands
 
 
