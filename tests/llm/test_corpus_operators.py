@@ -149,3 +149,26 @@ def test_shards_are_even_whole_and_repeatable(spark, scratch):
     assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.15
     assert sharding.write_shards(df.limit(0), f"{scratch}/none").count() == 0
     assert sharding.write_shards(df.limit(3), f"{scratch}/few").count() == 3
+
+
+def test_shards_keep_the_order_of_stored_rows(spark, scratch):
+    spark.range(1_000).select(F.col("id").alias("doc_id"), F.lit("text " * 20).alias("text"), F.lit(1).alias("place")).repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/in")
+    docs = spark.read.parquet(f"{scratch}/in")
+    for parts in (10_000, 3):  # a task for each bucket, and several buckets a task
+        sharding.MOST_PARTS, before = parts, sharding.MOST_PARTS
+        try:
+            got = sharding.write_shards(docs, f"{scratch}/out{parts}", shards=5, keep_order=True, bucket_bytes=11_600).orderBy("shard", "slot").collect()
+        finally:
+            sharding.MOST_PARTS = before
+        ids = [r["doc_id"] for r in got]
+        assert sorted(ids) == list(range(1_000)) and ids != sorted(ids)
+        assert max(abs(i - at) for at, i in enumerate(ids)) <= 100  # nobody leaves its bucket of 100 rows
+        assert [r["slot"] for r in got] == list(range(200)) * 5
+
+
+def test_several_buckets_in_a_task_hold_all_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sharding, "MOST_PARTS", 2)
+    docs = spark.createDataFrame([(i, None if i % 5 == 0 else "x" * (i % 90)) for i in range(500)], "doc_id bigint, text string")
+    got = sharding.write_shards(docs, f"{scratch}/shards", shards=3, bucket_bytes=1_000).orderBy("shard", "slot").collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(500))
+    assert [(r["shard"], r["slot"]) for r in got] == [(s, k) for s, n in enumerate([167, 167, 166]) for k in range(n)]
