@@ -40,8 +40,8 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal the documents into shuffled shards of equal row counts."""
-    return write_shards(docs, f"{run_folder(spark, 'corpus')}/shards")
+    """Deal the documents into shards of equal row counts, shuffled within stretches, so that shards read in turn keep the mix."""
+    return write_shards(docs, f"{run_folder(spark, 'corpus')}/shards", keep_order=bool(docs.inputFiles()))
 
 
 STAGES = [
