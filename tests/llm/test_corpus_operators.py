@@ -172,3 +172,26 @@ def test_several_buckets_in_a_task_hold_all_rows(spark, scratch, monkeypatch):
     got = sharding.write_shards(docs, f"{scratch}/shards", shards=3, bucket_bytes=1_000).orderBy("shard", "slot").collect()
     assert sorted(r["doc_id"] for r in got) == list(range(500))
     assert [(r["shard"], r["slot"]) for r in got] == [(s, k) for s, n in enumerate([167, 167, 166]) for k in range(n)]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_tiles_by_length_are_the_same(seed):
+    r = random.Random(seed)
+    item, text = (np.array([r.choice([1, 2, 3]) for _ in range(n)], np.uint64) for n in (r.randint(2, 20), r.randint(2, 40)))
+    pairs = [(i, j) for i in range(len(text) - 1) for j in range(len(item) - 1) if (text[i : i + 2] == item[j : j + 2]).all()]
+    want = decontamination.tiles(*np.array(pairs, np.int64).reshape(-1, 2).T, 2, len(item)) if pairs else []
+    assert decontamination.tiles_by_length(text, item, 2) == want
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    items = spark.createDataFrame([(1, "Prague spring"), (2, "yes"), (None, "unnamed test item here"), (3, "日本の首都は東京です")], "item_id bigint, text string")
+    docs = [(1, "In the Prague Spring of 1968"), (2, "yes, of course"), (3, "Yes!"), (4, "an unnamed test item here"), (5, "問題：日本の首都は東京です。"), (6, "spring in Prague")]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(df, items).collect()) == [(1, 1), (3, 2), (5, 3)]
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaking(df, items).collect()) == [2, 6]
+
+
+def test_repetitive_texts_finish():
+    item = "again " * 1_600
+    found = decontamination.ItemIndex([(1, item)], 5).matches("again " * 1_000_000, 0.5)
+    assert found == [(1, 1.0, 1, 1_600)]
