@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Two lexical transducers turn words into classes: insults and threats, with a
-weight for each word. Three more read the classes of a clause and change the
-weight of what follows: a target ("you", "they") raises it, a negation and
-reported speech ("he said") lower it. They are composed into one machine, so a
-clause is scored in one pass, and a single word counts by the clause it stands
-in. The lexicon's words and weights are learned from labelled texts.
+A lexical transducer reads the letters of a word and gives its class: an insult
+or a threat, with a weight, in any of its inflected forms. A second one reads a
+clause from its end and marks insults and threats that a target ("you", "they")
+follows. Three more read it from its start and change the weight of what comes
+after a target (more), a negation or reported speech such as "he said" (less).
+These three are composed into one machine, and a single word counts by the clause
+it stands in. Insults, and how much a word weighs, are learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -27,17 +28,26 @@ from geostream.session import run_folder
 from geostream.sources.tables import read_table
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
-CLASSES = (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER)
+AIMED = {INSULT: "aimed insult", THREAT: "aimed threat"}  # with a target after them
+CLASSES = (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, *AIMED.values())
 
 #: Function words of the grammar in English, German, French and Spanish.
 GRAMMAR_WORDS = {
     TARGET: "you your yourself they them he she him her du dich dir dein ihr euch sie tu te toi vous ils elles tú ti vosotros usted ellos ellas",
     NEGATION: "not no never don't isn't aren't nicht kein keine nie ne pas jamais nunca jamás",
     REPORT: "said says called wrote reported quoted sagte nannte schrieb dit écrit appelé dijo llamó escribió",
-    THREAT: "kill hurt destroy beat shoot stab töten schlagen tuer frapper matar golpear",
 }
-#: A threat word weighs so much unless labelled texts say otherwise; without a target it hardly counts.
+#: Threatening verbs of the same languages: stems, and the endings that each may have ("-" is none).
+THREAT_FORMS = (
+    ("kill hurt destroy beat shoot shot stab stabb", "- s ed ing er ers en"),
+    ("töt schlag schläg", "- e st t en et te ten end"),
+    ("tu frapp", "er e es é ée és ent ez ons erai era"),
+    ("mat golpe", "ar o as a an é ó aré ará aron ando ado"),
+)
+#: A threat weighs so much at least, or more if labelled texts say so; without a target it hardly counts.
 THREAT_WEIGHT = 1.0
+#: A target counts for so many words after it and before it.
+TARGET_REACH = 6
 STEM_LENGTHS = (4, 5, 6)
 #: About so many labelled texts of each class are read to learn the lexicon and the scale.
 TEXTS_PER_LABEL = 10_000
@@ -74,31 +84,84 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer(tuple(arcs))
 
 
+def clause_parts() -> tuple[Transducer, Transducer, Transducer]:
+    """Target, negation and reported speech, each as a machine of its own."""
+    def both(insult: float, threat: float) -> dict[str, float]:
+        return {INSULT: insult, THREAT: threat, AIMED[INSULT]: insult, AIMED[THREAT]: threat}
+
+    aimed = {AIMED[INSULT]: 1.5, AIMED[THREAT]: 2.0}
+    target = within(TARGET, TARGET_REACH, both(1.5, 2.0), {THREAT: 0.2, **aimed})
+    return target, within(NEGATION, 3, both(0.4, 0.2)), within(REPORT, 12, both(0.5, 0.5))
+
+
 def clause_grammar() -> Transducer:
     """Target, negation and reported speech in one machine."""
-    target = within(TARGET, 6, {INSULT: 1.5, THREAT: 2.0}, {THREAT: 0.2})
-    negation = within(NEGATION, 3, {INSULT: 0.4, THREAT: 0.2})
-    report = within(REPORT, 12, {INSULT: 0.5, THREAT: 0.5})
+    target, negation, report = clause_parts()
     return compose(compose(target, negation), report)
 
 
+def aim(kinds: list[str]) -> list[str]:
+    """The word classes of a clause, read from its end: insults and threats with a target after them are marked."""
+    out, left = kinds.copy(), 0
+    for i in range(len(kinds) - 1, -1, -1):
+        if kinds[i] == TARGET:
+            left = TARGET_REACH
+        elif left:
+            out[i], left = AIMED.get(kinds[i], kinds[i]), left - 1
+    return out
+
+
+class WordTransducer:
+    """Reads a word letter by letter; the state it ends in gives class and weight.
+
+    A word written ``stem*`` stands for all words that begin with the stem. A
+    whole word comes before a stem, a long stem before a short one.
+    """
+
+    def __init__(self) -> None:
+        self.arcs: list[dict[str, int]] = [{}]
+        self.whole: dict[int, tuple[str, float]] = {}
+        self.stems: dict[int, tuple[str, float]] = {}
+
+    def add(self, word: str, kind: str, weight: float) -> None:
+        state = 0
+        for letter in word.rstrip("*"):
+            if letter not in self.arcs[state]:
+                self.arcs[state][letter] = len(self.arcs)
+                self.arcs.append({})
+            state = self.arcs[state][letter]
+        (self.stems if word.endswith("*") else self.whole)[state] = kind, weight
+
+    def read(self, word: str) -> tuple[str, float]:
+        state, found = 0, (OTHER, 0.0)
+        for letter in word:
+            state = self.arcs[state].get(letter)
+            if state is None:
+                return found
+            found = self.stems.get(state, found)
+        return self.whole.get(state, found)
+
+
 class Lexicon(dict):
-    """Class and weight of a word, found by the whole word, then by its longest known stem (written ``stem*``)."""
+    """Class and weight of each word, or no class for the end of a clause."""
 
     def __init__(self, weights: Mapping[str, float]) -> None:
         super().__init__()
-        self.weights = weights
-        self.known = {w: (c, THREAT_WEIGHT if c == THREAT else 0.0) for c, ws in GRAMMAR_WORDS.items() for w in ws.split()}
-        self.known |= {w: (INSULT, x) for w, x in weights.items() if w not in self.known}
-
-    def __missing__(self, word: str) -> tuple[str, float] | None:
+        self.weights, self.words, learned = weights, WordTransducer(), WordTransducer()
+        for w, x in weights.items():
+            learned.add(w, INSULT, x)
+            self.words.add(w, INSULT, x)
+        for stems, endings in THREAT_FORMS:
+            for form in (stem + end.strip("-") for stem in stems.split() for end in endings.split()):
+                self.words.add(form, THREAT, max(THREAT_WEIGHT, learned.read(form)[1]))
+        for kind, words in GRAMMAR_WORDS.items():
+            for w in words.split():
+                self.words.add(w, kind, 0.0)
+
+    def __missing__(self, word: str) -> tuple[str | None, float]:
         if len(self) > 500_000:  # only a memory of earlier answers
             self.clear()
-        found = self.known.get(word)
-        for n in sorted(STEM_LENGTHS, reverse=True):
-            if found is None and len(word) >= n:
-                found = self.known.get(word[:n] + "*")
-        self[word] = found = found or ((None, 0.0) if word[0] in ".!?;:\n" else (OTHER, 0.0))
+        self[word] = found = (None, 0.0) if word[0] in ".!?;:\n" else self.words.read(word)
         return found
 
 
@@ -107,15 +170,18 @@ def clause_scores(text: str, lexicon: Lexicon, grammar: Transducer) -> list[floa
     words = list(map(lexicon.__getitem__, _TOKENS.findall(text.lower())))
     if not any(w for _, w in set(words)):
         return []
-    scores, state, total = [], 0, 0.0
-    for kind, weight in [*words, (None, 0.0)]:
-        if kind is None:
-            if total:
-                scores.append(total)
+    scores, clause = [], []
+    for word in [*words, (None, 0.0)]:
+        if word[0] is not None:
+            clause.append(word)
+            continue
+        if any(w for _, w in clause):
             state, total = 0, 0.0
-        else:
-            state, factor = grammar.arcs[state][kind]
-            total += weight * factor
+            for kind, (_, weight) in zip(aim([k for k, _ in clause]), clause):
+                state, factor = grammar.arcs[state][kind]
+                total += weight * factor
+            scores.append(total)
+        clause = []
     return scores
 
 

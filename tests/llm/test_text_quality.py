@@ -99,7 +99,7 @@ def test_clauses_weigh_words_by_what_stands_around_them():
     assert score("she is not a fool") < 2.0
     assert score("someone called it a fool") == 1.0
     assert score("doltish") == 1.0
-    assert score("i will kill you") < score("you i will kill")
+    assert score("i will kill time") < score("i will kill you") == score("you i will kill")
     assert score("") == score("kind words") == 0.0
 
 
@@ -114,3 +114,47 @@ def test_toxicity_on_held_out_rows_built_here(spark):
     odd = spark.createDataFrame([(None,), ("",)], "text string").select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r["s"] < 0.5 for r in odd)
     assert toxicity.learn_toxicity(df.limit(0), df.limit(0)).weights == {}
+
+
+def test_composed_grammar_equals_its_parts_in_turn():
+    r, parts, whole = random.Random(2), toxicity.clause_parts(), toxicity.clause_grammar()
+    for _ in range(300):
+        kinds = [r.choice(toxicity.CLASSES) for _ in range(r.randint(1, 25))]
+        states, state = [0] * len(parts), 0
+        for kind in kinds:
+            want = 1.0
+            for i, part in enumerate(parts):
+                states[i], factor = part.arcs[states[i]][kind]
+                want *= factor
+            state, got = whole.arcs[state][kind]
+            assert got == pytest.approx(want)
+
+
+def test_threats_count_in_any_form_and_with_the_target_on_either_side():
+    """Threats made up for the test."""
+    lexicon, grammar = toxicity.Lexicon({"stabb*": 3.0, "kil": 9.0}), toxicity.clause_grammar()
+    score = lambda t: sum(toxicity.clause_scores(t, lexicon, grammar))
+    assert score("I killed you") == score("I will kill you") == score("you I will kill") == 2.0
+    assert score("ich töte dich") == score("je te tue") == 2.0
+    assert score("they stabbed him") == 6.0  # a learned weight above the usual one
+    assert score("he said he killed her") < score("he killed her")
+    assert score("a skilled worker") == 0 and score("killing time") == 0.2
+
+
+def test_words_are_read_like_a_table_of_words_and_stems():
+    r = random.Random(4)
+    known = {"".join(r.choice("ab") for _ in range(r.randint(1, 4))) + r.choice(["", "*"]): i + 1.0 for i in range(20)}
+    words = toxicity.WordTransducer()
+    for w, x in known.items():
+        words.add(w, toxicity.INSULT, x)
+    for _ in range(500):
+        w = "".join(r.choice("ab") for _ in range(r.randint(1, 7)))
+        stems = (known[w[:n] + "*"] for n in range(len(w), 0, -1) if w[:n] + "*" in known)
+        assert words.read(w)[1] == known.get(w, next(stems, 0.0))
+
+
+def test_bands_change_little_with_one_text(spark):
+    texts = [(prose(i, 120),) for i in range(130)]
+    before, after = (compression.corpus_bands(spark.createDataFrame(texts[:n], "text string")) for n in (98, 130))
+    for (start, low, high), (_, more, less) in zip(before, after):
+        assert abs(low - more) < 0.15 and abs(high - less) < 0.3, start
