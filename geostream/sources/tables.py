@@ -35,3 +35,12 @@ def topic_transport(spark: SparkSession, data_dir: str) -> Transport:
     if is_folder(spark, path):
         return folder_transport(path)
     return folder_transport(data_dir.rstrip("/"), file_glob=f"{TOPIC_MESSAGES}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream of its files, whether it is one Parquet file or a folder of part files."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from geostream.plans import landed_reports, producer, topic_reports
+from geostream.plans import deliveries, landed_reports, producer, topic_reports
 
 CASES = [
     (topic_reports.payload_text_report, topic_reports.PAYLOAD_TEXT_SQL),
@@ -26,6 +26,7 @@ CASES = [
     (landed_reports.landed_batch_delay, landed_reports.LANDED_BATCH_DELAY_SQL),
     (producer.locations_from_events, producer.LOCATIONS_FROM_EVENTS_SQL),
     (producer.delivery_failure_summary, producer.DELIVERY_FAILURE_SUMMARY_SQL),
+    (deliveries.confirmed_deliveries_stream, deliveries.CONFIRMED_DELIVERIES_SQL),
 ]
 
 
