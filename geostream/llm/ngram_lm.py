@@ -245,10 +245,10 @@ class NextLevel:
             out[own] = _POWERS[self.rests[s][contexts[own] - self.before.firsts[s]]]
         return out
 
-    def rest_steps(self, contexts: np.ndarray) -> np.ndarray:
-        """The same from the numbers of their successors and tokens, quantised, before it is stored."""
-        successors = self.pointers(contexts + 1) - self.pointers(contexts)
-        seen = self.before.totals(contexts + 1) - self.before.totals(contexts)
+    def rest_steps(self, first: int, end: int) -> np.ndarray:
+        """The same for the contexts from ``first`` to before ``end``, quantised, before it is stored."""
+        contexts = np.arange(first, end + 1)
+        successors, seen = np.diff(self.pointers(contexts)), np.diff(self.before.totals(contexts))
         # A context that nothing follows, such as the end of a text, is never asked for.
         return np.round(-np.log10(np.maximum(DISCOUNT * successors, 1e-9) / np.maximum(seen, 1)) * STEPS).clip(0, 65_535).astype(np.uint16)
 
@@ -383,7 +383,7 @@ def build_trie(texts: DataFrame, folder: str, text: str = "text", shard_bytes: i
             ends = [*last.before.firsts[1:-1], last.before.contexts]  # the start of a text comes after the last word
             for s in (s for batch in batches for s in batch.column(0).to_pylist()):
                 blocks = range(last.before.firsts[s], ends[s], RESTS_AT_ONCE)
-                steps = [last.rest_steps(np.arange(a, min(a + RESTS_AT_ONCE, ends[s]))) for a in blocks]
+                steps = [last.rest_steps(a, min(a + RESTS_AT_ONCE, ends[s])) for a in blocks]
                 steps = np.concatenate([*steps, np.zeros(4 - sum(map(len, steps)) % 4, np.uint16)])
                 yield pa.RecordBatch.from_pylist([{"shard": s, "path": _store(folder, steps.view(np.uint64))}])
 
