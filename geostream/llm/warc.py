@@ -29,6 +29,8 @@ LEAST_BYTES = 0
 #: A new archive file is begun after so many bytes.
 FILE_BYTES = 1_000_000_000
 RECORDS = "page_id bigint, url string, record_type string, digest string, payload_bytes bigint, refers_to bigint, payload binary, payload_digest string"
+#: Record ids of responses are UUIDs of page id and payload digest under this name, so a revisit can name its response's record.
+RECORD_NAMES = uuid.UUID("8d2f2a52-5a8e-4d0c-9f0e-3b1f6c7c2a11")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -40,20 +42,21 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
 
 def resolve_revisits(records: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """``records`` with one response for each payload; the rest are revisits of it, without payload.
+    """``records`` with one response for each payload; the rest are revisits of it, without payload but with its url.
 
     Records with payloads under ``least_bytes`` stay as they were, and so does a
     revisit whose response isn't among the records. A null page id comes after
     all others. Of equal records one is the response.
     """
     columns = ["page_id", "url", "record_type", "digest", "payload_bytes", "refers_to", "payload"]
-    small = records.where(F.col("payload_bytes") < least_bytes).select(columns)
+    no_url = F.lit(None).cast("string").alias("refers_url")
+    small = records.where(F.col("payload_bytes") < least_bytes).select(*columns, no_url)
     rows = records.where(F.col("payload_bytes") >= least_bytes).withColumn("who", F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url"))
     full = rows.where("record_type = 'response'")
     # Copies of a payload are dropped before the shuffle, so a page copied everywhere travels once from each task.
     first = full.groupBy("digest").agg(F.min("who").alias("who"), F.max("payload_bytes").alias("payload_bytes"), F.first("payload").alias("payload"))
     nobody = F.lit(None).cast("bigint")
-    responses = first.select("who.page_id", "who.url", F.lit("response").alias("record_type"), "digest", "payload_bytes", nobody.alias("refers_to"), "payload")
+    responses = first.select("who.page_id", "who.url", F.lit("response").alias("record_type"), "digest", "payload_bytes", nobody.alias("refers_to"), "payload", no_url)
 
     # The others need their headers only. Equal headers are counted, and written that often.
     headers = rows.groupBy("digest", "who", "payload_bytes", "record_type", "refers_to").agg(F.count(F.lit(1)).alias("n"))
@@ -61,10 +64,19 @@ def resolve_revisits(records: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
     is_first = F.coalesce((F.col("record_type") == "response") & F.col("who").eqNullSafe(F.col("first")), F.lit(False))
     again = headers.withColumn("n", F.col("n") - is_first.cast("long")).where("n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
     refers = F.when(F.col("first").isNotNull(), F.col("first.page_id")).otherwise(F.col("refers_to"))
-    revisits = again.select("who.page_id", "who.url", F.lit("revisit").alias("record_type"), "digest", "payload_bytes", refers.alias("refers_to"), F.lit(None).cast("binary").alias("payload"))
+    revisits = again.select("who.page_id", "who.url", F.lit("revisit").alias("record_type"), "digest", "payload_bytes", refers.alias("refers_to"), F.lit(None).cast("binary").alias("payload"), F.col("first.url").alias("refers_url"))
     return responses.unionByName(revisits).unionByName(small)
 
 
+def response_id(page_id: int | None, digest: str) -> str:
+    """The record id of the response with this page id and payload."""
+    return f"<urn:uuid:{uuid.uuid5(RECORD_NAMES, f'{page_id} {digest}')}>"
+
+
+def _uri(url: str | None) -> str | None:
+    return None if url is None else quote(url, safe="%/:=&?~#+!$,;'@()*[]")
+
+
 def record_bytes(row: dict, date: str) -> bytes:
     """One WARC/1.1 record with headers of its own."""
     digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
@@ -72,12 +84,15 @@ def record_bytes(row: dict, date: str) -> bytes:
     block = http + (row["payload"] or b"")
     head = {
         "WARC-Type": row["record_type"],
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": response_id(row["page_id"], digest) if row["record_type"] == "response" else f"<urn:uuid:{uuid.uuid4()}>",
         "WARC-Date": date,
         "WARC-Page-ID": row["page_id"],
-        "WARC-Target-URI": None if row["url"] is None else quote(row["url"], safe="%/:=&?~#+!$,;'@()*[]"),
+        "WARC-Target-URI": _uri(row["url"]),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": PROFILE if row["record_type"] == "revisit" else None,
+        "WARC-Refers-To": None if row["refers_to"] is None else response_id(row["refers_to"], digest),
+        "WARC-Refers-To-Target-URI": _uri(row["refers_url"]),
+        "WARC-Refers-To-Date": None if row["refers_url"] is None else date,
         "WARC-Refers-To-Page-ID": row["refers_to"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -108,7 +123,9 @@ def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES)
                     first = next(rows, None) if size < file_bytes else None
             yield pa.RecordBatch.from_arrays([pa.array([f"{path}/{name}"]), pa.array([n], pa.int64())], ["path", "records"])
 
-    records.select("page_id", "url", "record_type", "digest", "payload_bytes", "refers_to", "payload").mapInArrow(write, "path string, records bigint").write.parquet(f"{path}/files")
+    if "refers_url" not in records.columns:
+        records = records.withColumn("refers_url", F.lit(None).cast("string"))
+    records.select("page_id", "url", "record_type", "digest", "payload_bytes", "refers_to", "payload", "refers_url").mapInArrow(write, "path string, records bigint").write.parquet(f"{path}/files")
     return records.sparkSession.read.parquet(f"{path}/files")
 
 
