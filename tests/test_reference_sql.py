@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from geostream.plans import deliveries, landed_reports, producer, topic_reports
+from geostream.plans import deliveries, lag, landed_reports, producer, topic_reports
 
 CASES = [
     (topic_reports.payload_text_report, topic_reports.PAYLOAD_TEXT_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (producer.locations_from_events, producer.LOCATIONS_FROM_EVENTS_SQL),
     (producer.delivery_failure_summary, producer.DELIVERY_FAILURE_SUMMARY_SQL),
     (deliveries.confirmed_deliveries_stream, deliveries.CONFIRMED_DELIVERIES_SQL),
+    (lag.consumer_lag_hourly, lag.CONSUMER_LAG_HOURLY_SQL),
 ]
 
 
