@@ -61,26 +61,20 @@ class EliasFano:
             at += np.uint64(width) * on
         return word * 64 + at.astype(np.int64)
 
-    def _ones_before(self, at: np.ndarray) -> np.ndarray:
-        """How many bits before each position are 1 without a 0 between."""
-        word, shift = at >> 6, (at & 63).astype(np.uint64)
-        # The bits below the position, moved to the top: the run ends at the highest 0 of them.
-        below = np.where(shift > 0, self.high[word] << ((64 - shift) & np.uint64(63)), np.uint64(0))
-        gaps = ~below
+    def _starts(self, zero: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """Where the numbers with the high bits ``upper`` start; ``zero`` is the position of the 0 after them."""
+        word, shift = zero >> 6, (zero & 63).astype(np.uint64)
+        # The bits below the 0 moved to the top: the run of 1 ends at the highest 0 of them.
+        gaps = ~np.where(shift > 0, self.high[word] << ((64 - shift) & np.uint64(63)), np.uint64(0))
         for width in (1, 2, 4, 8, 16, 32):  # all bits under the highest 0 become 1
             gaps |= gaps >> np.uint64(width)
         run = 64 - np.bitwise_count(gaps).astype(np.int64)
-        long = np.flatnonzero((run >= shift.astype(np.int64)) & (word > 0))  # it goes on in the word before
-        run[long] = shift[long].astype(np.int64)
-        while len(long):
-            word[long] -= 1
-            gaps = ~self.high[word[long]]
-            for width in (1, 2, 4, 8, 16, 32):
-                gaps |= gaps >> np.uint64(width)
-            more = 64 - np.bitwise_count(gaps).astype(np.int64)
-            run[long] += more
-            long = long[(more == 64) & (word[long] > 0)]
-        return np.minimum(run, at)
+        starts = zero - upper - run
+        further = np.flatnonzero((run >= shift.astype(np.int64)) & (upper > 0))  # it begins in an earlier word
+        before = upper[further] - 1
+        starts[further] = self._select(before, self.zeros, True) - before
+        starts[upper == 0] = 0
+        return starts
 
     def _lows(self, index: np.ndarray) -> np.ndarray:
         if not self.bits:
@@ -111,10 +105,8 @@ class EliasFano:
         upper = np.minimum(values >> np.uint64(self.bits), np.uint64(self.top + 1)).astype(np.int64)
         inside = upper <= self.top
         zero = self._select(np.minimum(upper, self.top), self.zeros, True)  # the end of the numbers with these high bits
-        ends = zero - upper
-        starts = np.where(upper > 0, ends - self._ones_before(zero), 0)
-        low_end = np.where(inside, starts, self.n)
-        high_end = np.where(inside, ends, self.n)
+        low_end = np.where(inside, self._starts(zero, np.minimum(upper, self.top)), self.n)
+        high_end = np.where(inside, zero - upper, self.n)
         last = high_end.copy()
         wanted = values & np.uint64((1 << self.bits) - 1)
         open_ = np.flatnonzero(low_end < high_end)  # successor search among the numbers with the same high bits
