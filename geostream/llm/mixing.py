@@ -1,63 +1,115 @@
 """Mixing sources to target weights with a Pfair schedule.
 
 The rows of each source are cut into blocks, and blocks are given to slots one
-at a time. A source of weight w releases its k-th block at slot (k-1)/w, rounded
-down, and it is due by slot k/w, rounded up. Each slot takes the released block
-with the earliest deadline. So at any slot every source is within one block of
-its share. Weights are whole parts of a cycle, and the schedule repeats with it:
-one cycle is worked out, and a row's slot follows from its number by arithmetic.
+at a time. A source of weight w releases its k-th block when (k-1)/w slots have
+passed, and it is due when k/w have. Each slot takes the released block with the
+earliest deadline. So at any slot every source is less than one block from its
+share. With n sources, blocks are released and due 1/2n of a block's time nearer
+to each other; that is always possible and leaves room for rounded weights.
+
+The schedule is a table with a row for each slot, joined to the rows' blocks.
+Sources of equal weight take turns, so the next slot is sought among the
+different weights, not among all sources. Very long schedules repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geostream.llm.frames import free_name
+from geostream.session import shared_root
 from geostream.sources.tables import read_table
 
 BLOCK_ROWS = 64
-#: Slots of one cycle: weights are rounded to this many parts.
-CYCLE = 1_000
+#: So many slots are worked out at most. A longer schedule repeats them, with weights rounded to whole slots.
+CYCLE = 2**17
+#: A schedule that needn't repeat has weights this many times finer. Rounding then stays below 1/2n block for 32,000 sources.
+FINER = 2**16
 #: A source's default weight is its number of rows to this power. Below 1, small sources come earlier than by size alone.
 TEMPERATURE = 0.7
 #: Rows are numbered within groups of about this size.
 GROUP_ROWS = 5_000
-#: The plan has a row for each source, with ``cycle`` slots in all. It is broadcast for so many sources at most.
+#: Source and schedule tables are broadcast for so many sources at most; the schedule has ``CYCLE`` rows or one a source.
 BROADCAST_SOURCES = 10_000
+#: Weights are counted in units of the greatest one over this, so that their sums don't depend on the order of adding.
+UNITS = 2**40
+#: Slots are worked out in runs of this length, which keeps the lists that grow short.
+RUN_SLOTS = 512
 
 
-def pfair_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """``source, slots, cycle``: the slots of one cycle that each source gets, earliest deadline first.
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    ``weights`` has a row (source, weight) for each source. Each source gets
-    its share of ``cycle`` slots, rounded, but one at least (also for a null,
-    zero or negative weight), and the column ``cycle`` is their sum. Ties go to
-    the first source by name, a null name before all others.
-    """
-    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    table = weights.agg(F.array_sort(F.collect_list(F.struct(F.col("source").isNotNull().alias("named"), "source", weight.alias("weight")))).alias("all"))
-    total = F.aggregate("all", F.lit(0.0), lambda s, x: s + x["weight"])
-    table = table.withColumn("total", total)
-    part = lambda x: F.greatest(F.lit(1), F.coalesce(F.round(x["weight"] * cycle / F.nullif("total", F.lit(0.0))), F.lit(1))).cast("long")
-    table = table.withColumn("parts", F.transform("all", part))
-    table = table.withColumn("cycle", F.aggregate("parts", F.lit(0).cast("long"), lambda s, x: s + x))
 
-    def next_block(state: Column, slot: Column) -> Column:
-        def due(parts: Column, i: Column) -> Column:
-            had = F.get(state["had"], i)  # blocks so far; the next one is released at had/w and due at (had+1)/w
-            released = F.floor(had * F.col("cycle") / parts) <= slot
-            return F.struct((~released).alias("early"), F.ceil((had + 1) * F.col("cycle") / parts).alias("due"), i.alias("i"))
+def source_parts(sources: DataFrame, cycle: int = CYCLE) -> tuple[DataFrame, int, int]:
+    """Each source's whole ``parts`` of a cycle; the parts of all; and how many slots to work out.
+
+    ``sources`` has ``source``, ``weight`` and ``blocks``, one row for each
+    source. A weight that is null, NaN, infinite, zero or negative counts as the
+    smallest possible. Each source gets one part at least. If all blocks fit in
+    ``cycle`` slots, parts are ``FINER`` times finer and nothing repeats.
+    """
+    weight = F.col("weight").cast("double")
+    usable = (weight > 0) & (weight < float("inf"))  # NaN is greater than any number
+    heaviest = sources.where(usable).agg(F.max(weight)).first()[0] or 1.0
+    units = F.when(usable, F.greatest(F.lit(1), F.round(weight / heaviest * UNITS))).otherwise(1).cast("long")
+    sources = sources.withColumn("units", units).withColumn("lot", F.pmod(F.xxhash64("source"), F.lit(64)))
+    total, longest = sources.agg(F.sum("units"), F.max(F.col("blocks") / F.col("units"))).first()
+    needed = int((longest or 0) * (total or 1)) + 2
+    parts_of_all = cycle if needed > cycle else cycle * FINER
+    # Rounding the running sum keeps every source within one part and the sum exact.
+    lots = sources.groupBy("lot").agg(F.sum("units").alias("n"))
+    lots = lots.select("lot", F.coalesce(F.sum("n").over(Window.orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    upto = F.col("before") + F.sum("units").over(Window.partitionBy("lot").orderBy("source"))
+    sources = sources.join(lots, "lot").withColumn("upto", upto)
+    mark = lambda c: F.round(c / F.lit(total or 1) * parts_of_all)
+    sources = sources.withColumn("parts", F.greatest(F.lit(1), mark(F.col("upto")) - mark(F.col("upto") - F.col("units"))).cast("long"))
+    whole, last = sources.agg(F.sum("parts"), F.max(F.col("blocks") / F.col("parts"))).first()
+    whole = whole or 1
+    return sources.select("source", "parts"), whole, min(whole, int((last or 0) * whole) + 2)
+
+
+def pfair_slots(sources: DataFrame, whole: int, n_slots: int) -> DataFrame:
+    """``source, turn, slot``: which slots the blocks of each source get, earliest deadline first; ``turn`` counts from 0.
+
+    ``sources`` has a row (source, parts) for each source, and ``whole`` is the
+    sum of all parts. The first ``n_slots`` slots are worked out. Ties go to the
+    source with fewer parts, then to the first by name, null before all others.
+    """
+    margin = 1 / (2 * max(1, sources.count()))
+    sources = sources.withColumn("member", F.row_number().over(Window.partitionBy("parts").orderBy("source")) - 1)
 
-        chosen = F.array_min(F.transform("parts", due))["i"]
-        return F.struct(F.transform(state["had"], lambda n, i: n + (i == chosen).cast("long")).alias("had"), F.concat(state["order"], F.array(chosen)).alias("order"))
+    def waiting(parts: Column, members: Column, had: Column) -> Column:
+        """The next block of the sources with so many parts, after ``had`` blocks of them all."""
+        turn = F.floor(had / members)
+        return F.struct(
+            ((turn + 1 - margin) * whole / parts).alias("due"), parts.alias("parts"),
+            (F.ceil((turn + margin) * whole / parts) - 1).alias("released"), members.alias("members"), had.alias("had"),
+        )
 
-    start = F.struct(F.transform("parts", lambda _: F.lit(0).cast("long")).alias("had"), F.array().cast("array<int>").alias("order"))
-    every = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("cycle") - 1, F.lit(0)))
-    order = table.where("cycle > 0").select("all", "cycle", F.aggregate(every, start, next_block, lambda s: s["order"]).alias("order"))
-    each = order.select("cycle", "order", F.posexplode("all").alias("i", "s"))
-    own = F.filter(F.sequence(F.lit(0), F.col("cycle").cast("int") - 1), lambda t: F.get("order", t) == F.col("i"))
-    return each.select(F.col("s.source").alias("source"), own.alias("slots"), "cycle")
+    def next_block(state: Column, slot: Column) -> Column:
+        chosen = F.array_min(F.filter(state["queue"], lambda q: q["released"] <= slot))
+        return _with(chosen, lambda c: F.struct(
+            F.concat(F.filter(state["queue"], lambda q: q["parts"] != c["parts"]), F.array(waiting(c["parts"], c["members"], c["had"] + 1))).alias("queue"),
+            F.concat(state["order"], F.array(F.struct(slot.alias("slot"), c["parts"].alias("parts"), F.pmod(c["had"], c["members"]).alias("member"), F.floor(c["had"] / c["members"]).alias("turn")))).alias("order"),
+        ))
+
+    def next_run(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + RUN_SLOTS, F.lit(n_slots)) - 1)
+        start = F.struct(state["queue"].alias("queue"), F.array().cast(order).alias("order"))
+        return _with(F.aggregate(slots, start, next_block), lambda run: F.struct(run["queue"].alias("queue"), F.concat(state["runs"], F.array(run["order"])).alias("runs")))
+
+    order = "array<struct<slot:bigint,parts:bigint,member:bigint,turn:bigint>>"
+    same = sources.groupBy("parts").agg(F.count(F.lit(1)).alias("members"))
+    queue = same.agg(F.collect_list(waiting(F.col("parts"), F.col("members"), F.lit(0).cast("long"))).alias("queue"))
+    runs = F.sequence(F.lit(0).cast("long"), F.lit(n_slots - 1).cast("long"), F.lit(RUN_SLOTS).cast("long"))
+    start = F.struct(F.col("queue"), F.array().cast(f"array<{order}>").alias("runs"))
+    slots = queue.select(F.explode(F.flatten(F.aggregate(runs, start, next_run, lambda s: s["runs"]))).alias("s")).select("s.*")
+    return slots.join(sources, ["parts", "member"]).select("source", "turn", "slot")
 
 
 def mix(docs: DataFrame, column: str = "mix", doc_id: str = "doc_id", source: str = "source", weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS, cycle: int = CYCLE, seed: int = 0, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -70,22 +122,28 @@ def mix(docs: DataFrame, column: str = "mix", doc_id: str = "doc_id", source: st
     its slots stay empty and the others go on in their proportions. A null
     source is a source of its own. Rows with the same id and source may swap
     places between two runs.
+
+    At any slot a source is less than one block from its share. A schedule of
+    more than ``cycle`` slots repeats; then rounding can move a source by up to
+    one block more in each cycle.
     """
-    key, group, number, plan = (free_name(docs, x) for x in ("source", "group", "number", "plan"))
+    shared_root(docs.sparkSession)  # names the folder for checkpoints
+    key, group, number, plan, turn, at = (free_name(docs, x) for x in ("source", "group", "number", "plan", "turn", "slot"))
     named = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))  # joins without nulls
-    sized = docs.groupBy(F.col(source).alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    sized = docs.groupBy(named(source).alias("source")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     if weights is None:
-        chosen = sized.select("source", F.pow("n", F.lit(TEMPERATURE)).alias("weight"))
+        chosen = sized.withColumn("weight", F.pow("n", F.lit(TEMPERATURE)))
     else:
-        given = weights.select(named("source").alias("k"), "weight")
-        chosen = sized.withColumn("k", named("source")).join(given, "k", "left").select("source", "weight")
+        given = weights.groupBy(named("source").alias("source")).agg(F.max("weight").alias("weight"))
+        chosen = sized.join(given, "source", "left")
+    parts, whole, n_slots = source_parts(chosen.select("source", "weight", F.ceil(F.col("n") / block_rows).alias("blocks")), cycle)
+    parts = parts.checkpoint()
+    schedule = pfair_slots(parts, whole, n_slots).select(F.col("source").alias(key), F.col("turn").alias(turn), F.col("slot").alias(at)).checkpoint()
     # All copies of an id fall into one group, groups of a source are numbered one after the other.
-    groups = F.ceil(F.col("n") / group_rows)
-    slots = sized.select(named("source").alias(key), groups.alias("groups")).join(pfair_slots(chosen, cycle).select(named("source").alias(key), "slots", "cycle"), key)
-    slots = slots.select(key, F.struct("groups", "slots", "cycle").alias(plan))
+    plans = sized.join(parts, "source").select(F.col("source").alias(key), F.struct(F.ceil(F.col("n") / group_rows).alias("groups"), "parts").alias(plan))
     if sized.count() <= BROADCAST_SOURCES:
-        slots = F.broadcast(slots)
-    rows = docs.withColumn(key, named(source)).join(slots, key)
+        plans, schedule = F.broadcast(plans), F.broadcast(schedule)
+    rows = docs.withColumn(key, named(source)).join(plans, key)
     # Dealt by group, not by source: a source with most of the rows is numbered by many tasks.
     rows = rows.withColumn(group, F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.col(plan)["groups"])).repartition(key, group)
     before = Window.partitionBy(key).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,9 +152,10 @@ def mix(docs: DataFrame, column: str = "mix", doc_id: str = "doc_id", source: st
     place = free_name(docs, "rank")
     rows = rows.withColumn(place, rank).join(starts, [key, group])
     n = F.col(number) + F.col(place) - 1  # the row's number in its source, from 0
-    block, parts = F.floor(n / block_rows), F.size(F.col(plan)["slots"])
-    slot = F.floor(block / parts) * F.col(plan)["cycle"] + F.get(F.col(plan)["slots"], F.pmod(block, parts).cast("int"))
-    return rows.withColumn(column, F.struct(slot.alias("slot"), block.alias("block"), F.pmod(n, F.lit(block_rows)).alias("place"))).drop(key, group, number, plan, place)
+    block = F.floor(n / block_rows)
+    rows = rows.withColumn(turn, F.pmod(block, F.col(plan)["parts"])).join(schedule, [key, turn])
+    slot = F.floor(block / F.col(plan)["parts"]) * whole + F.col(at)
+    return rows.withColumn(column, F.struct(slot.alias("slot"), block.alias("block"), F.pmod(n, F.lit(block_rows)).alias("place"))).drop(key, group, number, plan, place, turn, at)
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

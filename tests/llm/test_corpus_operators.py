@@ -128,6 +128,34 @@ def test_mix_stays_within_a_block_of_the_targets(spark, group_rows):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def _worst_deviation(slots, weight):
+    """How far a source that gets these slots is from its share, at most, before and after each of them."""
+    return max(max(abs(had - weight * s), abs(had + 1 - weight * (s + 1))) for had, s in enumerate(sorted(slots)))
+
+
+@pytest.mark.parametrize("weights", [
+    [1 / 3] + [2 / 3 / 4999] * 4999,
+    [1 / (3 + k * 0.7713) for k in range(20)],
+], ids=["5000 sources", "20 uneven weights"])
+def test_sources_keep_their_weights_over_a_million_rows(spark, weights):
+    share = [w / sum(weights) for w in weights]
+    rows = [(f"s{i}", w, max(1, round(w * 15_000))) for i, w in enumerate(share)]
+    parts, whole, n_slots = mixing.source_parts(spark.createDataFrame(rows, "source string, weight double, blocks long"))
+    slots = {}
+    for r in mixing.pfair_slots(parts, whole, n_slots).collect():
+        slots.setdefault(r["source"], []).append(r["slot"])
+    assert sorted(s for own in slots.values() for s in own) == list(range(n_slots))
+    assert all(len(slots[name]) >= blocks for name, _, blocks in rows)
+    assert max(_worst_deviation(slots[f"s{i}"], w) for i, w in enumerate(share)) < 1
+
+
+def test_odd_weights_count_as_the_smallest(spark):
+    odd = [("a", 1.0), ("b", None), ("c", float("nan")), ("d", -2.0), ("e", float("inf")), ("f", 0.0)]
+    parts, whole, _ = mixing.source_parts(spark.createDataFrame([(s, w, 5) for s, w in odd], "source string, weight double, blocks long"), 100)
+    got = {r["source"]: r["parts"] for r in parts.collect()}
+    assert sum(got.values()) == whole and got.pop("a") >= 99 and set(got.values()) == {1}
+
+
 def test_mix_plan_has_no_python(spark):
     df = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"))
     assert "Python" not in mixing.mix(df)._jdf.queryExecution().toString()
