@@ -67,6 +67,9 @@ TOPIC_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Topic records that carry headers.
+TOPIC_RECORD_WITH_HEADERS_SCHEMA = T.StructType(list(TOPIC_RECORD_SCHEMA.fields) + [T.StructField("headers", HEADERS_TYPE, True)])
+
 LANDED_SCHEMA = T.StructType(
     list(STORED_SCHEMA.fields) + [T.StructField("source_file", T.StringType(), True)]
 )

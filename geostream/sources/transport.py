@@ -142,6 +142,24 @@ def write_topic(envelopes: DataFrame, transport: Transport) -> int | None:
     raise ValueError(f"unknown transport kind {transport.kind!r}")
 
 
+def write_placed(records: DataFrame, transport: Transport) -> None:
+    """Publish topic records that already have their ``partition``, ``offset`` and ``timestamp``.
+
+    Folder: they are stored as given, so the folder must be new. Kafka: the
+    broker gives offsets and times itself; each key's records are sent by one
+    task in the given order.
+    """
+    if transport.kind == "kafka":
+        ordered = records.repartition("partition", "key").sortWithinPartitions("partition", "offset")
+        kafka = ordered.select("key", "value", "headers", "partition").write.format("kafka")
+        kafka.option("kafka.bootstrap.servers", transport.servers).option("topic", transport.topic).options(**transport.options).save()
+    elif transport.kind == "folder":
+        stored = records.withColumns({"topic": F.lit(transport.topic), "timestampType": F.lit(0)})
+        stored.select(*transport.schema.fieldNames()).write.mode("error").parquet(transport.path)
+    else:
+        raise ValueError(f"unknown transport kind {transport.kind!r}")
+
+
 def as_topic_records(envelopes: DataFrame, transport: Transport, first_offset: int = 0) -> DataFrame:
     """Envelopes as stored topic records: equal keys share a partition, every record gets a unique offset.
 
