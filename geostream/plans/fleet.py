@@ -63,13 +63,13 @@ def depot_home_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shortest_turn(start: Column, end: Column) -> Column:
+def shortest_turn(start: Column, end: Column) -> Column:
     """Degrees of longitude from ``start`` to ``end`` the shorter way round, eastwards if both are equal."""
     turn = end - start
     return F.when(turn > 180, turn - 360).when(turn <= -180, turn + 360).otherwise(turn)
 
 
-def _wrapped(longitude: Column) -> Column:
+def wrapped(longitude: Column) -> Column:
     """A longitude brought into [-180, 180)."""
     return F.when(longitude >= 180, longitude - 360).when(longitude < -180, longitude + 360).otherwise(longitude)
 
@@ -100,10 +100,10 @@ def fleet_minute_positions(spark: SparkSession, data_dir: str, max_gap_minutes:
     moving = between.withColumn("minute", F.explode(F.sequence(first, last, step.cast("long")))).select(
         "device_id", "minute",
         (F.col("prev_lat") + share * (F.col("lat") - F.col("prev_lat"))).alias("lat"),
-        (F.col("prev_lon") + share * _shortest_turn(F.col("prev_lon"), F.col("lon"))).alias("lon"),
+        (F.col("prev_lon") + share * shortest_turn(F.col("prev_lon"), F.col("lon"))).alias("lon"),
     )
     return exact.unionByName(moving).select(
-        "device_id", ntz_from_micros("minute").alias("minute"), F.col("lat").alias("latitude"), _wrapped(F.col("lon")).alias("longitude")
+        "device_id", ntz_from_micros("minute").alias("minute"), F.col("lat").alias("latitude"), wrapped(F.col("lon")).alias("longitude")
     )
 
 
