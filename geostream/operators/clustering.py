@@ -8,10 +8,12 @@ one count per round to test convergence.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,24 +22,29 @@ from geostream.session import run_folder, session_settings
 log = logging.getLogger("geostream.clustering")
 
 
-def nearest_centre(x: Column, y: Column, centres: Column) -> Column:
-    """Index (0-based) of the nearest centre in ``centres`` (array of struct<x, y>); ties go to the lower index."""
-    cands = F.transform(
-        centres,
-        lambda c, i: F.struct(((x - c["x"]) ** 2 + (y - c["y"]) ** 2).alias("d"), i.alias("i")),
-    )
-    return F.array_min(cands)["i"]
+def nearest_centre(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index (0-based) of each point's nearest centre (rows of x, y); ties go to the lower index."""
+    dx, dy = x - centres[:, :1], y - centres[:, 1:]
+    return (dx * dx + dy * dy).argmin(axis=0)
 
 
-_CENTRES = T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
+def _cluster_sums(centres: np.ndarray, previous: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds up one task's points (``x``, ``y``) by nearest centre: at most a row for each cluster."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(centres)
+        sx, sy, n, moved = np.zeros(k), np.zeros(k), np.zeros(k, "int64"), np.zeros(k, "int64")
+        for batch in batches:
+            x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y"))
+            near = nearest_centre(x, y, centres)
+            sx += np.bincount(near, x, k)
+            sy += np.bincount(near, y, k)
+            n += np.bincount(near, minlength=k)
+            changed = near if previous is None else near[near != nearest_centre(x, y, previous)]
+            moved += np.bincount(changed, minlength=k)
+        yield pa.RecordBatch.from_pydict({"c": np.arange(k), "sx": sx, "sy": sy, "n": n, "moved": moved})
 
-def _centres_row(spark: SparkSession, current, previous) -> DataFrame:
-    """One row holding the current and previous centres (k pairs each) and a join key."""
-    schema = T.StructType(
-        [T.StructField("__k", T.IntegerType()), T.StructField("cur", _CENTRES), T.StructField("prev", _CENTRES)]
-    )
-    return spark.createDataFrame([(1, [tuple(c) for c in current], None if previous is None else [tuple(c) for c in previous])], schema)
+    return add_up
 
 
 def kmeans(
@@ -52,41 +59,35 @@ def kmeans(
     Each round assigns every point to its nearest centre and moves each centre
     to the mean of its points (an empty cluster keeps its centre). It stops
     after ``max_rounds`` rounds or when no assignment changes. One aggregation
-    pass per round also counts changed assignments. The centres travel as data
-    (a one-row broadcast, k pairs), so the compiled plan is the same every
-    round. Returns the centres, the points per cluster in the last assignment,
-    and the rounds run.
+    pass per round also counts changed assignments: each task adds up its points
+    by cluster, batch by batch, and hands on k rows. Points without a coordinate
+    are left out. Returns the centres, the points per cluster in the last
+    assignment, and the rounds run.
     """
+    if not initial:
+        return [], [], 0
     spark = points.sparkSession
-    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.lit(1).alias("__k"))
+    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Each round aggregates into k groups; adaptive re-planning only adds latency there.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            centres, counts, rounds = _lloyd_rounds(spark, pts, [tuple(map(float, c)) for c in initial], max_rounds)
+            centres, counts, rounds = _lloyd_rounds(pts, [tuple(map(float, c)) for c in initial], max_rounds)
     finally:
         pts.unpersist()
     log.info("k-means stopped after %s rounds", rounds)
     return centres, counts, rounds
 
 
-def _lloyd_rounds(spark: SparkSession, pts: DataFrame, centres: list, max_rounds: int):
+def _lloyd_rounds(pts: DataFrame, centres: list, max_rounds: int):
     k = len(centres)
     previous = None
     counts = [0] * k
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        row = F.broadcast(_centres_row(spark, centres, previous))
-        a = pts.join(row, on="__k").select(
-            "x",
-            "y",
-            nearest_centre(F.col("x"), F.col("y"), F.col("cur")).alias("c"),
-            F.when(F.col("prev").isNotNull(), nearest_centre(F.col("x"), F.col("y"), F.col("prev"))).alias("p"),
-        )
-        moved = F.sum(F.coalesce((F.col("c") != F.col("p")).cast("long"), F.lit(1)))
-        rows = a.groupBy("c").agg(
-            F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"), moved.alias("moved")
-        ).collect()
+        add_up = _cluster_sums(np.array(centres), None if previous is None else np.array(previous))
+        sums_of_tasks = pts.mapInArrow(add_up, "c long, sx double, sy double, n long, moved long")
+        rows = sums_of_tasks.groupBy("c").agg(*[F.sum(c).alias(c) for c in ("sx", "sy", "n", "moved")]).collect()
         counts = [0] * k
         sums = {}
         changed = 0

@@ -12,7 +12,7 @@ from geostream.operators.classify import movement_profiles, train_and_predict
 from geostream.operators.clustering import KMEANS_SCHEMA, connected_components, kmeans, star_edges
 from geostream.plans.device_reports import minute_bucket
 from geostream.plans.topic_reports import topic_table
-from geostream.session import run_folder, shared_root
+from geostream.session import run_folder
 from geostream.sources.sink import write_parquet
 
 
@@ -35,12 +35,14 @@ def initial_centres(valid: DataFrame, k: int) -> list[tuple[float, float]]:
 
 def kmeans_hotspots(spark: SparkSession, data_dir: str, k: int = 20, max_rounds: int = 20) -> DataFrame:
     """Twenty hotspots of valid report positions by k-means (Euclidean in degrees)."""
-    shared_root(spark)
-    # Decoded once into the shared checkpoint folder; every round then scans five columns.
-    valid = tv.valid_records(topic_table(spark, data_dir)).select(
+    # Decoded once into the shared folder; every round then needs two columns.
+    folder = f"{run_folder(spark, 'hotspots')}/points"
+    points = tv.valid_records(topic_table(spark, data_dir)).select(
         "id", "partition", "offset",
         F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"),
-    ).checkpoint()
+    )
+    write_parquet(points, folder)
+    valid = spark.read.parquet(folder)
     start = initial_centres(valid, k)
     centres, counts, _ = kmeans(valid, start, max_rounds, x="latitude", y="longitude")
     rows = [(i, c[0], c[1], int(n)) for i, (c, n) in enumerate(zip(centres, counts))]

@@ -7,9 +7,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from geostream.operators.clustering import connected_components, kmeans, star_edges
+from geostream.operators.clustering import _cluster_sums, connected_components, kmeans, nearest_centre, star_edges
 from geostream.operators.landed import copy_free_files, pick_latest_per_id
 from geostream.operators.ranks import nearest_rank
 from geostream.operators.sequence import fill_forward, with_previous
@@ -187,6 +188,15 @@ def test_kmeans_matches_numpy(spark):
     assert np.allclose(np.array(centres), want_c, atol=1e-9)
 
 
+def test_each_task_adds_up_its_points_by_nearest_centre():
+    centres = np.array([(0.0, 0.0), (2.0, 0.0), (9.0, 9.0)])
+    x, y = np.array([1.0, 1.5, -1.0, 2.0]), np.zeros(4)
+    assert nearest_centre(x, y, centres).tolist() == [0, 1, 0, 1]  # the first point is as near to both
+    batches = [pa.RecordBatch.from_pydict({"x": x[i : i + 2], "y": y[i : i + 2]}) for i in (0, 2)]
+    (sums,) = _cluster_sums(centres, centres[::-1])(iter(batches))
+    assert sums.to_pydict() == {"c": [0, 1, 2], "sx": [0.0, 3.5, 0.0], "sy": [0.0] * 3, "n": [2, 2, 0], "moved": [2, 0, 0]}
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(9)
     members = [(rnd.randrange(30), f"n{rnd.randrange(60):02d}") for _ in range(140)]
