@@ -7,7 +7,7 @@ import json
 import random
 from collections import Counter
 
-from geostream.operators.quadtree import density_cells
+from geostream.operators.quadtree import _first_seen, density_cells
 from geostream.plans.maps import shareable_density_map
 from geostream.plans.rekeying import rekey_topic_by_device
 from geostream.schema import TOPIC_RECORD_SCHEMA
@@ -41,6 +41,17 @@ def test_density_cells_equal_plain_recursion(spark):
     assert density_cells(df, 15).count() == 0 and density_cells(df.limit(0)).count() == 0
 
 
+def test_devices_per_cell_add_up_from_one_or_two_rows_a_spot(spark):
+    rng = random.Random(8)
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180), rng.choice([None, "a", "b", "c"]), 1) for _ in range(300)]
+    rows = _first_seen(spark.createDataFrame(points, "latitude double, longitude double, device string, n_records long"), 4).collect()
+    cells = {((int((p[0] + 90) * 16 // 180), int((p[1] + 180) * 16 // 360)), p[2]) for p in points}
+    assert len(rows) <= 2 * len(cells) and sum(r["n_records"] for r in rows) == 300
+    for level in range(5):
+        wanted = {((y >> 4 - level, x >> 4 - level), device) for (y, x), device in cells if device}
+        assert sum(r["since"] is not None and r["since"] <= level for r in rows) == len(wanted)
+
+
 def test_density_map_of_the_topic_keeps_all_records(spark, small_dir):
     rows = shareable_density_map(spark, small_dir).collect()
     assert rows and min(r["n_devices"] for r in rows) >= 5
